@@ -26,6 +26,9 @@ REQUEST_SCHEMA = "`Age` string, `Gender` string, `Medical Condition` string, `Ad
 
 REQUEST_DEFAULTS = {"age": "45", "gender": "Male", "medical_condition": "Diabetes"}
 
+# Strict JSON: single-quoted text such as a printed dictionary is not an object.
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
 
 def is_json_object(c: str | Column) -> Column:
     """True when the text is a complete JSON object (``{}`` included)."""
@@ -39,7 +42,7 @@ def parsed_event_columns(value: str | Column = "value") -> dict[str, Column]:
     and the bill a JSON number (quoted numbers give NULL). The reader's key
     names win over the sender's when both are present.
     """
-    j = F.from_json(col_of(value).cast("string"), EVENT_SCHEMA)
+    j = F.from_json(col_of(value).cast("string"), EVENT_SCHEMA, JSON_OPTIONS)
     return {
         "patient_id": F.coalesce(j["Patient ID"], j["Patient_Mask_ID"]),
         "age": j["Age"],
@@ -70,7 +73,7 @@ def parse_requests(requests: DataFrame, body: str = "body", keep: tuple[str, ...
     has no default. ``age`` accepts a JSON number or numeric text and sets
     ``age_valid``; a body that is not a JSON object gives NULL fields.
     """
-    j = F.from_json(F.col(body), REQUEST_SCHEMA)
+    j = F.from_json(F.col(body), REQUEST_SCHEMA, JSON_OPTIONS)
     ok = is_json_object(body)
     age_text = F.coalesce(j["Age"], F.lit(REQUEST_DEFAULTS["age"]))
     age = numeric_text(age_text)

@@ -67,10 +67,10 @@ def known_condition_events(raw: DataFrame, value: str = "value") -> DataFrame:
     as Diabetes and a missing or unparseable bill as 0; only the six translated
     labels are kept, so records already carrying a translated label count too.
     """
-    from .events import EVENT_TEXT_SCHEMA
+    from .events import EVENT_TEXT_SCHEMA, JSON_OPTIONS
 
     text = F.col(value).cast("string")
-    j = F.from_json(text, EVENT_TEXT_SCHEMA)
+    j = F.from_json(text, EVENT_TEXT_SCHEMA, JSON_OPTIONS)
     condition = translate(F.coalesce(j["Medical Condition"], F.lit("Diabetes")), CONDITION_LABELS)
     bill = F.coalesce(numeric_text(F.coalesce(j["Actual Billing"], j["Billing Amount"])), F.lit(0.0))
     return (
