@@ -41,7 +41,7 @@ def snake_case(header: str) -> str:
 def snake_case_column(c: str | Column) -> Column:
     """Lower-case, drop characters other than ASCII letters, digits, ``_`` and
     white space, trim, and turn each run of white space into one ``_``."""
-    kept = F.trim(F.regexp_replace(F.lower(col_of(c)), r"[^a-z0-9_\s]", ""))
+    kept = F.regexp_replace(F.regexp_replace(F.lower(col_of(c)), r"[^a-z0-9_\s]", ""), r"^\s+|\s+$", "")
     return F.regexp_replace(kept, r"\s+", "_")
 
 
