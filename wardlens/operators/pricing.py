@@ -82,10 +82,11 @@ def known_condition_events(raw: DataFrame, value: str = "value") -> DataFrame:
 
 def known_condition_stats(events: DataFrame) -> DataFrame:
     """2-decimal mean bill, list price and count per known translated label."""
-    return events.groupBy("medical_condition").agg(
-        F.round(F.avg("actual_billing"), 2).alias("avg_actual"),
-        F.first(lookup("medical_condition", STREAM_PRICES)).alias("avg_predicted"),
-        F.count(F.lit(1)).alias("count"),
+    stats = events.groupBy("medical_condition").agg(
+        F.round(F.avg("actual_billing"), 2).alias("avg_actual"), F.count(F.lit(1)).alias("count")
+    )
+    return stats.select(
+        "medical_condition", "avg_actual", lookup("medical_condition", STREAM_PRICES).alias("avg_predicted"), "count"
     )
 
 
