@@ -169,7 +169,10 @@ def split_exact(
     offset_df = spark.createDataFrame(offsets, "_b long, _off long") if offsets else spark.createDataFrame([], "_b long, _off long")
     # At most 2^bits rows, about n / rows_per_bucket: safe to broadcast.
     ranked = distinct.join(F.broadcast(offset_df), "_b")
-    w = Window.partitionBy("_b").orderBy("_h", *cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows are ordered by the hash read as unsigned, which is also the bucket
+    # order, so the ranking is the same for any number of buckets.
+    unsigned = F.col("_h").bitwiseXOR(F.lit(-(1 << 63)))
+    w = Window.partitionBy("_b").orderBy(unsigned, *cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("_start", F.col("_off") + F.sum("_m").over(w) - F.col("_m"))
 
     # Overlap of [start, start + m) with each part's interval of positions.
