@@ -122,15 +122,10 @@ ADMISSION_REPORT = _schema(
 )
 
 
-def report_run(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """The batch report run.
-
-    Four reports (age bands, top conditions, billing breakdown, admission
-    statistics) are written as headerless CSV folders, fetched back typed by
-    position, reshaped and published as one JSON bundle, which is returned.
-    """
-    folder = folder or scratch_path(spark, "report-run")
-    adm = read_table(spark, base_dir, "admissions")
+def run_reports(spark: SparkSession, adm: DataFrame, folder: str) -> DataFrame:
+    """Write the four reports of ``adm`` as CSV folders below ``folder``, fetch
+    them back typed by position, reshape them and publish one JSON bundle.
+    Returns the bundle as published."""
     written = {
         "age_distribution": (R.age_distribution(adm), AGE_REPORT),
         "top_conditions": (R.top_conditions(adm), CONDITION_REPORT),
@@ -160,15 +155,21 @@ def report_run(spark: SparkSession, base_dir: str, folder: str | None = None) ->
     return spark.read.schema(doc.schema).json(out)
 
 
-def daily_billing_summary(spark: SparkSession, base_dir: str, folder: str | None = None, adjust: bool = True) -> DataFrame:
-    """The daily summary: condition-adjusted bill statistics and the admission mix.
+def report_run(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The batch report run over the folder's admissions table.
 
-    The summary is published as one JSON document with constant metadata, and
-    the pseudonymised admissions are written beside it. Returns the summary
-    as published.
+    Four reports (age bands, top conditions, billing breakdown, admission
+    statistics) are written as headerless CSV folders, fetched back typed by
+    position, reshaped and published as one JSON bundle, which is returned.
     """
-    folder = folder or scratch_path(spark, "daily-summary")
-    adm = read_table(spark, base_dir, "admissions")
+    folder = folder or scratch_path(spark, "report-run")
+    return run_reports(spark, read_table(spark, base_dir, "admissions"), folder)
+
+
+def publish_daily_summary(spark: SparkSession, adm: DataFrame, folder: str, adjust: bool = True) -> DataFrame:
+    """Publish the daily summary of ``adm`` as one JSON document with constant
+    metadata and write the pseudonymised admissions beside it. Returns the
+    summary as published."""
     summary = R.billing_summary(adm, adjust=adjust)
     mix = R.to_series(
         R.admission_mix(adm),
@@ -181,3 +182,10 @@ def daily_billing_summary(spark: SparkSession, base_dir: str, folder: str | None
     prepare.pseudonymize(adm).write.mode("overwrite").parquet(f"{folder}/pseudonymized_admissions")
     published = spark.read.schema(doc.schema).json(f"{folder}/summary")
     return published.select(*row.columns)
+
+
+def daily_billing_summary(spark: SparkSession, base_dir: str, folder: str | None = None, adjust: bool = True) -> DataFrame:
+    """The daily summary over the folder's admissions: condition-adjusted bill
+    statistics and the admission mix, published with the pseudonymised table."""
+    folder = folder or scratch_path(spark, "daily-summary")
+    return publish_daily_summary(spark, read_table(spark, base_dir, "admissions"), folder, adjust)
