@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import lookup
+
 WIDE_CATEGORIES = ("gender", "blood_type", "medical_condition", "insurance_provider", "admission_type")
 WIDE_NUMERIC = ("age", "room_number", "length_of_stay")
 NARROW_CATEGORIES = ("gender", "medical_condition", "admission_type")
@@ -58,20 +60,35 @@ def category_codes(df: DataFrame, cols: Sequence[str], order: str = "frequency")
     return coded.select("column_name", "label", "code", "rows").unionByName(extra)
 
 
+# Vocabularies up to this size are encoded with a literal map lookup; larger
+# ones with a broadcast join against a local copy of the code table.
+MAP_LOOKUP_LABELS = 20_000
+
+
 def encode(df: DataFrame, codes: DataFrame, cols: Sequence[str], suffix: str = "_code") -> DataFrame:
     """Add ``<col><suffix>`` codes from a code table; NULL and unseen values get
-    the column's extra code. The code table is small (one row per distinct
-    category value) and is broadcast, so encoding adds no shuffle."""
-    extras = {r["column_name"]: r["code"] for r in codes.filter(F.col("label").isNull()).collect()}
+    the column's extra code.
+
+    The code table is fitted model state with one row per distinct category
+    value, so it is read once to the driver. Each column then becomes a
+    literal map lookup inside the projection (no join, no shuffle); an
+    unusually large vocabulary is joined as a broadcast local table instead.
+    """
+    table = codes.select("column_name", "label", "code").collect()
     out = df
     for c in cols:
-        known = F.broadcast(
-            codes.filter((F.col("column_name") == c) & F.col("label").isNotNull()).select(
-                F.col("label").alias(f"_l_{c}"), F.col("code").alias(f"_k_{c}")
-            )
-        )
-        out = out.join(known, out[c].cast("string") == known[f"_l_{c}"], "left")
-        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_k_{c}"), F.lit(extras.get(c, 0))).cast("int")).drop(
+        entries = [(r["label"], r["code"]) for r in table if r["column_name"] == c]
+        extra = next((code for label, code in entries if label is None), 0)
+        known = {label: code for label, code in entries if label is not None}
+        value = F.col(c).cast("string")
+        if len(known) <= MAP_LOOKUP_LABELS:
+            code = F.coalesce(lookup(value, known), F.lit(extra)) if known else F.lit(extra)
+            out = out.withColumn(f"{c}{suffix}", code.cast("int"))
+            continue
+        spark = df.sparkSession
+        local = F.broadcast(spark.createDataFrame(list(known.items()), f"_l_{c} string, _k_{c} int"))
+        out = out.join(local, value == local[f"_l_{c}"], "left")
+        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_k_{c}"), F.lit(extra)).cast("int")).drop(
             f"_l_{c}", f"_k_{c}"
         )
     return out
