@@ -170,8 +170,16 @@ def drop_non_features(df: DataFrame, cols: Iterable[str] = NON_FEATURE_COLUMNS)
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL in ``subset`` (all columns by default)."""
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
+    """Drop rows with a NULL in ``subset`` (all columns by default).
+
+    Written as ``IS NOT NULL`` conjuncts so the checks on stored columns reach
+    the Parquet scan as pushed filters.
+    """
+    cols = list(subset) if subset else df.columns
+    cond = None
+    for c in cols:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df if cond is None else df.filter(cond)
 
 
 def clean_training_rows(df: DataFrame) -> DataFrame:
