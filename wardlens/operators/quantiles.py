@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKETS = 4096
+# Histogram rows read back per pass are held to about this many, by using
+# fewer buckets per group when there are many groups.
+MAX_HISTOGRAM_ROWS = 2_000_000
 # Group-state tables up to this many rows are broadcast to the scan.
 BROADCAST_GROUPS = 100_000
 
@@ -86,23 +89,28 @@ def exact_rank_value(
         active = {k: s for k, s in states.items() if s["lo"] < s["hi"]}
         if not active:
             break
-        state = _state_frame(spark, key_fields, active)
-        joined = _null_safe_join(data, state, keys, small=len(active) <= BROADCAST_GROUPS)
+        per_group = max(16, min(buckets, MAX_HISTOGRAM_ROWS // len(active)))
+        if keys:
+            state = _state_frame(spark, key_fields, active)
+            joined = _null_safe_join(data, state, keys, small=len(active) <= BROADCAST_GROUPS)
+        else:
+            only = active[()]
+            joined = data.withColumns({"_lo": F.lit(only["lo"]), "_hi": F.lit(only["hi"])})
         lo, hi, x = F.col("_lo"), F.col("_hi"), F.col("_x")
         # Halves keep the width finite even for the widest double range.
         width = hi * 0.5 - lo * 0.5
         position = (x * 0.5 - lo * 0.5) / width
-        bucket = F.least(F.floor(position * buckets).cast("int"), F.lit(buckets - 1))
+        bucket = F.least(F.floor(position * per_group).cast("int"), F.lit(per_group - 1))
         hist = (
             joined.filter((x >= lo) & (x <= hi))
             .groupBy(*keys, bucket.alias("_b"))
             .agg(F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_bmin"), F.max("_x").alias("_bmax"))
             .collect()
         )
-        per_group: dict[tuple, list] = {}
+        bins_of: dict[tuple, list] = {}
         for row in hist:
-            per_group.setdefault(_key(row, keys), []).append((row["_b"], row["_c"], row["_bmin"], row["_bmax"]))
-        for k, bins in per_group.items():
+            bins_of.setdefault(_key(row, keys), []).append((row["_b"], row["_c"], row["_bmin"], row["_bmax"]))
+        for k, bins in bins_of.items():
             s = states[k]
             seen = s["below"]
             for _, count, bmin, bmax in sorted(bins):
