@@ -190,10 +190,10 @@ def test_stream_stats_on_worked_events(spark):
     raw = spark.createDataFrame([(v,) for v in values], "value string")
     from wardlens.streaming import jobs
 
-    t3 = {r.medical_condition: tuple(r)[1:] for r in jobs.condition_stats_stream(raw).collect()}
-    assert t3 == {"Ung thư": (100.0, 71840.0, 2), "Migraine": (50.0, 49.0, 1), None: (10.0, 9.8, 0)}
-    t4 = {r.medical_condition: tuple(r)[1:] for r in jobs.known_stats_stream(raw).collect()}
-    assert t4 == {"Ung thư": (50.0, 71840.0, 2), "Tiểu đường": (10.0, 21450.0, 1)}
+    running = {r.medical_condition: tuple(r)[1:] for r in jobs.condition_stats_stream(raw).collect()}
+    assert running == {"Ung thư": (100.0, 71840.0, 2), "Migraine": (50.0, 49.0, 1), None: (10.0, 9.8, 0)}
+    known = {r.medical_condition: tuple(r)[1:] for r in jobs.known_stats_stream(raw).collect()}
+    assert known == {"Ung thư": (50.0, 71840.0, 2), "Tiểu đường": (10.0, 21450.0, 1)}
 
 
 def test_report_bundle_sections(spark, sf001):
