@@ -95,3 +95,27 @@ def test_read_first_available_falls_through(spark, tmp_path):
     assert df.count() == spark.read.parquet(f"{base}/admissions.parquet").count()
     with pytest.raises(Exception):
         uploads.read_first_available(spark, [str(tmp_path / "nope")])
+
+
+def test_register_admissions_describes_declared_columns(spark, tmp_path):
+    base = data_dir("sf0.01")
+    desc = ingest.register_admissions(spark, base, raw_path=str(tmp_path / "raw"), database="register_test")
+    cols = [(r.col_name, r.data_type) for r in desc.collect() if r.col_name and not r.col_name.startswith("#")]
+    assert cols[:15] == [
+        ("name", "string"), ("age", "int"), ("gender", "string"), ("blood_type", "string"),
+        ("medical_condition", "string"), ("date_of_admission", "string"), ("doctor", "string"),
+        ("hospital", "string"), ("insurance_provider", "string"), ("billing_amount", "double"),
+        ("room_number", "int"), ("admission_type", "string"), ("discharge_date", "string"),
+        ("medication", "string"), ("test_results", "string"),
+    ]
+    assert spark.table("register_test.admissions").count() == spark.read.parquet(f"{base}/admissions.parquet").count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_csv_files_read_like_parsed_lines(spark, scale):
+    base = data_dir(scale)
+    from_files = ingest.read_admissions_csv(spark, base)
+    lines = spark.read.parquet(f"{base}/upload_lines.parquet")
+    from_lines = uploads.typed_admissions(lines)
+    assert from_files.count() == from_lines.count()
+    assert from_files.exceptAll(from_lines).count() == 0

@@ -37,3 +37,11 @@ def test_report_matches_sql(spark, name, scale):
     got = getattr(reports, name)(spark, base).collect()
     want = duck_for(base).execute(reference.load(name)).fetchall()
     assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_exact_summary_matches_sql(spark, scale):
+    base = data_dir(scale)
+    got = reports.billing_summary_exact(spark, base).collect()
+    want = duck_for(base).execute(reference.load("billing_summary_exact")).fetchall()
+    assert_same_rows(got, want)

@@ -64,6 +64,11 @@ def billing_summary(spark: SparkSession, base_dir: str, adjust: bool = True) ->
     return reports.billing_summary(admissions(spark, base_dir), adjust=adjust)
 
 
+def billing_summary_exact(spark: SparkSession, base_dir: str, adjust: bool = True) -> DataFrame:
+    """The one-row bill statistics with an exact median, for audits."""
+    return reports.billing_summary_exact(admissions(spark, base_dir), adjust=adjust)
+
+
 def age_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The age distribution folded into aligned arrays for a chart."""
     return reports.age_series(admissions(spark, base_dir))
