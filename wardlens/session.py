@@ -9,6 +9,23 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Settings the jobs are designed around on a large cluster. Shuffles after
+# partial aggregation are small, so adaptive execution coalesces them; the
+# full-width shuffles (exact split ranking, CSV landing) are split by AQE's
+# advisory size, and skewed join partitions are split as well.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def local_session(app: str = "wardlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library is tested under.
@@ -27,6 +44,7 @@ def local_session(app: str = "wardlens", cores: str = "*", shuffle_partitions: i
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
