@@ -1,14 +1,14 @@
 """Publishing whole result sets so that readers never see a partial one.
 
-A result is written to a hidden staging folder (names starting with ``_`` are
-skipped by Spark's file listing) and then renamed into place as
-``<root>/<key>=<value>``. Readers load ``<root>`` as a partitioned Parquet
-table, so every visible partition is complete. Renaming a folder is atomic on
-HDFS and local file systems; on object stores use a catalog table format with
-atomic commits instead.
-
-A key that is already published is left alone: a replayed micro-batch
-recomputes the same rows from checkpointed state, so the first copy stands.
+Each result is written to a fresh folder ``<root>/_data/<key>=<value>-<id>``
+that no one else writes, and only after that write has committed is a
+one-row record ``(key value, path)`` appended to the commit log
+``<root>/_commits``. Readers go through the commit log, so a folder left by an
+interrupted write is never read, and nothing has to be deleted or renamed.
+
+A key value already in the commit log is not published again: a replayed
+micro-batch recomputes the same rows from checkpointed state, so the first
+copy stands.
 """
 
 from __future__ import annotations
@@ -17,36 +17,65 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMITS = "_commits"
+DATA = "_data"
 
 
-def _path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def commit_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit records ``value, path`` of ``root``; None before the first."""
+    try:
+        return spark.read.schema("value long, path string").parquet(f"{root.rstrip('/')}/{COMMITS}")
+    except AnalysisException:
+        return None
+
+
+def is_published(spark: SparkSession, root: str, value: int) -> bool:
+    log = commit_log(spark, root)
+    return log is not None and not log.filter(F.col("value") == value).isEmpty()
 
 
 def publish_partition(df: DataFrame, root: str, key: str, value: int) -> bool:
-    """Write ``df`` as partition ``key=value`` of ``root``; False if it existed."""
+    """Publish ``df`` with column ``key`` = ``value``; False if already published."""
     spark = df.sparkSession
     root = root.rstrip("/")
-    fs, target = _path(spark, f"{root}/{key}={value}")
-    if fs.exists(target):
-        return False
-    staging = f"{root}/_staging-{value}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    _, staged = _path(spark, staging)
-    if not fs.rename(staged, target):
-        fs.delete(staged, True)
+    if is_published(spark, root, value):
         return False
+    path = f"{root}/{DATA}/{key}={value}-{uuid.uuid4().hex}"
+    df.withColumn(key, F.lit(value).cast("long")).write.mode("errorifexists").parquet(path)
+    record = spark.createDataFrame([(int(value), path)], "value long, path string")
+    record.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
     return True
 
 
+def _paths(log: DataFrame, values=None) -> list[str]:
+    if values is not None:
+        log = log.filter(F.col("value").isin(list(values)))
+    # The first commit of a value wins.
+    firsts = log.groupBy("value").agg(F.min("path").alias("path"))
+    return [r["path"] for r in firsts.collect()]
+
+
 def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """Every published partition of ``root``; None when nothing is published yet."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        return reader.parquet(root)
-    except AnalysisException:
+    """Every published result of ``root``; None when nothing is published yet."""
+    log = commit_log(spark, root)
+    if log is None:
+        return None
+    paths = _paths(log)
+    if not paths:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)
+
+
+def read_newest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The published result with the largest key value; None when none exists."""
+    log = commit_log(spark, root)
+    if log is None:
+        return None
+    newest = log.agg(F.max("value")).first()[0]
+    if newest is None:
         return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*_paths(log, [newest]))

@@ -2,9 +2,9 @@
 
 A running aggregate (complete output mode, state in the checkpoint) is handed
 to ``foreachBatch`` each trigger; the full current result is published as one
-snapshot partition ``batch_id=<n>`` of the snapshot root. Readers take the
-partition with the largest batch id, so the published root has the same shape
-as the ``stats_snapshots`` table and the same readers serve both.
+snapshot with its ``batch_id`` through the commit log of the snapshot root.
+Readers take the committed snapshot with the largest batch id; published rows
+have the shape of the ``stats_snapshots`` table, so the same readers serve both.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.pricing import latest_snapshot
-from ..sources.publish import publish_partition, read_published
+from ..sources.publish import publish_partition, read_newest, read_published
 from ..sources.tables import STATS_SNAPSHOTS_SCHEMA
 
 SNAPSHOT_COLUMNS = ("medical_condition", "avg_actual", "avg_predicted", "count")
@@ -73,5 +73,5 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
 
 def newest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest published snapshot of ``root``, or None."""
-    published = read_snapshots(spark, root)
-    return None if published is None else latest_snapshot(published)
+    newest = read_newest(spark, root, STATS_SNAPSHOTS_SCHEMA)
+    return None if newest is None else latest_snapshot(newest)
