@@ -94,12 +94,13 @@ SECTIONS = (("BY_ADMISSION", "admission_type"), ("BY_INSURANCE", "insurance_prov
 
 
 def _sectioned(df: DataFrame, sections: Sequence[tuple[str, str]]) -> tuple[DataFrame, list[str]]:
-    """Grouping sets over the section columns, one scan for all sections."""
+    """The section columns and the bill, the only columns the breakdown reads."""
     cols = [c for _, c in sections]
     return df.select(*cols, "billing_amount"), cols
 
 
 def _section_tag(cols: Sequence[str], sections: Sequence[tuple[str, str]]) -> Column:
+    """The section tag of a grouping-set row, from its grouping id."""
     gid = F.col("_gid")
     n = len(cols)
     expr = None
@@ -111,9 +112,11 @@ def _section_tag(cols: Sequence[str], sections: Sequence[tuple[str, str]]) -> Co
 
 
 def _category(cols: Sequence[str], sections: Sequence[tuple[str, str]]) -> Column:
+    """The value of the column a row's section groups by."""
     expr = None
     for tag, c in sections:
-        expr = F.when(F.col("section") == tag, F.col(c)) if expr is None else expr.when(F.col("section") == tag, F.col(c))
+        hit = F.col("section") == tag
+        expr = F.when(hit, F.col(c)) if expr is None else expr.when(hit, F.col(c))
     return expr
 
 
