@@ -206,7 +206,11 @@ def split_exact(
         *cols, "_p", "_c", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_c") - 1) / chunk).cast("long"))).alias("_k")
     )
     chunks = chunks.withColumn("_size", F.least(chunk, F.col("_c") - F.col("_k") * chunk))
-    spread = chunks.repartition(max(1, spark.sparkContext.defaultParallelism))
+    # Chunk descriptors are tiny, so the partition count is set from the rows
+    # they expand to (about rows_per_bucket per task) rather than left to
+    # adaptive coalescing, which would pack them into a few tasks.
+    tasks = max(1, spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_bucket))
+    spread = chunks.repartition(tasks)
     rows = spread.select(F.col("_p").alias(name), *cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_i"))
     return rows.drop("_i")
 
