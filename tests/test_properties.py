@@ -106,3 +106,15 @@ def test_reports_do_not_depend_on_partitioning(spark):
     assert sum(r.patient_count for r in a) == adm.count()
     assert abs(sum(r.percentage for r in a) - 100.0) <= 0.01 * len(a)
     assert [r.age_group for r in a] == [r.age_group for r in b]
+
+
+def test_command_line_lists_and_runs_jobs(capsys):
+    from wardlens.__main__ import jobs, main
+
+    names = set(jobs())
+    assert {"top_conditions", "estimate_costs", "stream_condition_stats", "train_wide_gbt", "nightly_run"} <= names
+    assert not any(n.startswith("fit_") for n in names)
+    main(["--list"])
+    assert "age_distribution" in capsys.readouterr().out
+    main(["age_distribution", data_dir("sf0.01"), "--show", "5"])
+    assert "0-18" in capsys.readouterr().out

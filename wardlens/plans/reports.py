@@ -16,6 +16,7 @@ from ..sources.tables import read_table
 
 
 def admissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The folder's admissions table as stored."""
     return read_table(spark, base_dir, "admissions")
 
 
