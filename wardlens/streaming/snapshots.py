@@ -42,19 +42,29 @@ def publish_snapshot(stats: DataFrame, batch_id: int, root: str) -> bool:
     return publish_partition(snapshot_rows(stats), root, "batch_id", batch_id)
 
 
+# State partitions of the running per-label aggregate: the state holds one
+# row per condition label, so a few partitions serve any event volume (the
+# partial aggregate before the shuffle absorbs a hot label).
+STATE_PARTITIONS = 16
+
+
 def write_snapshots(
     stats: DataFrame,
     root: str,
     checkpoint: str,
     every: str | None = "3 seconds",
     query_name: str | None = None,
+    state_partitions: int | None = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start publishing a running aggregate as snapshots.
 
     ``every`` is the processing-time trigger; ``None`` processes what is
     available and stops. State lives in ``checkpoint``, so a stopped and
-    restarted query neither loses nor double-counts events.
+    restarted query neither loses nor double-counts events. The query is
+    started with ``state_partitions`` shuffle partitions, which its
+    checkpoint then keeps, instead of the session's setting for batch jobs.
     """
+    spark = stats.sparkSession
     writer = (
         stats.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -63,7 +73,16 @@ def write_snapshots(
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    # The query copies the session's settings when it starts.
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
