@@ -118,3 +118,12 @@ def test_command_line_lists_and_runs_jobs(capsys):
     assert "age_distribution" in capsys.readouterr().out
     main(["age_distribution", data_dir("sf0.01"), "--show", "5"])
     assert "0-18" in capsys.readouterr().out
+
+
+def test_share_of_total_both_ways(spark):
+    base = data_dir("odd")
+    adm = spark.read.parquet(f"{base}/admissions.parquet")
+    a = R.share_of_total(adm, "hospital").collect()
+    b = R.share_of_total(adm, "hospital", many_groups=True).collect()
+    assert_same_rows(a, b)
+    assert sum(r["count"] for r in a) == adm.count()

@@ -22,21 +22,34 @@ from .prepare import adjusted_by_condition
 MEDIAN_ACCURACY = 10000
 
 
-def with_share(groups: DataFrame, count_col: str, name: str, scale: int = 2, multiply_first: bool = True) -> DataFrame:
+def with_share(
+    groups: DataFrame,
+    count_col: str,
+    name: str,
+    scale: int = 2,
+    multiply_first: bool = True,
+    many_groups: bool = False,
+) -> DataFrame:
     """Add each group's share of all rows, from the sum of the group counts.
 
-    The total is a window over the already aggregated rows, one per group, so
-    only the group rows (not the table) meet in one partition.
+    By default the total is a window over the already aggregated rows: one
+    scan of the table, and only the group rows (a handful for categorical keys)
+    meet in one partition. With ``many_groups`` the total is a scalar subquery
+    instead, which costs a second pass over the input but keeps the group rows
+    spread out, for keys with millions of values.
     """
-    total = F.sum(count_col).over(Window.partitionBy())
+    if many_groups:
+        total = groups.agg(F.sum(count_col)).scalar()
+    else:
+        total = F.sum(count_col).over(Window.partitionBy())
     return groups.withColumn(name, share(F.col(count_col), total, scale, multiply_first))
 
 
-def share_of_total(df: DataFrame, key: str | Sequence[str], scale: int = 2) -> DataFrame:
+def share_of_total(df: DataFrame, key: str | Sequence[str], scale: int = 2, many_groups: bool = False) -> DataFrame:
     """Rows per group and ``round(count * 100 / all rows, scale)``."""
     keys = [key] if isinstance(key, str) else list(key)
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-    return with_share(groups, "count", "percentage", scale)
+    return with_share(groups, "count", "percentage", scale, many_groups=many_groups)
 
 
 def age_distribution(df: DataFrame, edges: Sequence[int] = AGE_BAND_EDGES) -> DataFrame:
