@@ -9,7 +9,6 @@ what was published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import pricing
 from ..session import scratch_path
