@@ -16,6 +16,7 @@ CASES = [
     ("stream_condition_stats", "stream_condition_stats"),
     ("stream_known_stats", "stream_known_stats"),
     ("estimate_costs_stream", "estimate_costs"),
+    ("estimate_costs_fallback_stream", "estimate_costs_fallback"),
     ("live_path_estimates", "live_path_estimates"),
 ]
 

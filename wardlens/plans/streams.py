@@ -57,24 +57,39 @@ def stream_known_stats(spark: SparkSession, base_dir: str, root: str | None = No
     return _final_snapshot(spark, root)
 
 
-def estimate_costs_stream(spark: SparkSession, base_dir: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Estimate the folder's requests as a stream, re-reading the newest
-    snapshot of its ``stats_snapshots`` table for every micro-batch."""
-    sink = sink or scratch_path(spark, "estimates")
-    checkpoint = checkpoint or scratch_path(spark, "estimates-checkpoint")
+def _estimate_stream(spark, base_dir, sink, checkpoint, estimator, name, columns) -> DataFrame:
+    sink = sink or scratch_path(spark, name)
+    checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
 
     def newest(s: SparkSession) -> DataFrame:
         return pricing.latest_snapshot(read_table(s, base_dir, "stats_snapshots"))
 
     requests = read_table_stream(spark, base_dir, "estimate_requests")
-    _run(jobs.write_estimates(requests, newest, sink, checkpoint))
+    _run(jobs.write_estimates(requests, newest, sink, checkpoint, estimator=estimator))
     published = read_published(spark, sink)
-    columns = ["request_id", "status", "predicted_billing", "currency", "condition_localized", "age_bias", "live_sync"]
     if published is None:
-        return pricing.estimate_costs(read_table(spark, base_dir, "estimate_requests").limit(0), None).select(*columns)
+        return estimator(read_table(spark, base_dir, "estimate_requests").limit(0), None).select(*columns)
     return published.select(*columns)
 
 
+def estimate_costs_stream(spark: SparkSession, base_dir: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Estimate the folder's requests as a stream, re-reading the newest
+    snapshot of its ``stats_snapshots`` table for every micro-batch."""
+    columns = ["request_id", "status", "predicted_billing", "currency", "condition_localized", "age_bias", "live_sync"]
+    return _estimate_stream(spark, base_dir, sink, checkpoint, pricing.estimate_costs, "estimates", columns)
+
+
+def estimate_costs_fallback_stream(
+    spark: SparkSession, base_dir: str, sink: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """The dashboard's offline estimate over the folder's requests as a stream,
+    re-reading the newest snapshot for every micro-batch."""
+    columns = ["request_id", "predicted_billing"]
+    return _estimate_stream(
+        spark, base_dir, sink, checkpoint, pricing.estimate_costs_fallback, "fallback-estimates", columns
+    )
+
+
 def live_path_estimates(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Events build the condition snapshot, which then prices every request."""
     root = root or scratch_path(spark, "live-snapshots")

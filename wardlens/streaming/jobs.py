@@ -40,12 +40,17 @@ def known_stats_stream(raw: DataFrame) -> DataFrame:
     return pricing.known_condition_stats(pricing.known_condition_events(raw))
 
 
-def estimate_batch(requests: DataFrame, batch_id: int, snapshots: SnapshotSource, sink: str) -> None:
+Estimator = Callable[[DataFrame, "DataFrame | None"], DataFrame]
+
+
+def estimate_batch(
+    requests: DataFrame, batch_id: int, snapshots: SnapshotSource, sink: str, estimator: Estimator = pricing.estimate_costs
+) -> None:
     """Estimate one micro-batch of requests against the newest snapshot now
-    present and publish it as partition ``batch=<id>`` of ``sink``."""
+    present and publish it as batch ``batch_id`` of ``sink``."""
     spark = requests.sparkSession
     snapshot = snapshots(spark)
-    estimates = pricing.estimate_costs(requests, snapshot)
+    estimates = estimator(requests, snapshot)
     publish_partition(estimates, sink, "batch", batch_id)
 
 
@@ -55,11 +60,16 @@ def write_estimates(
     sink: str,
     checkpoint: str,
     every: str | None = None,
+    estimator: Estimator = pricing.estimate_costs,
 ) -> StreamingQuery:
-    """Start estimating a request stream into ``sink``; each request once."""
+    """Start estimating a request stream into ``sink``; each request once.
+
+    ``estimator`` is the rule set: the rule-based estimate by default, or the
+    dashboard's offline estimate.
+    """
     writer = (
         requests.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: estimate_batch(df, batch_id, snapshots, sink))
+        .foreachBatch(lambda df, batch_id: estimate_batch(df, batch_id, snapshots, sink, estimator))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
