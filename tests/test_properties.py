@@ -127,3 +127,120 @@ def test_share_of_total_both_ways(spark):
     b = R.share_of_total(adm, "hospital", many_groups=True).collect()
     assert_same_rows(a, b)
     assert sum(r["count"] for r in a) == adm.count()
+
+
+AGE = st.one_of(
+    st.none(),
+    st.just("<missing>"),
+    st.integers(-200, 200),
+    st.floats(-1e6, 1e6, allow_nan=False),
+    st.booleans(),
+    st.sampled_from(["45", " 45 ", "45.5", "-3", "abc", "", "4 5", "1e2", ".5", "5."]),
+)
+WORD = st.one_of(st.none(), st.just("<missing>"), st.sampled_from(["Male", "Female", "Cancer", "cancer", " Asthma", "Ung thư", "x"]))
+
+
+def py_request(body):
+    """The parsing rules in plain Python: defaults for absent or null keys."""
+    import json
+
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return (None, False, None, None, None)
+    age = obj.get("Age")
+    if age is None:
+        value = 45.0
+    elif isinstance(age, bool):
+        value = None
+    elif isinstance(age, (int, float)):
+        value = float(age)
+    else:
+        text = age.strip(" ")
+        value = float(text) if re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", text) else None
+    return (
+        value,
+        value is not None,
+        obj.get("Gender") if obj.get("Gender") is not None else "Male",
+        obj.get("Medical Condition") if obj.get("Medical Condition") is not None else "Diabetes",
+        obj.get("Admission Type"),
+    )
+
+
+@SETTINGS
+@given(st.lists(st.tuples(AGE, WORD, WORD, WORD, st.sampled_from(["whole", "truncated", "array"])), min_size=1, max_size=25))
+def test_request_parsing_matches_python(spark, requests):
+    import json
+
+    from wardlens.operators.events import parse_requests
+
+    bodies = []
+    for age, gender, condition, kind, shape in requests:
+        obj = {}
+        for key, value in (("Age", age), ("Gender", gender), ("Medical Condition", condition), ("Admission Type", kind)):
+            if value != "<missing>":
+                obj[key] = value
+        text = json.dumps(obj, ensure_ascii=False)
+        if shape == "truncated":
+            text = text[:-1]
+        elif shape == "array":
+            text = json.dumps([obj])
+        bodies.append(text)
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id long, body string")
+    got = {r.request_id: tuple(r)[1:] for r in parse_requests(df).collect()}
+    for i, body in enumerate(bodies):
+        want = py_request(body)
+        g = got[i]
+        assert g[1:] == want[1:], (body, g, want)
+        assert (g[0] is None and want[0] is None) or math.isclose(g[0], want[0], rel_tol=1e-12), (body, g, want)
+
+
+NUMBER = st.one_of(
+    st.none(), st.just("<missing>"), st.integers(-10**6, 10**6), st.floats(-1e6, 1e6, allow_nan=False),
+    st.sampled_from(["12.5", "45", "abc"]), st.booleans(),
+)
+
+
+def py_event(value):
+    """Event decoding in plain Python: typed fields, reader's names first."""
+    import json
+
+    try:
+        obj = json.loads(value)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return (None, None, None)
+
+    def number(v):
+        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+    age = obj.get("Age")
+    age = age if isinstance(age, int) and not isinstance(age, bool) else None
+    bill = number(obj.get("Actual Billing"))
+    if bill is None:
+        bill = number(obj.get("Billing Amount"))
+    return (age, obj.get("Medical Condition"), bill)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(NUMBER, NUMBER, NUMBER, WORD, st.booleans()), min_size=1, max_size=25))
+def test_event_decoding_matches_python(spark, events):
+    import json
+
+    from wardlens.operators.events import parse_events
+
+    values = []
+    for age, actual, amount, condition, whole in events:
+        obj = {}
+        for key, v in (("Age", age), ("Actual Billing", actual), ("Billing Amount", amount), ("Medical Condition", condition)):
+            if v != "<missing>":
+                obj[key] = v
+        text = json.dumps(obj, ensure_ascii=False)
+        values.append(text if whole else text[: len(text) // 2])
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "msg_partition int, msg_offset long, value string")
+    got = {r.msg_offset: (r.age, r.medical_condition, r.actual_billing) for r in parse_events(df).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == py_event(v), (v, got[i])
