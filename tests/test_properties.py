@@ -244,3 +244,34 @@ def test_event_decoding_matches_python(spark, events):
     got = {r.msg_offset: (r.age, r.medical_condition, r.actual_billing) for r in parse_events(df).collect()}
     for i, v in enumerate(values):
         assert got[i] == py_event(v), (v, got[i])
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\\xé ư')), max_size=8)
+
+
+def upload_field(value):
+    """A field as the upload files write it: quoted with backslash escapes when
+    it holds a comma, quote or backslash."""
+    if value is None:
+        return ""
+    if any(ch in value for ch in ',"\\'):
+        return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
+    return value
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.one_of(st.none(), FIELD), min_size=4, max_size=4), min_size=1, max_size=20))
+def test_upload_lines_round_trip(spark, records):
+    from wardlens.sources import uploads
+
+    cols = ["name", "gender", "blood_type", "medical_condition"]
+    lines = [("f.csv", 1, ",".join(cols))]
+    for i, rec in enumerate(records):
+        # name, age, gender, blood_type, medical_condition; the rest missing.
+        fields = [upload_field(rec[0]), "1", upload_field(rec[1]), upload_field(rec[2]), upload_field(rec[3])]
+        lines.append(("f.csv", i + 2, ",".join(fields)))
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.name, r.gender, r.blood_type, r.medical_condition) for r in uploads.typed_admissions(df, keep=["line_no"]).collect()}
+    for i, rec in enumerate(records):
+        want = tuple(v if v else None for v in rec)
+        assert got[i + 2] == want, (lines[i + 1][2], got[i + 2], want)
