@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import prepare
+from ..operators import report_pass
 from ..operators import reports as R
 from ..session import scratch_path
 from ..sources import report_files
@@ -80,15 +81,15 @@ def report_bundle(spark: SparkSession, base_dir: str, out: str | None = None) ->
     The document is written to ``out`` (a fresh folder below the shared folder
     by default) and read back, so the result is what was published.
     """
-    adm = read_table(spark, base_dir, "admissions")
+    reports = report_pass.all_reports(read_table(spark, base_dir, "admissions"))
     doc = bundle(
         spark,
-        R.billing_summary(adm),
-        R.age_distribution(adm),
-        R.top_conditions(adm),
-        R.admission_mix(adm),
-        R.admission_stats(adm),
-        R.billing_breakdown(adm),
+        reports["billing_summary"],
+        reports["age_distribution"],
+        reports["top_conditions"],
+        reports["admission_mix"],
+        reports["admission_stats"],
+        reports["billing_breakdown"],
     )
     out = out or scratch_path(spark, "report-bundle")
     report_files.write_report_json(doc, out)
@@ -125,12 +126,14 @@ ADMISSION_REPORT = _schema(
 def run_reports(spark: SparkSession, adm: DataFrame, folder: str) -> DataFrame:
     """Write the four reports of ``adm`` as CSV folders below ``folder``, fetch
     them back typed by position, reshape them and publish one JSON bundle.
-    Returns the bundle as published."""
+    Returns the bundle as published. All reports come from one scan of ``adm``.
+    """
+    reports = report_pass.all_reports(adm)
     written = {
-        "age_distribution": (R.age_distribution(adm), AGE_REPORT),
-        "top_conditions": (R.top_conditions(adm), CONDITION_REPORT),
-        "billing_breakdown": (R.billing_breakdown(adm), BILLING_REPORT),
-        "admission_stats": (R.admission_stats(adm), ADMISSION_REPORT),
+        "age_distribution": (reports["age_distribution"], AGE_REPORT),
+        "top_conditions": (reports["top_conditions"], CONDITION_REPORT),
+        "billing_breakdown": (reports["billing_breakdown"], BILLING_REPORT),
+        "admission_stats": (reports["admission_stats"], ADMISSION_REPORT),
     }
     fetched = {}
     for name, (report, schema) in written.items():
@@ -143,7 +146,7 @@ def run_reports(spark: SparkSession, adm: DataFrame, folder: str) -> DataFrame:
     )
     doc = bundle(
         spark,
-        R.billing_summary(adm),
+        reports["billing_summary"],
         fetched["age_distribution"],
         fetched["top_conditions"],
         mix,
