@@ -275,3 +275,14 @@ def test_upload_lines_round_trip(spark, records):
     for i, rec in enumerate(records):
         want = tuple(v if v else None for v in rec)
         assert got[i + 2] == want, (lines[i + 1][2], got[i + 2], want)
+
+
+def test_trailing_text_is_not_an_object(spark):
+    from wardlens.operators.events import parse_events, parse_requests
+
+    # Made-up record values for the test.
+    values = ['{"Age": 5} trailing', '[{"Age": 5}]', ' {"Age": 5} ', '{"Age": 5']
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "msg_partition int, msg_offset long, value string")
+    assert [r.age for r in parse_events(df).orderBy("msg_offset").collect()] == [None, None, 5, None]
+    req = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "request_id long, body string")
+    assert [r.age_valid for r in parse_requests(req).orderBy("request_id").collect()] == [False, False, True, False]

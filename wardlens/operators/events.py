@@ -30,9 +30,21 @@ REQUEST_DEFAULTS = {"age": "45", "gender": "Male", "medical_condition": "Diabete
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
+# The whole text, apart from surrounding white space, is one brace pair:
+# Spark's JSON readers stop after the first value, so this rejects trailing
+# text such as '{"Age": 5} x'.
+OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+
+
+def looks_like_object(c: str | Column) -> Column:
+    """True when the text is shaped as one JSON object; NULL text is False."""
+    return F.coalesce(col_of(c).rlike(OBJECT_TEXT), F.lit(False))
+
+
 def is_json_object(c: str | Column) -> Column:
     """True when the text is a complete JSON object (``{}`` included)."""
-    return F.coalesce(F.json_object_keys(col_of(c)).isNotNull(), F.lit(False))
+    c = col_of(c)
+    return looks_like_object(c) & F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
 
 
 def parsed_event_columns(value: str | Column = "value") -> dict[str, Column]:
@@ -42,8 +54,9 @@ def parsed_event_columns(value: str | Column = "value") -> dict[str, Column]:
     and the bill a JSON number (quoted numbers give NULL). The reader's key
     names win over the sender's when both are present.
     """
-    j = F.from_json(col_of(value).cast("string"), EVENT_SCHEMA, JSON_OPTIONS)
-    return {
+    text = col_of(value).cast("string")
+    j = F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS)
+    fields = {
         "patient_id": F.coalesce(j["Patient ID"], j["Patient_Mask_ID"]),
         "age": j["Age"],
         "gender": j["Gender"],
@@ -52,6 +65,8 @@ def parsed_event_columns(value: str | Column = "value") -> dict[str, Column]:
         "actual_billing": F.coalesce(j["Actual Billing"], j["Billing Amount"]),
         "event_time": F.timestamp_seconds(j["timestamp"]),
     }
+    ok = looks_like_object(text)
+    return {name: F.when(ok, c) for name, c in fields.items()}
 
 
 def parse_events(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
