@@ -188,6 +188,23 @@ def clean_training_rows(df: DataFrame) -> DataFrame:
     return drop_incomplete(drop_non_features(with_length_of_stay(df)))
 
 
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Supply defaults for NULL or absent columns, keeping each default's type.
+
+    Values are read as text first, so numeric text such as ``"45"`` is
+    accepted for a numeric default; text that does not parse becomes NULL
+    rather than failing the job.
+    """
+    kinds = {bool: "boolean", int: "bigint", float: "double", str: "string"}
+    cols = {}
+    for name, default in defaults.items():
+        kind = kinds[type(default)]
+        present = F.col(name).cast("string") if name in df.columns else F.lit(None).cast("string")
+        text = F.coalesce(present, F.lit(str(default)))
+        cols[name] = text if kind == "string" else F.trim(text).try_cast(kind)
+    return df.withColumns(cols)
+
+
 def keep_known(df: DataFrame, col: str, labels: Iterable[str]) -> DataFrame:
     """Keep rows whose ``col`` is one of ``labels``."""
     return df.filter(F.col(col).isin(list(labels)))
