@@ -30,15 +30,21 @@ REQUEST_DEFAULTS = {"age": "45", "gender": "Male", "medical_condition": "Diabete
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
-# The whole text, apart from surrounding white space, is one brace pair:
-# Spark's JSON readers stop after the first value, so this rejects trailing
-# text such as '{"Age": 5} x'.
-OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+# White space around a JSON text.
+JSON_SPACE = " \t\n\r"
 
 
 def looks_like_object(c: str | Column) -> Column:
-    """True when the text is shaped as one JSON object; NULL text is False."""
-    return F.coalesce(col_of(c).rlike(OBJECT_TEXT), F.lit(False))
+    """True when the text, without surrounding white space, starts with ``{``
+    and ends with ``}``; NULL text is False.
+
+    Spark's JSON readers stop after the first value, so this rejects trailing
+    text such as ``'{"Age": 5} x'``. Plain string functions keep it cheap on
+    long records.
+    """
+    t = F.trim(col_of(c), F.lit(JSON_SPACE))
+    shaped = (F.left(t, F.lit(1)) == F.lit("{")) & (F.right(t, F.lit(1)) == F.lit("}"))
+    return F.coalesce(shaped, F.lit(False))
 
 
 def is_json_object(c: str | Column) -> Column:
@@ -47,16 +53,22 @@ def is_json_object(c: str | Column) -> Column:
     return looks_like_object(c) & F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
 
 
-def parsed_event_columns(value: str | Column = "value") -> dict[str, Column]:
-    """Typed event fields from a JSON record.
+def decoded_event(value: str | Column = "value") -> Column:
+    """The record decoded as one struct, NULL when the text is not shaped as
+    a JSON object."""
+    text = col_of(value).cast("string")
+    return F.when(looks_like_object(text), F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS))
+
+
+def event_fields(event: str | Column = "_event") -> dict[str, Column]:
+    """Typed event fields from a decoded record.
 
     Extra keys are ignored and missing ones are NULL; age must be a JSON integer
     and the bill a JSON number (quoted numbers give NULL). The reader's key
     names win over the sender's when both are present.
     """
-    text = col_of(value).cast("string")
-    j = F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS)
-    fields = {
+    j = col_of(event)
+    return {
         "patient_id": F.coalesce(j["Patient ID"], j["Patient_Mask_ID"]),
         "age": j["Age"],
         "gender": j["Gender"],
@@ -65,14 +77,20 @@ def parsed_event_columns(value: str | Column = "value") -> dict[str, Column]:
         "actual_billing": F.coalesce(j["Actual Billing"], j["Billing Amount"]),
         "event_time": F.timestamp_seconds(j["timestamp"]),
     }
-    ok = looks_like_object(text)
-    return {name: F.when(ok, c) for name, c in fields.items()}
 
 
 def parse_events(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
-    """One typed event per record, keeping the record's identifying columns."""
-    fields = parsed_event_columns(value)
-    return raw.select(*[c for c in keep if c in raw.columns], *[v.alias(k) for k, v in fields.items()])
+    """One typed event per record, keeping the record's identifying columns.
+
+    Each record is decoded once into a struct; the fields are then read from
+    that struct, so the JSON is parsed once per record however many fields
+    are taken or filtered on.
+    """
+    kept = [c for c in keep if c in raw.columns]
+    # A one-element explode: filters on the fields downstream stay above it
+    # instead of being pushed below with the decoding copied into them.
+    staged = raw.select(*kept, F.explode(F.array(decoded_event(value))).alias("_event"))
+    return staged.select(*kept, *[v.alias(k) for k, v in event_fields().items()])
 
 
 def numeric_text(c: str | Column) -> Column:
@@ -88,12 +106,17 @@ def parse_requests(requests: DataFrame, body: str = "body", keep: tuple[str, ...
     has no default. ``age`` accepts a JSON number or numeric text and sets
     ``age_valid``; a body that is not a JSON object gives NULL fields.
     """
-    j = F.from_json(F.col(body), REQUEST_SCHEMA, JSON_OPTIONS)
-    ok = is_json_object(body)
+    kept = [c for c in keep if c in requests.columns]
+    staged = requests.select(
+        *kept,
+        is_json_object(body).alias("_ok"),
+        F.from_json(F.col(body), REQUEST_SCHEMA, JSON_OPTIONS).alias("_request"),
+    )
+    j, ok = F.col("_request"), F.col("_ok")
     age_text = F.coalesce(j["Age"], F.lit(REQUEST_DEFAULTS["age"]))
     age = numeric_text(age_text)
-    return requests.select(
-        *[c for c in keep if c in requests.columns],
+    return staged.select(
+        *kept,
         F.when(ok, age).alias("age"),
         (ok & age.isNotNull()).alias("age_valid"),
         F.when(ok, F.coalesce(j["Gender"], F.lit(REQUEST_DEFAULTS["gender"]))).alias("gender"),

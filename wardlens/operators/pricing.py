@@ -70,13 +70,16 @@ def known_condition_events(raw: DataFrame, value: str = "value") -> DataFrame:
     from .events import EVENT_TEXT_SCHEMA, JSON_OPTIONS
 
     text = F.col(value).cast("string")
-    j = F.from_json(text, EVENT_TEXT_SCHEMA, JSON_OPTIONS)
+    # Decoded once through a one-element explode, so the label filter below
+    # is not pushed under it with the decoding copied into the filter.
+    decoded = raw.filter(is_json_object(text)).select(
+        F.explode(F.array(F.from_json(text, EVENT_TEXT_SCHEMA, JSON_OPTIONS))).alias("_event")
+    )
+    j = F.col("_event")
     condition = translate(F.coalesce(j["Medical Condition"], F.lit("Diabetes")), CONDITION_LABELS)
     bill = F.coalesce(numeric_text(F.coalesce(j["Actual Billing"], j["Billing Amount"])), F.lit(0.0))
-    return (
-        raw.filter(is_json_object(text))
-        .select(condition.alias("medical_condition"), bill.alias("actual_billing"))
-        .filter(F.col("medical_condition").isin(list(STREAM_PRICES)))
+    return decoded.select(condition.alias("medical_condition"), bill.alias("actual_billing")).filter(
+        F.col("medical_condition").isin(list(STREAM_PRICES))
     )
 
 
@@ -243,15 +246,20 @@ def dashboard_condition_series(snapshot: DataFrame, labels=DASHBOARD_CONDITION_O
 
 def prediction_error(scored: DataFrame, label: str, prediction: str) -> DataFrame:
     """Rows with both values: n, mean absolute error, root mean squared error and
-    R-squared (NULL when n is 0 or the label is constant)."""
+    R-squared (NULL when n is 0 or the label is constant).
+
+    Written as conditional aggregates rather than a filter, so nothing is
+    pushed below the (possibly expensive) projections that produce the columns.
+    """
     y, p = F.col(label), F.col(prediction)
-    both = scored.filter(y.isNotNull() & p.isNotNull())
-    agg = both.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(y - p)).alias("mae"),
-        F.avg((y - p) * (y - p)).alias("_mse"),
-        F.sum((y - p) * (y - p)).alias("_sse"),
-        (F.var_pop(y) * F.count(F.lit(1))).alias("_sst"),
+    both = y.isNotNull() & p.isNotNull()
+    err = F.when(both, y - p)
+    agg = scored.agg(
+        F.count(err).alias("n"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err * err).alias("_mse"),
+        F.sum(err * err).alias("_sse"),
+        (F.var_pop(F.when(both, y)) * F.count(err)).alias("_sst"),
     )
     sst = F.col("_sst")
     return agg.select(
