@@ -30,21 +30,16 @@ REQUEST_DEFAULTS = {"age": "45", "gender": "Male", "medical_condition": "Diabete
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
-# White space around a JSON text.
-JSON_SPACE = " \t\n\r"
-
-
 def looks_like_object(c: str | Column) -> Column:
-    """True when the text, without surrounding white space, starts with ``{``
-    and ends with ``}``; NULL text is False.
+    """True when the text, apart from surrounding white space, starts with
+    ``{`` and ends with ``}``; NULL text is False.
 
     Spark's JSON readers stop after the first value, so this rejects trailing
-    text such as ``'{"Age": 5} x'``. Plain string functions keep it cheap on
-    long records.
+    text such as ``'{"Age": 5} x'``. Two anchored patterns keep it about as
+    cheap as reading the column.
     """
-    t = F.trim(col_of(c), F.lit(JSON_SPACE))
-    shaped = (F.left(t, F.lit(1)) == F.lit("{")) & (F.right(t, F.lit(1)) == F.lit("}"))
-    return F.coalesce(shaped, F.lit(False))
+    c = col_of(c)
+    return F.coalesce(c.rlike(r"^\s*\{") & c.rlike(r"\}\s*$"), F.lit(False))
 
 
 def is_json_object(c: str | Column) -> Column:
