@@ -37,9 +37,14 @@ def snapshot_rows(stats: DataFrame) -> DataFrame:
 def publish_snapshot(stats: DataFrame, batch_id: int, root: str) -> bool:
     """Publish a full current result as snapshot ``batch_id``; an empty result
     keeps the previous snapshot."""
-    if stats.isEmpty():
-        return False
-    return publish_partition(snapshot_rows(stats), root, "batch_id", batch_id)
+    # Read twice (emptiness, then the write): keep the few rows for the call.
+    stats = stats.persist()
+    try:
+        if stats.isEmpty():
+            return False
+        return publish_partition(snapshot_rows(stats), root, "batch_id", batch_id)
+    finally:
+        stats.unpersist()
 
 
 # State partitions of the running per-label aggregate: the state holds one
