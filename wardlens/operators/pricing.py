@@ -21,7 +21,7 @@ from ..functions.labels import (
     STREAM_PRICES,
     UNKNOWN_BASE_PRICE,
 )
-from .events import is_json_object, numeric_text, parse_requests
+from .events import EVENT_TEXT_SCHEMA, JSON_OPTIONS, is_json_object, numeric_text, parse_requests
 
 # Snapshots up to this many rows are broadcast to the requests.
 SNAPSHOT_BROADCAST_ROWS = 100_000
@@ -67,8 +67,6 @@ def known_condition_events(raw: DataFrame, value: str = "value") -> DataFrame:
     as Diabetes and a missing or unparseable bill as 0; only the six translated
     labels are kept, so records already carrying a translated label count too.
     """
-    from .events import EVENT_TEXT_SCHEMA, JSON_OPTIONS
-
     text = F.col(value).cast("string")
     # Decoded once through a one-element explode, so the label filter below
     # is not pushed under it with the decoding copied into the filter.
