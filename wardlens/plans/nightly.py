@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as feat
-from ..operators import models
+from ..operators import models, report_pass
 from ..operators.prepare import clean_training_rows
 from ..session import scratch_path
 from ..sources.report_files import write_report_json
@@ -39,11 +39,13 @@ def run_nightly(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
     record("ingest and register", raw, table.count(), started)
 
     started = time.perf_counter()
-    bundle = publishing.run_reports(spark, table, f"{folder}/reports")
+    # One pass over the registered table serves both the reports and the summary.
+    sections = report_pass.all_reports(table)
+    bundle = publishing.run_reports(spark, table, f"{folder}/reports", sections)
     record("reports and bundle", f"{folder}/reports", bundle.count(), started)
 
     started = time.perf_counter()
-    summary = publishing.publish_daily_summary(spark, table, f"{folder}/summary")
+    summary = publishing.publish_daily_summary(spark, table, f"{folder}/summary", reports=sections)
     record("daily billing summary", f"{folder}/summary", summary.first()["total_patients"], started)
 
     started = time.perf_counter()

@@ -123,12 +123,13 @@ ADMISSION_REPORT = _schema(
 )
 
 
-def run_reports(spark: SparkSession, adm: DataFrame, folder: str) -> DataFrame:
+def run_reports(spark: SparkSession, adm: DataFrame, folder: str, reports: dict | None = None) -> DataFrame:
     """Write the four reports of ``adm`` as CSV folders below ``folder``, fetch
     them back typed by position, reshape them and publish one JSON bundle.
-    Returns the bundle as published. All reports come from one scan of ``adm``.
+    Returns the bundle as published. All reports come from one scan of ``adm``
+    (or from ``reports`` computed by :func:`report_pass.all_reports` earlier).
     """
-    reports = report_pass.all_reports(adm)
+    reports = reports or report_pass.all_reports(adm)
     written = {
         "age_distribution": (reports["age_distribution"], AGE_REPORT),
         "top_conditions": (reports["top_conditions"], CONDITION_REPORT),
@@ -169,7 +170,9 @@ def report_run(spark: SparkSession, base_dir: str, folder: str | None = None) ->
     return run_reports(spark, read_table(spark, base_dir, "admissions"), folder)
 
 
-def publish_daily_summary(spark: SparkSession, adm: DataFrame, folder: str, adjust: bool = True) -> DataFrame:
+def publish_daily_summary(
+    spark: SparkSession, adm: DataFrame, folder: str, adjust: bool = True, reports: dict | None = None
+) -> DataFrame:
     """Publish the daily summary of ``adm`` as one JSON document with constant
     metadata and write the pseudonymised admissions beside it. Returns the
     summary as published."""
