@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,25 +60,39 @@ def exact_rank_value(
     fraction: float = 0.5,
     name: str = "median",
     buckets: int = BUCKETS,
+    also: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per group of ``keys``: the smallest non-NULL ``value`` v such that at
     least ``fraction`` of the group's non-NULL values are <= v.
 
     With ``fraction=0.5`` this is the lower median (for 1, 2, 3, 10 it is 2),
     equal to ``percentile_disc(0.5)``. Groups without a non-NULL value are
-    absent from the result.
+    absent from the result, unless ``also`` is given: then every group is
+    returned (with a NULL rank value where it has no value) together with the
+    aggregates in ``also`` (name -> aggregate over the column ``_x``, the
+    value as a double), computed in the same first pass.
     """
     spark = df.sparkSession
     keys = list(keys)
-    data = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    key_fields = [data.schema[k] for k in keys]
-
-    states = {}
-    for row in data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
+    rows = df.select(*keys, F.col(value).cast("double").alias("_x"))
+    data = rows.filter(F.col("_x").isNotNull())
+    key_fields = [rows.schema[k] for k in keys]
+    extra = dict(also or {})
+
+    states, extras = {}, {}
+    first = rows if extra else data
+    for row in first.groupBy(*keys).agg(
+        F.count("_x").alias("_n"),
+        F.min("_x").alias("_lo"),
+        F.max("_x").alias("_hi"),
+        *[agg.alias(n) for n, agg in extra.items()],
     ).collect():
         n = row["_n"]
-        states[_key(row, keys)] = {
+        k = _key(row, keys)
+        extras[k] = tuple(row[c] for c in extra)
+        if n == 0:
+            continue
+        states[k] = {
             "lo": row["_lo"],
             "hi": row["_hi"],
             "below": 0,
@@ -119,8 +133,15 @@ def exact_rank_value(
                     break
                 seen += count
 
-    schema = T.StructType(list(key_fields) + [T.StructField(name, T.DoubleType())])
-    return spark.createDataFrame([(*k, s["lo"]) for k, s in states.items()], schema)
+    if not extra:
+        schema = T.StructType(list(key_fields) + [T.StructField(name, T.DoubleType())])
+        return spark.createDataFrame([(*k, s["lo"]) for k, s in states.items()], schema)
+    probe = rows.groupBy(*keys).agg(*[agg.alias(n) for n, agg in extra.items()]).schema
+    schema = T.StructType(
+        list(key_fields) + [T.StructField(name, T.DoubleType())] + [probe[n] for n in extra]
+    )
+    out = [(*k, states[k]["lo"] if k in states else None, *vals) for k, vals in extras.items()]
+    return spark.createDataFrame(out, schema)
 
 
 def exact_lower_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:

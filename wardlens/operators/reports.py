@@ -149,26 +149,24 @@ def billing_breakdown(df: DataFrame, sections: Sequence[tuple[str, str]] = SECTI
 
 
 def billing_breakdown_exact(df: DataFrame, sections: Sequence[tuple[str, str]] = SECTIONS) -> DataFrame:
-    """The billing breakdown with the exact lower median of each group."""
-    from .quantiles import exact_lower_median
+    """The billing breakdown with the exact lower median of each group.
+
+    Every row is emitted once per section, tagged, so one scan serves both
+    sections; min, max and mean come from the first pass of the exact median.
+    """
+    from .quantiles import exact_rank_value
 
-    # One scan: every row is emitted once per section, tagged, and
-    # (section, category) becomes the group.
     tags = F.array(
         *[F.struct(F.lit(tag).alias("section"), F.col(c).cast("string").alias("category")) for tag, c in sections]
     )
     rows = df.select(F.inline(tags), "billing_amount")
-    stats = rows.groupBy("section", "category").agg(
-        F.min("billing_amount").alias("min"),
-        F.max("billing_amount").alias("max"),
-        F.round(F.avg("billing_amount"), 2).alias("avg"),
-    )
-    medians = exact_lower_median(rows, ["section", "category"], "billing_amount")
-    return stats.join(
-        medians,
-        (stats["section"] == medians["section"]) & stats["category"].eqNullSafe(medians["category"]),
-        "left",
-    ).select(stats["section"], stats["category"], "min", "max", "avg", "median")
+    stats = {
+        "min": F.min("_x"),
+        "max": F.max("_x"),
+        "avg": F.round(F.avg("_x"), 2),
+    }
+    exact = exact_rank_value(rows, ["section", "category"], "billing_amount", 0.5, "median", also=stats)
+    return exact.select("section", "category", "min", "max", "avg", "median")
 
 
 def billing_headline(breakdown: DataFrame) -> DataFrame:
