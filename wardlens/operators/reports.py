@@ -199,20 +199,19 @@ def billing_summary(df: DataFrame, adjust: bool = True, factors=CONDITION_BILL_F
 
 def billing_summary_exact(df: DataFrame, adjust: bool = True, factors=CONDITION_BILL_FACTORS) -> DataFrame:
     """``billing_summary`` with the exact lower median of the adjusted bill,
-    found by histogram refinement rather than a sketch."""
+    found by histogram refinement rather than a sketch; the other statistics
+    come from the refinement's first pass."""
     from .quantiles import exact_rank_value
 
     bill = adjusted_by_condition(factors=factors) if adjust else F.col("billing_amount")
-    bills = df.select(bill.alias("_bill"))
-    stats = bills.agg(
-        F.count(F.lit(1)).alias("total_patients"),
-        F.avg("_bill").alias("avg"),
-        F.min("_bill").alias("min"),
-        F.max("_bill").alias("max"),
-    )
-    median = exact_rank_value(bills, [], "_bill").first()
-    value = median["median"] if median is not None else None
-    return stats.withColumn("median", F.lit(value).cast("double"))
+    stats = {
+        "total_patients": F.count(F.lit(1)),
+        "avg": F.avg("_x"),
+        "min": F.min("_x"),
+        "max": F.max("_x"),
+    }
+    exact = exact_rank_value(df.select(bill.alias("_bill")), [], "_bill", 0.5, "median", also=stats)
+    return exact.select("total_patients", "avg", "min", "max", "median")
 
 
 def to_series(report: DataFrame, order: Sequence[Column] | None, fields: dict[str, str]) -> DataFrame:
