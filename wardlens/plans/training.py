@@ -14,6 +14,7 @@ from ..operators import features as feat
 from ..operators import mlp, models
 from ..operators.events import parse_events
 from ..operators.prepare import clean_training_rows as clean
+from ..operators.pricing import prediction_error
 from ..session import scratch_path
 from ..sources.report_files import write_report_json
 from ..sources.tables import read_table, read_table_stream
@@ -117,13 +118,15 @@ def train_wide_gbt(
     """Train the wide tree model on an 80/20 split; save it and its held-out metrics."""
     model, train, test = fit_wide_gbt(spark, base_dir)
     models.save_model(model, model_path or scratch_path(spark, "models/wide-gbt"))
-    metrics = models.regression_metrics(models.score(model, test)).select(
+    # Every cleaned row has a bill and every test row gets a prediction, so the
+    # error aggregate's row count is the test count.
+    metrics = prediction_error(models.score(model, test), models.LABEL, "prediction").select(
         "mae",
         "rmse",
         "r2",
         F.lit("distributed_training_success").alias("status"),
         F.lit(train.count()).cast("bigint").alias("train_rows"),
-        F.lit(test.count()).cast("bigint").alias("test_rows"),
+        F.col("n").alias("test_rows"),
     )
     metrics_path = metrics_path or scratch_path(spark, "models/wide-gbt-metrics")
     write_report_json(metrics.coalesce(1), metrics_path)
