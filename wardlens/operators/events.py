@@ -26,33 +26,27 @@ REQUEST_SCHEMA = "`Age` string, `Gender` string, `Medical Condition` string, `Ad
 
 REQUEST_DEFAULTS = {"age": "45", "gender": "Male", "medical_condition": "Diabetes"}
 
-# Strict JSON: single-quoted text such as a printed dictionary is not an object.
-JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# Strict JSON: single-quoted text such as a printed dictionary is not an object,
+# and neither "NaN" nor "Infinity" is a number.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def looks_like_object(c: str | Column) -> Column:
-    """True when the text, apart from surrounding white space, starts with
-    ``{`` and ends with ``}``; NULL text is False.
+def json_object(text: str | Column, fields: str) -> Column:
+    """``text`` decoded as one struct of ``fields``; NULL unless the whole text
+    is exactly one JSON object.
 
-    Spark's JSON readers stop after the first value, so this rejects trailing
-    text such as ``'{"Age": 5} x'``. Two anchored patterns keep it about as
-    cheap as reading the column.
+    Spark's reader stops after the first value. So the text is read as the first
+    element of an array that a marker follows: trailing text or a second object
+    breaks the array or moves the marker.
     """
-    c = col_of(c)
-    return F.coalesce(c.rlike(r"^\s*\{") & c.rlike(r"\}\s*$"), F.lit(False))
+    marked = F.concat(F.lit("["), col_of(text).cast("string"), F.lit(',{"_end":1}]'))
+    parsed = F.from_json(marked, f"array<struct<{fields}, `_end` int>>", JSON_OPTIONS)
 
+    def only(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, F.lit(1))["_end"] == 1), F.get(values, F.lit(0)))
 
-def is_json_object(c: str | Column) -> Column:
-    """True when the text is a complete JSON object (``{}`` included)."""
-    c = col_of(c)
-    return looks_like_object(c) & F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
-
-
-def decoded_event(value: str | Column = "value") -> Column:
-    """The record decoded as one struct, NULL when the text is not shaped as
-    a JSON object."""
-    text = col_of(value).cast("string")
-    return F.when(looks_like_object(text), F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS))
+    # Bound to a name, so the text is parsed once.
+    return F.transform(F.array(parsed), only)[0]
 
 
 def event_fields(event: str | Column = "_event") -> dict[str, Column]:
@@ -84,7 +78,7 @@ def parse_events(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = (
     kept = [c for c in keep if c in raw.columns]
     # A one-element explode: filters on the fields downstream stay above it
     # instead of being pushed below with the decoding copied into them.
-    staged = raw.select(*kept, F.explode(F.array(decoded_event(value))).alias("_event"))
+    staged = raw.select(*kept, F.explode(F.array(json_object(value, EVENT_SCHEMA))).alias("_event"))
     return staged.select(*kept, *[v.alias(k) for k, v in event_fields().items()])
 
 
@@ -104,10 +98,10 @@ def parse_requests(requests: DataFrame, body: str = "body", keep: tuple[str, ...
     kept = [c for c in keep if c in requests.columns]
     staged = requests.select(
         *kept,
-        is_json_object(body).alias("_ok"),
-        F.from_json(F.col(body), REQUEST_SCHEMA, JSON_OPTIONS).alias("_request"),
+        F.explode(F.array(json_object(body, REQUEST_SCHEMA))).alias("_request"),
     )
-    j, ok = F.col("_request"), F.col("_ok")
+    j = F.col("_request")
+    ok = j.isNotNull()
     age_text = F.coalesce(j["Age"], F.lit(REQUEST_DEFAULTS["age"]))
     age = numeric_text(age_text)
     return staged.select(

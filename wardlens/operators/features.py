@@ -128,11 +128,18 @@ def seeded_unit(seed: int, cols: Sequence[str]) -> Column:
 def split_random(df: DataFrame, test: float = 0.2, seed: int = 42, name: str = "part") -> DataFrame:
     """Tag rows ``train`` or ``test`` by a seeded hash of their values.
 
-    The tag depends only on the row and the seed, not on partitioning or row
-    order; equal rows share a tag. Sizes follow the binomial law.
+    Equal rows are counted together: of m copies, ``test`` m go to the test
+    part, rounded up or down by the hash. So a group of copies keeps its share
+    however large it is, and the tags depend only on the rows and the seed, not on
+    partitioning or row order.
     """
-    u = seeded_unit(seed, df.columns)
-    return df.withColumn(name, F.when(u < F.lit(test), F.lit("test")).otherwise(F.lit("train")))
+    cols = df.columns
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).withColumn("_u", seeded_unit(seed, cols))
+    tested = F.least(F.floor(F.col("_m") * test + F.col("_u")), F.col("_m"))
+    parts = [("test", tested), ("train", F.col("_m") - tested)]
+    pieces = F.array(*[F.struct(F.lit(part).alias("_p"), count.alias("_c")) for part, count in parts])
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _expanded(copies.select(*cols, F.inline(pieces)), cols, name, tasks).select(*cols, name)
 
 
 # Distinct rows per ranking bucket, and rows per expansion chunk.
@@ -140,6 +147,20 @@ ROWS_PER_BUCKET = 1_000_000
 ROWS_PER_CHUNK = 10_000
 
 
+def _expanded(pieces: DataFrame, cols: Sequence[str], name: str, tasks: int) -> DataFrame:
+    """``_c`` rows for each piece, tagged with its part ``_p``.
+
+    Pieces are cut into chunks of bounded size first, which are spread over
+    ``tasks`` tasks; adaptive coalescing would pack the few chunks together.
+    """
+    chunk = F.lit(ROWS_PER_CHUNK)
+    last = ((F.col("_c") - 1) / chunk).cast("long")
+    chunks = pieces.filter(F.col("_c") > 0).select(*cols, "_p", "_c", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_k"))
+    chunks = chunks.withColumn("_size", F.least(chunk, F.col("_c") - F.col("_k") * chunk)).repartition(tasks)
+    rows = chunks.select(F.col("_p").alias(name), *cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_i"))
+    return rows.drop("_i")
+
+
 def split_exact(
     df: DataFrame,
     sizes,
@@ -200,19 +221,8 @@ def split_exact(
         b = F.least(F.col("_start") + F.col("_m"), F.lit(hi))
         pieces.append(F.struct(F.lit(part).alias("_p"), F.greatest(b - a, F.lit(0)).alias("_c")))
         lo = hi
-    exploded = ranked.select(*cols, F.inline(F.array(*pieces))).filter(F.col("_c") > 0)
-    chunk = F.lit(ROWS_PER_CHUNK)
-    chunks = exploded.select(
-        *cols, "_p", "_c", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_c") - 1) / chunk).cast("long"))).alias("_k")
-    )
-    chunks = chunks.withColumn("_size", F.least(chunk, F.col("_c") - F.col("_k") * chunk))
-    # Chunk descriptors are tiny, so the partition count is set from the rows
-    # they expand to (about rows_per_bucket per task) rather than left to
-    # adaptive coalescing, which would pack them into a few tasks.
     tasks = max(1, spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_bucket))
-    spread = chunks.repartition(tasks)
-    rows = spread.select(F.col("_p").alias(name), *cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_i"))
-    return rows.drop("_i")
+    return _expanded(ranked.select(*cols, F.inline(F.array(*pieces))), cols, name, tasks)
 
 
 def mlp_split_sizes(test: float = 0.2, validation: float = 0.1):

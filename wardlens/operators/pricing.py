@@ -21,7 +21,7 @@ from ..functions.labels import (
     STREAM_PRICES,
     UNKNOWN_BASE_PRICE,
 )
-from .events import EVENT_TEXT_SCHEMA, JSON_OPTIONS, is_json_object, numeric_text, parse_requests
+from .events import EVENT_TEXT_SCHEMA, json_object, numeric_text, parse_requests
 
 # Snapshots up to this many rows are broadcast to the requests.
 SNAPSHOT_BROADCAST_ROWS = 100_000
@@ -67,12 +67,10 @@ def known_condition_events(raw: DataFrame, value: str = "value") -> DataFrame:
     as Diabetes and a missing or unparseable bill as 0; only the six translated
     labels are kept, so records already carrying a translated label count too.
     """
-    text = F.col(value).cast("string")
     # Decoded once through a one-element explode, so the label filter below
     # is not pushed under it with the decoding copied into the filter.
-    decoded = raw.filter(is_json_object(text)).select(
-        F.explode(F.array(F.from_json(text, EVENT_TEXT_SCHEMA, JSON_OPTIONS))).alias("_event")
-    )
+    decoded = raw.select(F.explode(F.array(json_object(value, EVENT_TEXT_SCHEMA))).alias("_event"))
+    decoded = decoded.filter(F.col("_event").isNotNull())
     j = F.col("_event")
     condition = translate(F.coalesce(j["Medical Condition"], F.lit("Diabetes")), CONDITION_LABELS)
     bill = F.coalesce(numeric_text(F.coalesce(j["Actual Billing"], j["Billing Amount"])), F.lit(0.0))
@@ -242,6 +240,41 @@ def dashboard_condition_series(snapshot: DataFrame, labels=DASHBOARD_CONDITION_O
     ).orderBy("slot")
 
 
+def second_dashboard_series(snapshot: DataFrame) -> DataFrame:
+    """The snapshot aligned to the second dashboard's six conditions.
+
+    A condition's first row under its English name counts, else its first row
+    under the translated one. A mean that is NULL or 0 falls back to the row's
+    ``avg_billing`` (98% of it for the expected bill), where the snapshot has that
+    column, and then to 0. Values are not rounded.
+    """
+    english = {translated: name for name, translated in CONDITION_LABELS.items()}
+    slots = snapshot.sparkSession.createDataFrame(
+        [(i + 1, label, english[label]) for i, label in enumerate(DASHBOARD_CONDITION_ORDER)],
+        "slot int, label string, english string",
+    )
+    billing = F.col("avg_billing") if "avg_billing" in snapshot.columns else F.lit(None).cast("double")
+    named = snapshot.withColumn("_billing", billing).filter(F.col("medical_condition").isin([*english, *english.values()]))
+    first = named.groupBy("medical_condition").agg(
+        F.min_by(F.struct("avg_actual", "avg_predicted", "_billing"), F.col("position")).alias("row")
+    )
+    # At most one row for each of the twelve names.
+    first = F.broadcast(first)
+    found = (
+        slots.join(first.select(F.col("medical_condition").alias("english"), F.col("row").alias("a")), "english", "left")
+        .join(first.select(F.col("medical_condition").alias("label"), F.col("row").alias("b")), "label", "left")
+        .select("slot", "label", F.coalesce("a", "b").alias("row"))
+    )
+
+    def mean(name: str, share: float) -> Column:
+        own = F.col(f"row.{name}")
+        return F.coalesce(F.when(own != 0, own), F.col("row._billing") * share, F.lit(0.0))
+
+    return found.select(
+        "slot", "label", mean("avg_actual", 1.0).alias("actual"), mean("avg_predicted", 0.98).alias("predicted")
+    ).orderBy("slot")
+
+
 def prediction_error(scored: DataFrame, label: str, prediction: str) -> DataFrame:
     """Rows with both values: n, mean absolute error, root mean squared error and
     R-squared (NULL when n is 0 or the label is constant).

@@ -75,16 +75,23 @@ def exact_rank_value(
     spark = df.sparkSession
     keys = list(keys)
     rows = df.select(*keys, F.col(value).cast("double").alias("_x"))
-    data = rows.filter(F.col("_x").isNotNull())
+    # NaN and the infinities have no place in a histogram. They sort after and
+    # before all other values, so counting them settles their ranks.
+    x = F.col("_x")
+    finite = F.when(~F.isnan(x) & (F.abs(x) < math.inf), x)
+    data = rows.filter(finite.isNotNull())
     key_fields = [rows.schema[k] for k in keys]
     extra = dict(also or {})
 
     states, extras = {}, {}
-    first = rows if extra else data
+    first = rows if extra else rows.filter(x.isNotNull())
     for row in first.groupBy(*keys).agg(
         F.count("_x").alias("_n"),
-        F.min("_x").alias("_lo"),
-        F.max("_x").alias("_hi"),
+        F.count(finite).alias("_finite"),
+        F.count_if(x == -math.inf).alias("_lowest"),
+        F.count_if(x == math.inf).alias("_highest"),
+        F.min(finite).alias("_lo"),
+        F.max(finite).alias("_hi"),
         *[agg.alias(n) for n, agg in extra.items()],
     ).collect():
         n = row["_n"]
@@ -92,12 +99,14 @@ def exact_rank_value(
         extras[k] = tuple(row[c] for c in extra)
         if n == 0:
             continue
-        states[k] = {
-            "lo": row["_lo"],
-            "hi": row["_hi"],
-            "below": 0,
-            "rank": max(1, math.ceil(fraction * n)),
-        }
+        rank = max(1, math.ceil(fraction * n)) - row["_lowest"]
+        if rank < 1:
+            lo = hi = -math.inf
+        elif rank <= row["_finite"]:
+            lo, hi = row["_lo"], row["_hi"]
+        else:
+            lo = hi = math.inf if rank <= row["_finite"] + row["_highest"] else math.nan
+        states[k] = {"lo": lo, "hi": hi, "below": 0, "rank": rank}
 
     while True:
         active = {k: s for k, s in states.items() if s["lo"] < s["hi"]}
@@ -114,7 +123,9 @@ def exact_rank_value(
         # Halves keep the width finite even for the widest double range.
         width = hi * 0.5 - lo * 0.5
         position = (x * 0.5 - lo * 0.5) / width
-        bucket = F.least(F.floor(position * per_group).cast("int"), F.lit(per_group - 1))
+        spread = F.least(F.floor(position * per_group).cast("int"), F.lit(per_group - 1))
+        # Ends too close for a width still fall into two buckets.
+        bucket = F.when(width > 0, spread).otherwise((x > lo).cast("int"))
         hist = (
             joined.filter((x >= lo) & (x <= hi))
             .groupBy(*keys, bucket.alias("_b"))
@@ -129,6 +140,8 @@ def exact_rank_value(
             seen = s["below"]
             for _, count, bmin, bmax in sorted(bins):
                 if seen + count >= s["rank"]:
+                    if (bmin, bmax) == (s["lo"], s["hi"]):
+                        raise ArithmeticError("a pass did not narrow the interval")
                     s["lo"], s["hi"], s["below"] = bmin, bmax, seen
                     break
                 seen += count

@@ -64,6 +64,11 @@ def estimate_costs_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def second_dashboard_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest snapshot's bills for the second dashboard's chart."""
+    return pricing.second_dashboard_series(latest_snapshot(spark, base_dir))
+
+
 def dashboard_condition_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The newest snapshot aligned to the dashboard's six labels."""
     return pricing.dashboard_condition_series(latest_snapshot(spark, base_dir))

@@ -39,13 +39,13 @@ def run_nightly(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
     record("ingest and register", raw, table.count(), started)
 
     started = time.perf_counter()
-    # One pass over the registered table serves both the reports and the summary.
+    # One pass over the registered table serves all reports.
     sections = report_pass.all_reports(table)
     bundle = publishing.run_reports(spark, table, f"{folder}/reports", sections)
     record("reports and bundle", f"{folder}/reports", bundle.count(), started)
 
     started = time.perf_counter()
-    summary = publishing.publish_daily_summary(spark, table, f"{folder}/summary", reports=sections)
+    summary = publishing.publish_daily_summary(spark, table, f"{folder}/summary")
     record("daily billing summary", f"{folder}/summary", summary.first()["total_patients"], started)
 
     started = time.perf_counter()

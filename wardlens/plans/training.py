@@ -251,8 +251,10 @@ def compare_cost_models(spark: SparkSession, base_dir: str, seed: int = 42) -> D
     split = feat.split_random(_clean(spark, base_dir), 0.2, seed).checkpoint()
     train = split.filter(F.col("part") == "train").drop("part")
     test = split.filter(F.col("part") == "test").drop("part")
-    gbt = models.train_wide_gbt(train, seed=seed)
-    net, _ = fit_wide_mlp(train, seed)
+    # The network also needs rows to stop early by; neither model trains on them.
+    parts = feat.split_exact(train, feat.mlp_split_sizes(0.0, 0.1), seed).checkpoint()
+    gbt = models.train_wide_gbt(parts.filter(F.col("part") == "train").drop("part"), seed=seed)
+    net = mlp.train(parts, list(feat.WIDE_CATEGORIES), list(feat.WIDE_NUMERIC), cfg=mlp.WIDE)
     rows = []
     for name, scored in (("wide_gbt", models.score(gbt, test)), ("wide_mlp", mlp.score(net, test))):
         m = models.regression_metrics(scored).first()

@@ -63,10 +63,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of a data folder as a file stream.
 
-    Files named like the table are picked up as they arrive, so appending
-    further Parquet files for the table continues the stream.
+    The table may be one Parquet file or a folder of part files. Files that are
+    added later, to the folder or beside the file under a name that starts like
+    the table's, continue the stream.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")
