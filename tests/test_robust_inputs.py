@@ -4,11 +4,14 @@ All rows here are made up for the tests.
 """
 
 import math
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from wardlens.operators import features, pricing, quantiles
+from wardlens.functions.columns import iso_date
+from wardlens.operators import features, pricing, quantiles, reports
 from wardlens.operators.events import parse_events, parse_requests
 from wardlens.plans import streams
 from wardlens.sources.tables import read_table
@@ -85,3 +88,18 @@ def test_second_dashboard_prefers_english_names_and_falls_back(spark):
     columns = "position int, medical_condition string, avg_actual double, avg_predicted double, avg_billing double"
     got = [(r["actual"], r["predicted"]) for r in pricing.second_dashboard_series(spark.createDataFrame(rows, columns)).collect()]
     assert got == [(5.0, 98.0), (40.0, 7.5), (0.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 0.0)]
+
+
+def test_hospital_occupancy_counts_every_day(spark, odd):
+    rows = read_table(spark, odd, "admissions")
+    want = {}
+    valid = rows.select("hospital", iso_date("date_of_admission").alias("a"), iso_date("discharge_date").alias("d"))
+    for r in valid.filter("d > a").collect():
+        days = want.setdefault(r["hospital"], [0, Counter()])
+        days[0] += 1
+        days[1].update(r["a"] + timedelta(i) for i in range((r["d"] - r["a"]).days))
+    expected = {}
+    for hospital, (stays, days) in want.items():
+        peak = max(days.values())
+        expected[hospital] = (stays, sum(days.values()), peak, min(d for d, n in days.items() if n == peak))
+    assert {r[0]: tuple(r)[1:] for r in reports.hospital_occupancy(rows).collect()} == expected

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import age_band, age_band_order, share, stay_length
+from ..functions.columns import age_band, age_band_order, iso_date, share, stay_length
 from ..functions.labels import AGE_BAND_EDGES, CONDITION_BILL_FACTORS
 from .prepare import adjusted_by_condition
 
@@ -270,3 +270,40 @@ def one_row(*sections: DataFrame) -> DataFrame:
     for s in sections:
         union = s if union is None else union.unionByName(s, allowMissingColumns=True)
     return union.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
+def hospital_occupancy(admissions: DataFrame) -> DataFrame:
+    """Stays, patient days and the busiest day of every hospital.
+
+    Stays of at least one day count; one occupies its bed from the admission
+    day up to the day before discharge. Arrivals and departures are added up per
+    hospital and day first, so the running occupancy is taken over days, not over
+    stays, however busy a hospital is. Of equally busy days the earliest is named.
+    """
+    stays = admissions.filter(stay_length("date_of_admission", "discharge_date") >= 1)
+    moves = F.array(
+        F.struct(iso_date("date_of_admission").alias("day"), F.lit(1).alias("change")),
+        F.struct(iso_date("discharge_date").alias("day"), F.lit(-1).alias("change")),
+    )
+    days = (
+        stays.select("hospital", F.inline(moves))
+        .groupBy("hospital", "day")
+        .agg(F.count_if(F.col("change") == 1).alias("arrivals"), F.sum("change").alias("change"))
+        .withColumn("patients", F.sum("change").over(Window.partitionBy("hospital").orderBy("day")))
+    )
+    number = F.unix_date("day")
+    return (
+        days.groupBy("hospital")
+        .agg(
+            F.sum("arrivals").alias("stays"),
+            (-F.sum(F.col("change") * number)).alias("patient_days"),
+            F.max(F.struct("patients", (-number).alias("before"))).alias("peak"),
+        )
+        .select(
+            "hospital",
+            "stays",
+            "patient_days",
+            F.col("peak.patients").alias("peak_patients"),
+            F.date_from_unix_date(-F.col("peak.before")).alias("peak_day"),
+        )
+    )

@@ -97,6 +97,11 @@ def pediatric_adjusted_bills(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare.adjust_pediatric(df)
 
 
+def hospital_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stays, patient days, most patients at once and the day of that, per hospital."""
+    return reports.hospital_occupancy(admissions(spark, base_dir))
+
+
 def length_of_stay(spark: SparkSession, base_dir: str, on_invalid: int | None = None) -> DataFrame:
     """Both dates of every stay and the stay length in days."""
     df = admissions(spark, base_dir).select("date_of_admission", "discharge_date")
