@@ -37,9 +37,13 @@ HALF = re.compile(r"[^\W\d_]")
 
 PREFIXES = (4, 5, 6)
 MIN_CONFIDENCE = 0.5
-MIN_SHARE = 0.9
+CLEAN_TEXTS = 1
+CLEAN_SHARE = 0.02
+TOXIC_SHARE = 0.01
 DEVIATIONS = 2.6
 MAX_TERMS = 50_000
+# Counts the texts themselves among the terms.
+ANY = ("", 0)
 # Score of a document without any sign of toxicity.
 FLOOR = 0.02
 
@@ -160,9 +164,10 @@ def train(documents: DataFrame, labels: DataFrame, target: str, training: Column
     """Character counts from all ``documents``, and terms that mark toxic ones
     from at most ``rows`` labelled documents.
 
-    A term counts once per different text. It is kept if at least nine tenths of
-    these are toxic and even the lower confidence bound of that share is above
-    one half.
+    A term counts once per different text. It is kept if at most one of these,
+    and one more in fifty, is clean and even the lower confidence bound of the
+    toxic share is above one half. Words that occur in under a hundredth of the
+    toxic texts say more about these texts' copies than about toxicity.
     """
     costs = character_costs(count_characters(documents))
 
@@ -176,7 +181,7 @@ def train(documents: DataFrame, labels: DataFrame, target: str, training: Column
 
         for batch in batches:
             for text, label in zip(batch["text"], batch[target]):
-                found = {t for token in reader.tokens(text) for form in reader.forms(token) for t in terms(form)}
+                found = {t for token in reader.tokens(text) for form in reader.forms(token) for t in terms(form)} | {ANY}
                 seen.update((t, int(label > 0)) for t in found)
                 if len(seen) > 500_000:
                     yield flush()
@@ -191,8 +196,12 @@ def train(documents: DataFrame, labels: DataFrame, target: str, training: Column
     share, z = F.col("bad") / F.col("n"), DEVIATIONS**2
     spread = DEVIATIONS * F.sqrt(share * (1 - share) / F.col("n") + z / (4 * F.col("n") ** 2))
     bound = (share + z / (2 * F.col("n")) - spread) / (1 + z / F.col("n"))
-    kept = counted.filter((share >= MIN_SHARE) & (bound > MIN_CONFIDENCE)).orderBy(F.desc("bad"), "term", "prefix").limit(MAX_TERMS)
-    return ToxicityModel(costs, {(r["term"], r["prefix"]): (r["bad"] + 0.1) / (r["n"] + 1) for r in kept.collect()})
+    marks = (F.col("n") - F.col("bad") <= CLEAN_TEXTS + CLEAN_SHARE * F.col("n")) & (bound > MIN_CONFIDENCE)
+    kept = counted.filter(marks | (F.col("term") == "")).orderBy(F.desc("bad"), "term", "prefix").limit(MAX_TERMS)
+    rows = kept.collect()
+    least = TOXIC_SHARE * max((r["bad"] for r in rows if not r["term"]), default=0)
+    strong = [r for r in rows if r["term"] and r["bad"] >= least]
+    return ToxicityModel(costs, {(r["term"], r["prefix"]): (r["bad"] + 0.1) / (r["n"] + 1) for r in strong})
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
