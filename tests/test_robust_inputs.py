@@ -65,7 +65,7 @@ def test_a_request_of_two_objects_has_no_fields(spark):
 )
 def test_exact_median_with_values_that_are_not_finite(spark, values, median):
     df = spark.createDataFrame([("a", v) for v in values], "k string, v double")
-    assert quantiles.exact_lower_median(df, ["k"], "v").first()["median"] == median
+    assert quantiles.exact_rank_value(df, ["k"], "v").first()["median"] == median
 
 
 def test_random_split_keeps_its_share_among_copies(spark):

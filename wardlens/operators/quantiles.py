@@ -1,162 +1,129 @@
 """Exact order statistics per group without gathering a group in one task.
 
 ``percentile_disc`` keeps every distinct value of a group in one aggregation
-buffer, which fails when one group holds a third of a very large table. Here the
+buffer, which fails when one group holds a third of a very large table. Here a
 rank is found by histogram refinement instead: each pass is an ordinary grouped
 aggregate of ``(group, bucket)`` counts with partial aggregation, and narrows
-each group's value interval to the one bucket that holds the wanted rank. The
-interval ends are actual values, so every pass shrinks it strictly; with 4096
-buckets a table of bills finishes in two or three passes.
+each interval to the one bucket that holds the wanted rank. The interval ends
+are actual values and always fall into different buckets, so every pass
+shrinks the interval; a table of bills finishes in two or three passes.
 
-Only per-group interval state (a few numbers per group) and per-pass bucket
-counts reach the driver, never data rows.
+The intervals are a table themselves, one row per group and rank. The driver
+only counts those that are still open.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKETS = 4096
-# Histogram rows read back per pass are held to about this many, by using
-# fewer buckets per group when there are many groups.
-MAX_HISTOGRAM_ROWS = 2_000_000
-# Group-state tables up to this many rows are broadcast to the scan.
-BROADCAST_GROUPS = 100_000
-
-
-def _key(row, keys):
-    return tuple(row[k] for k in keys)
-
-
-def _state_frame(spark, key_fields, states):
-    schema = T.StructType(
-        list(key_fields)
-        + [T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())]
-    )
-    rows = [(*k, s["lo"], s["hi"]) for k, s in states.items()]
-    return spark.createDataFrame(rows, schema)
-
+from ..session import shared_dir
 
-def _null_safe_join(data: DataFrame, state: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
-    renamed = state.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_lo", "_hi")
-    if small:
-        renamed = F.broadcast(renamed)
-    cond = None
-    for k in keys:
-        c = data[k].eqNullSafe(renamed[f"_s_{k}"])
-        cond = c if cond is None else cond & c
-    return data.join(renamed, cond, "inner").drop(*[f"_s_{k}" for k in keys])
+BUCKETS = 4096
+# Interval tables up to this many rows are broadcast to the scan.
+BROADCAST_ROWS = 100_000
 
 
-def exact_rank_value(
+def exact_rank_values(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    fraction: float = 0.5,
-    name: str = "median",
+    fractions: Mapping[str, float],
+    also: Mapping[str, Column] | None = None,
     buckets: int = BUCKETS,
-    also: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Per group of ``keys``: the smallest non-NULL ``value`` v such that at
-    least ``fraction`` of the group's non-NULL values are <= v.
-
-    With ``fraction=0.5`` this is the lower median (for 1, 2, 3, 10 it is 2),
-    equal to ``percentile_disc(0.5)``. Groups without a non-NULL value are
-    absent from the result, unless ``also`` is given: then every group is
-    returned (with a NULL rank value where it has no value) together with the
-    aggregates in ``also`` (name -> aggregate over the column ``_x``, the
-    value as a double), computed in the same first pass.
+    """Per group of ``keys`` and entry ``name: fraction``: the smallest non-NULL
+    ``value`` v such that at least ``fraction`` of the group's values are <= v.
+
+    0.5 gives the lower median (for 1, 2, 3, 10 it is 2). Whole numbers stay
+    exact; other values are read as doubles, where NaN is the largest. Groups
+    without a value are absent, unless ``also`` is given: then every group is
+    returned, together with the aggregates in ``also``, which may use any column
+    of ``df`` and the value as ``_x``, and come from the same first pass.
     """
-    spark = df.sparkSession
-    keys = list(keys)
-    rows = df.select(*keys, F.col(value).cast("double").alias("_x"))
+    shared_dir(df.sparkSession)
+    keys, also = list(keys), dict(also or {})
+    whole = isinstance(df.schema[value].dataType, T.IntegralType)
+    rows = df.withColumn("_x", F.col(value).cast("bigint" if whole else "double"))
+    x, lo, hi = F.col("_x"), F.col("_lo"), F.col("_hi")
     # NaN and the infinities have no place in a histogram. They sort after and
     # before all other values, so counting them settles their ranks.
-    x = F.col("_x")
-    finite = F.when(~F.isnan(x) & (F.abs(x) < math.inf), x)
-    data = rows.filter(finite.isNotNull())
-    key_fields = [rows.schema[k] for k in keys]
-    extra = dict(also or {})
-
-    states, extras = {}, {}
-    first = rows if extra else rows.filter(x.isNotNull())
-    for row in first.groupBy(*keys).agg(
-        F.count("_x").alias("_n"),
-        F.count(finite).alias("_finite"),
-        F.count_if(x == -math.inf).alias("_lowest"),
-        F.count_if(x == math.inf).alias("_highest"),
-        F.min(finite).alias("_lo"),
-        F.max(finite).alias("_hi"),
-        *[agg.alias(n) for n, agg in extra.items()],
-    ).collect():
-        n = row["_n"]
-        k = _key(row, keys)
-        extras[k] = tuple(row[c] for c in extra)
-        if n == 0:
-            continue
-        rank = max(1, math.ceil(fraction * n)) - row["_lowest"]
-        if rank < 1:
-            lo = hi = -math.inf
-        elif rank <= row["_finite"]:
-            lo, hi = row["_lo"], row["_hi"]
-        else:
-            lo = hi = math.inf if rank <= row["_finite"] + row["_highest"] else math.nan
-        states[k] = {"lo": lo, "hi": hi, "below": 0, "rank": rank}
-
-    while True:
-        active = {k: s for k, s in states.items() if s["lo"] < s["hi"]}
-        if not active:
-            break
-        per_group = max(16, min(buckets, MAX_HISTOGRAM_ROWS // len(active)))
-        if keys:
-            state = _state_frame(spark, key_fields, active)
-            joined = _null_safe_join(data, state, keys, small=len(active) <= BROADCAST_GROUPS)
-        else:
-            only = active[()]
-            joined = data.withColumns({"_lo": F.lit(only["lo"]), "_hi": F.lit(only["hi"])})
-        lo, hi, x = F.col("_lo"), F.col("_hi"), F.col("_x")
-        # Halves keep the width finite even for the widest double range.
+    finite = x if whole else F.when(~F.isnan(x) & (F.abs(x) < math.inf), x)
+    groups = (
+        rows.groupBy(*keys)
+        .agg(
+            F.count("_x").alias("_n"),
+            F.count(finite).alias("_finite"),
+            F.count_if(x == -math.inf).alias("_lowest"),
+            F.count_if(x == math.inf).alias("_highest"),
+            F.min(finite).alias("_lo"),
+            F.max(finite).alias("_hi"),
+            F.struct(F.lit(0), *[aggregate.alias(name) for name, aggregate in also.items()]).alias("_also"),
+        )
+        .checkpoint()
+    )
+
+    def rank(fraction: float) -> Column:
+        return F.greatest(F.ceil(F.col("_n") * F.lit(Decimal(str(fraction)))).cast("bigint"), F.lit(1))
+
+    wanted = [F.struct(F.lit(name).alias("_name"), (rank(f) - F.col("_lowest")).alias("_rank")) for name, f in fractions.items()]
+    ranks = groups.filter("_n > 0").withColumn("_wanted", F.explode(F.array(*wanted))).select("*", "_wanted.*")
+    if not whole:
+        place, last = F.col("_rank"), F.col("_finite")
+        outside = (
+            F.when(place < 1, -math.inf)
+            .when(place > last + F.col("_highest"), math.nan)
+            .when(place > last, math.inf)
+        )
+        ranks = ranks.withColumns({"_lo": F.coalesce(outside, lo), "_hi": F.coalesce(outside, hi)})
+    columns = [*keys, "_name", "_rank", "_lo", "_hi"]
+    found = ranks.select(*columns)
+
+    data = rows.filter(finite.isNotNull()).select(*keys, "_x")
+    while open_rows := found.filter(lo < hi).count():
+        renamed = found.filter(lo < hi).withColumnsRenamed({k: f"_s_{k}" for k in keys})
+        inside = (x >= lo) & (x <= hi)
+        for k in keys:
+            inside = inside & data[k].eqNullSafe(F.col(f"_s_{k}"))
+        joined = data.join(F.broadcast(renamed) if open_rows <= BROADCAST_ROWS else renamed, inside)
+        # Halves keep the width finite even for the widest range.
         width = hi * 0.5 - lo * 0.5
-        position = (x * 0.5 - lo * 0.5) / width
-        spread = F.least(F.floor(position * per_group).cast("int"), F.lit(per_group - 1))
+        spread = F.least(F.floor((x * 0.5 - lo * 0.5) / width * buckets).cast("int"), F.lit(buckets - 1))
         # Ends too close for a width still fall into two buckets.
         bucket = F.when(width > 0, spread).otherwise((x > lo).cast("int"))
-        hist = (
-            joined.filter((x >= lo) & (x <= hi))
-            .groupBy(*keys, bucket.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_bmin"), F.max("_x").alias("_bmax"))
-            .collect()
+        counts = joined.groupBy(*keys, "_name", "_rank", bucket.alias("_bucket")).agg(
+            F.count("*").alias("_count"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
         )
-        bins_of: dict[tuple, list] = {}
-        for row in hist:
-            bins_of.setdefault(_key(row, keys), []).append((row["_b"], row["_c"], row["_bmin"], row["_bmax"]))
-        for k, bins in bins_of.items():
-            s = states[k]
-            seen = s["below"]
-            for _, count, bmin, bmax in sorted(bins):
-                if seen + count >= s["rank"]:
-                    if (bmin, bmax) == (s["lo"], s["hi"]):
-                        raise ArithmeticError("a pass did not narrow the interval")
-                    s["lo"], s["hi"], s["below"] = bmin, bmax, seen
-                    break
-                seen += count
-
-    if not extra:
-        schema = T.StructType(list(key_fields) + [T.StructField(name, T.DoubleType())])
-        return spark.createDataFrame([(*k, s["lo"]) for k, s in states.items()], schema)
-    probe = rows.groupBy(*keys).agg(*[agg.alias(n) for n, agg in extra.items()]).schema
-    schema = T.StructType(
-        list(key_fields) + [T.StructField(name, T.DoubleType())] + [probe[n] for n in extra]
-    )
-    out = [(*k, states[k]["lo"] if k in states else None, *vals) for k, vals in extras.items()]
-    return spark.createDataFrame(out, schema)
+        before = F.expr(
+            f"sum(_count) OVER (PARTITION BY {', '.join(f'`{k}`' for k in [*keys, '_name'])} ORDER BY _bucket) - _count"
+        )
+        narrowed = (
+            counts.withColumn("_before", before)
+            .filter("_rank > _before AND _rank <= _before + _count")
+            .withColumn("_rank", F.col("_rank") - F.col("_before"))
+        )
+        found = found.filter(~(lo < hi)).union(narrowed.select(*columns)).checkpoint()
+
+    values = [F.max(F.when(F.col("_name") == name, lo)).alias(name) for name in fractions]
+    if not also:
+        return found.groupBy(*keys).agg(*values, F.count("*").alias("_n")).filter("_n > 0").drop("_n")
+    both = found.select(*keys, "_name", "_lo").unionByName(groups.select(*keys, "_also"), allowMissingColumns=True)
+    merged = both.groupBy(*keys).agg(*values, F.first("_also", ignorenulls=True).alias("_also"))
+    return merged.select(*keys, *fractions, *[F.col("_also")[name].alias(name) for name in also])
 
 
-def exact_lower_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """Exact lower median of ``value`` per group; see :func:`exact_rank_value`."""
-    return exact_rank_value(df, keys, value, 0.5, name)
+def exact_rank_value(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fraction: float = 0.5,
+    name: str = "median",
+    also: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One order statistic per group; see :func:`exact_rank_values`."""
+    return exact_rank_values(df, keys, value, {name: fraction}, also)
