@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from .labels import AGE_BAND_EDGES
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_LITERAL_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_LITERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INT_LITERAL_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_LITERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 LEADING_INT_PATTERN = r"^\s*([+-]?[0-9]+)"
 LEADING_DECIMAL_PATTERN = r"^\s*([+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?)"
 

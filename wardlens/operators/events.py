@@ -6,6 +6,8 @@ shuffle), so these operators apply unchanged to batch tables and streams.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,18 +70,21 @@ def event_fields(event: str | Column = "_event") -> dict[str, Column]:
     }
 
 
-def parse_events(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
-    """One typed event per record, keeping the record's identifying columns.
+def decoded(raw: DataFrame, value: str = "value", fields: str = EVENT_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep`` and each record as one struct ``_event`` of
+    ``fields``, NULL where the record is not a JSON object.
 
-    Each record is decoded once into a struct; the fields are then read from
-    that struct, so the JSON is parsed once per record however many fields
-    are taken or filtered on.
+    The struct comes from a one-element explode: filters on its fields stay above
+    it instead of being pushed below with the decoding copied into them, so a
+    record is parsed once however many fields are taken or filtered on.
     """
+    return raw.select(*keep, F.explode(F.array(json_object(value, fields))).alias("_event"))
+
+
+def parse_events(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
+    """One typed event per record, keeping the record's identifying columns."""
     kept = [c for c in keep if c in raw.columns]
-    # A one-element explode: filters on the fields downstream stay above it
-    # instead of being pushed below with the decoding copied into them.
-    staged = raw.select(*kept, F.explode(F.array(json_object(value, EVENT_SCHEMA))).alias("_event"))
-    return staged.select(*kept, *[v.alias(k) for k, v in event_fields().items()])
+    return decoded(raw, value, keep=kept).select(*kept, *[v.alias(k) for k, v in event_fields().items()])
 
 
 def numeric_text(c: str | Column) -> Column:

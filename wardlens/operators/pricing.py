@@ -7,6 +7,7 @@ the limit the same join runs as a shuffle join. Requests are never collected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from ..functions.labels import (
     STREAM_PRICES,
     UNKNOWN_BASE_PRICE,
 )
-from .events import EVENT_TEXT_SCHEMA, json_object, numeric_text, parse_requests
+from .events import EVENT_TEXT_SCHEMA, REQUEST_DEFAULTS, decoded, numeric_text, parse_requests
 
 # Snapshots up to this many rows are broadcast to the requests.
 SNAPSHOT_BROADCAST_ROWS = 100_000
@@ -67,14 +68,11 @@ def known_condition_events(raw: DataFrame, value: str = "value") -> DataFrame:
     as Diabetes and a missing or unparseable bill as 0; only the six translated
     labels are kept, so records already carrying a translated label count too.
     """
-    # Decoded once through a one-element explode, so the label filter below
-    # is not pushed under it with the decoding copied into the filter.
-    decoded = raw.select(F.explode(F.array(json_object(value, EVENT_TEXT_SCHEMA))).alias("_event"))
-    decoded = decoded.filter(F.col("_event").isNotNull())
+    objects = decoded(raw, value, EVENT_TEXT_SCHEMA).filter(F.col("_event").isNotNull())
     j = F.col("_event")
     condition = translate(F.coalesce(j["Medical Condition"], F.lit("Diabetes")), CONDITION_LABELS)
     bill = F.coalesce(numeric_text(F.coalesce(j["Actual Billing"], j["Billing Amount"])), F.lit(0.0))
-    return decoded.select(condition.alias("medical_condition"), bill.alias("actual_billing")).filter(
+    return objects.select(condition.alias("medical_condition"), bill.alias("actual_billing")).filter(
         F.col("medical_condition").isin(list(STREAM_PRICES))
     )
 
@@ -144,6 +142,33 @@ def jitter_factor(key: str | Column, seed: int, low: float = 0.98, high: float =
     return F.lit(low) + F.lit(high - low) * unit
 
 
+def _blended(prices: Mapping[str, float], base_share: float, live_share: float) -> Column:
+    """Base price of the English condition, blended with the live mean if any."""
+    base, live = F.coalesce(lookup("medical_condition", prices), F.lit(UNKNOWN_BASE_PRICE)), F.col("_live")
+    return F.when(live.isNotNull(), F.lit(base_share) * base + F.lit(live_share) * live).otherwise(base)
+
+
+def service_value() -> Column:
+    """The service's estimate from ``medical_condition``, ``_live``, ``age`` and ``gender``."""
+    age, value = F.col("age"), _blended(ESTIMATE_BASE_PRICES, 0.95, 0.05)
+    value = F.when(age < 12, value * F.lit(0.55)).when(
+        age > 65, value * (F.lit(1.0) + F.lit(0.015) * (age - F.lit(65)))
+    ).otherwise(value)
+    return F.when(F.col("gender") == F.lit("Female"), value * F.lit(0.96)).otherwise(value)
+
+
+def offline_value() -> Column:
+    """The dashboard's offline estimate from ``medical_condition``, ``_live`` and
+    ``age``; a NULL age has no effect."""
+    age, value = F.col("age"), _blended(FALLBACK_BASE_PRICES, 0.3, 0.7)
+    return F.when(age < 12, value * F.lit(0.6)).when(age > 75, value * F.lit(1.15)).otherwise(value)
+
+
+def to_cents(value: Column) -> Column:
+    """At least 0, rounded to 2 decimals."""
+    return F.round(F.greatest(F.lit(0.0), value), 2)
+
+
 def estimate_costs(
     requests: DataFrame,
     snapshot: DataFrame | None,
@@ -169,13 +194,7 @@ def estimate_costs(
         parsed = parsed.withColumn("_live", F.lit(None).cast("double"))
         snapshot_exists = False
 
-    age, live = F.col("age"), F.col("_live")
-    base = F.coalesce(lookup("medical_condition", ESTIMATE_BASE_PRICES), F.lit(UNKNOWN_BASE_PRICE))
-    value = F.when(live.isNotNull(), F.lit(0.95) * base + F.lit(0.05) * live).otherwise(base)
-    value = F.when(age < 12, value * F.lit(0.55)).when(
-        age > 65, value * (F.lit(1.0) + F.lit(0.015) * (age - F.lit(65)))
-    ).otherwise(value)
-    value = F.when(F.col("gender") == F.lit("Female"), value * F.lit(0.96)).otherwise(value)
+    age, value = F.col("age"), service_value()
     if jitter_seed is not None:
         value = value * jitter_factor("request_id", jitter_seed)
     ok = F.col("age_valid")
@@ -186,7 +205,7 @@ def estimate_costs(
     return parsed.select(
         "request_id",
         F.when(ok, F.lit("success")).otherwise(F.lit("error")).alias("status"),
-        on_success(F.round(F.greatest(F.lit(0.0), value), 2)).alias("predicted_billing"),
+        on_success(to_cents(value)).alias("predicted_billing"),
         on_success(F.lit("USD")).alias("currency"),
         on_success(F.col("condition_localized")).alias("condition_localized"),
         on_success(F.when((age < 12) | (age > 75), F.lit("applied")).otherwise(F.lit("none"))).alias("age_bias"),
@@ -205,17 +224,42 @@ def estimate_costs_fallback(requests: DataFrame, snapshot: DataFrame | None) ->
         parsed = with_live_mean(parsed, snapshot)
     else:
         parsed = parsed.withColumn("_live", F.lit(None).cast("double"))
-    age, live = F.col("age"), F.col("_live")
-    base = F.coalesce(lookup("medical_condition", FALLBACK_BASE_PRICES), F.lit(UNKNOWN_BASE_PRICE))
-    value = F.when(live.isNotNull(), F.lit(0.3) * base + F.lit(0.7) * live).otherwise(base)
-    value = (
-        F.when(F.col("age_valid") & (age < 12), value * F.lit(0.6))
-        .when(F.col("age_valid") & (age > 75), value * F.lit(1.15))
-        .otherwise(value)
-    )
     # Only a body that is not a JSON object leaves the defaulted condition NULL.
     is_object = F.col("medical_condition").isNotNull()
-    return parsed.select("request_id", F.when(is_object, nearest_whole(value)).alias("predicted_billing"))
+    return parsed.select("request_id", F.when(is_object, nearest_whole(offline_value())).alias("predicted_billing"))
+
+
+def backtest_estimates(admissions: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Error of both estimates over past admissions, per rule and condition.
+
+    Every admission with an age and a finite bill is priced as if it were a
+    request, with the requests' defaults for a missing gender or condition.
+    One pass prices each row by both rules and aggregates both errors.
+    """
+    bill = F.col("billing_amount")
+    known = admissions.filter(F.col("age").isNotNull() & ~F.isnan(bill) & (F.abs(bill) < math.inf))
+    requests = known.select(
+        "billing_amount",
+        F.col("age").cast("double").alias("age"),
+        *[F.coalesce(c, F.lit(REQUEST_DEFAULTS[c])).alias(c) for c in ("gender", "medical_condition")],
+    ).withColumn("condition_localized", translate("medical_condition", CONDITION_LABELS))
+    rules = {"service": to_cents(service_value()), "offline": nearest_whole(offline_value()).cast("double")}
+    priced = with_live_mean(requests, snapshot).select("medical_condition", "billing_amount", *[v.alias(r) for r, v in rules.items()])
+
+    def summary(rule: str) -> Column:
+        error = bill - F.col(rule)
+        return F.struct(
+            F.lit(rule).alias("rule"),
+            F.count("*").alias("admissions"),
+            F.avg(bill).alias("mean_bill"),
+            F.avg(rule).alias("mean_estimate"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
+
+    both = priced.groupBy("medical_condition").agg(*[summary(r).alias(f"_{r}") for r in rules])
+    rows = both.select("medical_condition", F.inline(F.array(*[f"_{r}" for r in rules])))
+    return rows.select("rule", "medical_condition", "admissions", "mean_bill", "mean_estimate", "mae", "rmse")
 
 
 def dashboard_condition_series(snapshot: DataFrame, labels=DASHBOARD_CONDITION_ORDER) -> DataFrame:

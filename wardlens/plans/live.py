@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import stay_length
 from ..functions.labels import SECURITY_LABEL
-from ..operators import events, pricing
+from ..operators import events, monitoring, pricing
 from ..operators.prepare import mask_id
 from ..sources.tables import read_table
 
@@ -74,6 +74,21 @@ def dashboard_condition_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return pricing.dashboard_condition_series(latest_snapshot(spark, base_dir))
 
 
+def backtest_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How close both rule-based estimates come to the bills of past admissions."""
+    return pricing.backtest_estimates(read_table(spark, base_dir, "admissions"), latest_snapshot(spark, base_dir))
+
+
+def event_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly delays of the event topic, with undecodable records counted."""
+    return monitoring.event_delays(read_table(spark, base_dir, "event_messages"))
+
+
+def model_input_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The narrow cost models' inputs compared between history and live events."""
+    return monitoring.input_drift(read_table(spark, base_dir, "admissions"), read_table(spark, base_dir, "event_messages"))
+
+
 def admission_events(admissions: DataFrame, published_at=None) -> DataFrame:
     """Admission rows as masked JSON events in the sender's key spelling.
 

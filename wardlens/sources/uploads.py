@@ -14,12 +14,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import leading_decimal, leading_int, strict_double, strict_int
+from ..functions.columns import INT_LITERAL_PATTERN, col_of, iso_date, leading_decimal, leading_int, strict_double, strict_int
 from ..functions.labels import ADMISSION_COLUMNS
 from ..operators.prepare import normalize_headers, snake_case_column
 from .tables import ADMISSIONS_SCHEMA
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+# A bill as the audit accepts it: digits with an optional fraction and exponent.
+BILL_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
 TEXT_SCHEMA = ", ".join(f"`{name}` string" for name, _ in ADMISSION_COLUMNS)
 
 
@@ -84,6 +86,80 @@ def header_columns(upload_lines: DataFrame) -> DataFrame:
     )
 
 
+FAULTS = ("wrong_field_count", "bad_numbers", "bad_dates")
+
+
+def line_faults(line: str | Column = "line") -> Column:
+    """A struct of booleans, one for each of ``FAULTS``, for a data line.
+
+    Numbers and dates are only judged on lines with 15 fields; empty fields are
+    no fault. The field count comes from the CSV parser itself: a marker added as
+    another field must be read as the sixteenth and last.
+    """
+    marked = F.concat(col_of(line), F.lit(",end"))
+    parsed = F.from_csv(marked, f"{TEXT_SCHEMA}, _marker string, _more string", CSV_OPTIONS)
+
+    def judged(f: Column) -> Column:
+        complete = F.coalesce((f["_marker"] == "end") & f["_more"].isNull(), F.lit(False))
+
+        def bad(name: str, ok) -> Column:
+            return F.coalesce((f[name] != "") & ~ok(f[name]), F.lit(False))
+
+        number = {"age": INT_LITERAL_PATTERN, "room_number": INT_LITERAL_PATTERN, "billing_amount": BILL_PATTERN}
+        numbers = [bad(name, lambda c, p=pattern: c.rlike(p)) for name, pattern in number.items()]
+        dates = [bad(name, lambda c: iso_date(c).isNotNull()) for name in ("date_of_admission", "discharge_date")]
+        return F.struct(
+            (~complete).alias(FAULTS[0]),
+            (complete & (numbers[0] | numbers[1] | numbers[2])).alias(FAULTS[1]),
+            (complete & (dates[0] | dates[1])).alias(FAULTS[2]),
+        )
+
+    return F.transform(F.array(parsed), judged)[0]
+
+
+def audit_uploads(upload_lines: DataFrame) -> DataFrame:
+    """Records and faults of every upload file, one row per file.
+
+    Equal lines of a file are counted together first, so a line is judged once
+    however often it repeats and a very large file is spread over tasks.
+    """
+    header = F.col("line_no") == 1
+    data = (F.col("line_no") > 1) & (F.col("line") != "")
+    kind = F.when(header, "header").when(data, "data").otherwise("none").alias("kind")
+    texts = upload_lines.groupBy("file_name", kind, "line").agg(F.count("*").alias("n"))
+    names = F.transform(F.split("line", ",", -1), snake_case_column)
+    expected = F.array(*[F.lit(name) for name, _ in ADMISSION_COLUMNS])
+    judged = texts.select(
+        "file_name",
+        "n",
+        F.coalesce((F.col("kind") == "header") & (names == expected), F.lit(False)).alias("good_header"),
+        F.when(F.col("kind") == "data", line_faults()).alias("faults"),
+    )
+    is_data, n = F.col("faults").isNotNull(), F.col("n")
+
+    def lines(condition: Column, count: Column = n) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    clean = is_data
+    for fault in FAULTS:
+        clean = clean & ~F.col(f"faults.{fault}")
+    return judged.groupBy("file_name").agg(
+        F.max("good_header").alias("header_ok"),
+        lines(is_data).alias("data_lines"),
+        lines(is_data, n - 1).alias("repeated_lines"),
+        *[lines(F.col(f"faults.{fault}")).alias(fault) for fault in FAULTS],
+        lines(clean).alias("clean_lines"),
+    )
+
+
+def faulty_lines(upload_lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no``, ``line`` and the ``faults`` of each data line
+    that has any."""
+    judged = data_lines(upload_lines).select("file_name", "line_no", "line", F.explode(F.array(line_faults())).alias("_f"))
+    found = F.filter(F.array(*[F.when(F.col(f"_f.{fault}"), fault) for fault in FAULTS]), lambda x: x.isNotNull())
+    return judged.select("file_name", "line_no", "line", found.alias("faults")).filter(F.size("faults") > 0)
+
+
 def write_upload_files(upload_lines: DataFrame, folder: str) -> str:
     """Write upload lines back out as CSV files, one folder per upload file.
 
