@@ -4,10 +4,12 @@ import glob
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardlens.plans import sql as reference
 from wardlens.plans import streams
-from wardlens.streaming import snapshots
+from wardlens.sources import publish
+from wardlens.streaming import archive, snapshots
 
 from .compare import assert_same_rows
 from .conftest import data_dir, duck_for
@@ -18,6 +20,7 @@ CASES = [
     ("estimate_costs_stream", "estimate_costs"),
     ("estimate_costs_fallback_stream", "estimate_costs_fallback"),
     ("live_path_estimates", "live_path_estimates"),
+    ("archive_event_topic", "archive_event_topic"),
 ]
 
 
@@ -52,15 +55,15 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path, known_only):
 
     arrive(0)
     arrive(1)
-    streams._run(streams.publish_condition_snapshots(spark, str(topic), root, checkpoint, known_only=known_only))
+    streams._run(streams.publish_condition_snapshots(streams.event_records(spark, str(topic)), root, checkpoint, known_only=known_only))
     first = snapshots.newest_snapshot(spark, root).collect()
     assert first
     # The last file arrives and the query restarts from its checkpoint.
     chunks[2].coalesce(1).write.parquet(str(tmp_path / "staging2"))
     arrive(2)
-    streams._run(streams.publish_condition_snapshots(spark, str(topic), root, checkpoint, known_only=known_only))
+    streams._run(streams.publish_condition_snapshots(streams.event_records(spark, str(topic)), root, checkpoint, known_only=known_only))
     # A restart with nothing new publishes nothing and keeps the snapshot.
-    streams._run(streams.publish_condition_snapshots(spark, str(topic), root, checkpoint, known_only=known_only))
+    streams._run(streams.publish_condition_snapshots(streams.event_records(spark, str(topic)), root, checkpoint, known_only=known_only))
     final = snapshots.newest_snapshot(spark, root).select(*snapshots.SNAPSHOT_COLUMNS).collect()
     con = duck_for(base)
     sql = reference.load("stream_known_stats" if known_only else "stream_condition_stats")
@@ -92,3 +95,33 @@ def test_estimate_stream_restart_once_per_request(spark, tmp_path):
     got = streams.estimate_costs_stream(spark, str(topic), sink=sink, checkpoint=checkpoint).collect()
     want = duck_for(base).execute(reference.load("estimate_costs")).fetchall()
     assert_same_rows(got, want)
+
+
+def test_archive_restarts_and_takes_binary_values(spark, tmp_path):
+    base, topic = data_dir("odd"), str(tmp_path / "topic")
+    root, checkpoint = str(tmp_path / "archive"), str(tmp_path / "checkpoint")
+    broker = "value binary, partition int, offset bigint"
+    for chunk in _split_topic(spark, base, 2):
+        renamed = chunk.select(F.col("value").cast("binary"), F.col("msg_partition").alias("partition"), F.col("msg_offset").alias("offset"))
+        renamed.write.mode("append").parquet(topic)
+        records = spark.readStream.schema(broker).parquet(topic)
+        streams._run(archive.write_archive(records, root, checkpoint, every=None))
+    con = duck_for(base)
+    assert_same_rows(archive.landed_events(spark, root).collect(), con.execute(reference.load("archive_event_topic")).fetchall())
+    bad = "SELECT * EXCLUDE broker_time FROM event_messages WHERE CASE WHEN json_valid(value) THEN json_type(value) <> 'OBJECT' ELSE true END"
+    assert_same_rows(archive.quarantined_records(spark, root).collect(), con.execute(bad).fetchall())
+
+
+def test_newest_result_is_found_among_many(spark, tmp_path):
+    root = str(tmp_path / "results")
+    assert publish.read_newest(spark, root) is None and publish.read_published(spark, root) is None
+    rows = spark.range(1)
+    for value in (0, 3, 4, 7, 8):
+        assert publish.publish_partition(rows, root, "batch", value)
+        assert publish.read_newest(spark, root).first()["batch"] == value
+    # A repeated micro-batch and the folder of an interrupted commit change nothing.
+    assert not publish.publish_partition(rows, root, "batch", 8)
+    (tmp_path / "results" / "_commits" / "5" / "_temporary").mkdir(parents=True)
+    assert publish.newest_commit(spark, root)[0] == 5
+    assert publish.publish_partition(rows, root, "batch", 9)
+    assert sorted(r["batch"] for r in publish.read_published(spark, root).collect()) == [0, 3, 4, 7, 8, 9]

@@ -14,7 +14,10 @@ from ..operators import pricing
 from ..session import scratch_path
 from ..sources.publish import read_published
 from ..sources.tables import read_table, read_table_stream
-from ..streaming import jobs, snapshots
+from ..streaming import archive, jobs, snapshots
+
+# Files a micro-batch takes at most, so a backlog is worked off in steps.
+FILES_PER_TRIGGER = 1000
 
 
 def _run(query) -> None:
@@ -23,12 +26,17 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def event_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The folder's event records as a stream of bounded micro-batches."""
+    return read_table_stream(spark, base_dir, "event_messages", max_files_per_trigger=FILES_PER_TRIGGER)
+
+
 def publish_condition_snapshots(
-    spark: SparkSession, base_dir: str, root: str, checkpoint: str, every: str | None = None, known_only: bool = False
+    records: DataFrame, root: str, checkpoint: str, every: str | None = None, known_only: bool = False
 ):
-    """Start the condition-statistics stream over the folder's event records."""
-    raw = read_table_stream(spark, base_dir, "event_messages")
-    stats = jobs.known_stats_stream(raw) if known_only else jobs.condition_stats_stream(raw)
+    """Start the condition statistics over a stream of event records, from a
+    broker topic or from files."""
+    stats = jobs.known_stats_stream(records) if known_only else jobs.condition_stats_stream(records)
     return snapshots.write_snapshots(stats, root, checkpoint, every)
 
 
@@ -44,7 +52,7 @@ def stream_condition_stats(spark: SparkSession, base_dir: str, root: str | None
     the final published snapshot."""
     root = root or scratch_path(spark, "condition-snapshots")
     checkpoint = checkpoint or scratch_path(spark, "condition-snapshots-checkpoint")
-    _run(publish_condition_snapshots(spark, base_dir, root, checkpoint))
+    _run(publish_condition_snapshots(event_records(spark, base_dir), root, checkpoint))
     return _final_snapshot(spark, root)
 
 
@@ -53,10 +61,18 @@ def stream_known_stats(spark: SparkSession, base_dir: str, root: str | None = No
     final published snapshot."""
     root = root or scratch_path(spark, "known-snapshots")
     checkpoint = checkpoint or scratch_path(spark, "known-snapshots-checkpoint")
-    _run(publish_condition_snapshots(spark, base_dir, root, checkpoint, known_only=True))
+    _run(publish_condition_snapshots(event_records(spark, base_dir), root, checkpoint, known_only=True))
     return _final_snapshot(spark, root)
 
 
+def archive_event_topic(spark: SparkSession, base_dir: str, root: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Land the folder's events in the raw zone, each once, and return them."""
+    root = root or scratch_path(spark, "event-archive")
+    checkpoint = checkpoint or scratch_path(spark, "event-archive-checkpoint")
+    _run(archive.write_archive(event_records(spark, base_dir), root, checkpoint, every=None))
+    return archive.landed_events(spark, root)
+
+
 def _estimate_stream(spark, base_dir, sink, checkpoint, estimator, name, columns) -> DataFrame:
     sink = sink or scratch_path(spark, name)
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
@@ -64,7 +80,7 @@ def _estimate_stream(spark, base_dir, sink, checkpoint, estimator, name, columns
     def newest(s: SparkSession) -> DataFrame:
         return pricing.latest_snapshot(read_table(s, base_dir, "stats_snapshots"))
 
-    requests = read_table_stream(spark, base_dir, "estimate_requests")
+    requests = read_table_stream(spark, base_dir, "estimate_requests", max_files_per_trigger=FILES_PER_TRIGGER)
     _run(jobs.write_estimates(requests, newest, sink, checkpoint, estimator=estimator))
     published = read_published(spark, sink)
     if published is None:
@@ -94,7 +110,7 @@ def live_path_estimates(spark: SparkSession, base_dir: str, root: str | None = N
     """Events build the condition snapshot, which then prices every request."""
     root = root or scratch_path(spark, "live-snapshots")
     checkpoint = scratch_path(spark, "live-snapshots-checkpoint")
-    _run(publish_condition_snapshots(spark, base_dir, root, checkpoint))
+    _run(publish_condition_snapshots(event_records(spark, base_dir), root, checkpoint))
     snapshot = snapshots.newest_snapshot(spark, root)
     requests = read_table(spark, base_dir, "estimate_requests")
     return pricing.estimate_costs(requests, snapshot, snapshot_exists=snapshot is not None)

@@ -24,6 +24,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The event archive remembers every event, which may not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
