@@ -79,8 +79,8 @@ def test_exact_split_sizes_and_stability(spark, sf001):
     assert counts == {"test": t, "validation": r - math.floor(0.9 * r), "train": math.floor(0.9 * r)}
     # Every input row appears exactly once.
     assert split.drop("part").exceptAll(clean).count() == 0 and clean.exceptAll(split.drop("part")).count() == 0
-    # Tags do not depend on partitioning, and small buckets rank the same way.
-    again = feat.split_exact(clean.repartition(5), feat.mlp_split_sizes(0.2, 0.1), 42, rows_per_bucket=500)
+    # Tags do not depend on partitioning, nor on the number of counting buckets.
+    again = feat.split_exact(clean.repartition(5), feat.mlp_split_sizes(0.2, 0.1), 42, buckets=5)
     assert split.exceptAll(again).count() == 0
 
 

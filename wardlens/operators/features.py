@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import lookup
+from ..session import shared_dir
+from .quantiles import BUCKETS, exact_rank_values
 
 WIDE_CATEGORIES = ("gender", "blood_type", "medical_condition", "insurance_provider", "admission_type")
 WIDE_NUMERIC = ("age", "room_number", "length_of_stay")
@@ -142,8 +144,7 @@ def split_random(df: DataFrame, test: float = 0.2, seed: int = 42, name: str = "
     return _expanded(copies.select(*cols, F.inline(pieces)), cols, name, tasks).select(*cols, name)
 
 
-# Distinct rows per ranking bucket, and rows per expansion chunk.
-ROWS_PER_BUCKET = 1_000_000
+# Copies of a row that one task writes at a time.
 ROWS_PER_CHUNK = 10_000
 
 
@@ -161,68 +162,50 @@ def _expanded(pieces: DataFrame, cols: Sequence[str], name: str, tasks: int) ->
     return rows.drop("_i")
 
 
-def split_exact(
-    df: DataFrame,
-    sizes,
-    seed: int = 42,
-    name: str = "part",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
+def split_exact(df: DataFrame, sizes, seed: int = 42, name: str = "part", buckets: int = BUCKETS) -> DataFrame:
     """Tag rows with parts of exact sizes, in a seeded shuffled order.
 
     ``sizes(n)`` returns ``[(part, rows), ...]`` summing to at most n; rows
-    beyond the listed parts take the last part's name. Equal rows are first
-    counted together, so a hot group of copies is one row while ranking;
-    distinct rows are ranked by a seeded hash in hash-prefix buckets of about
-    ``rows_per_bucket`` rows, each ranked in its own task, with bucket offsets
-    from a small aggregate. Pieces are then expanded back to rows in chunks
-    spread over tasks. The tags of distinct rows do not depend on partitioning.
+    beyond the listed parts take the last part's name. Rows are ordered by a
+    seeded hash of their values. Only the hashes at the ends of the parts are
+    looked up, by counting, and a row's part then follows from its own hash, so
+    rows are neither sorted nor shuffled. Rows that lie exactly on an end are
+    counted by value and dealt out by number: usually one row each, or a group of
+    copies, which may be large. The tags do not depend on partitioning.
     """
-    from ..session import shared_dir
-
-    spark = df.sparkSession
+    shared_dir(df.sparkSession)
     cols = df.columns
-    shared_dir(spark)
-    # Read three times below; a reliable checkpoint in the shared folder keeps
-    # the input from being recomputed and survives a lost executor.
-    distinct = (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_m"))
-        .withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols]))
-        .checkpoint()
-    )
-    stats = distinct.agg(F.count(F.lit(1)).alias("d"), F.sum("_m").alias("n")).first()
-    n_distinct, n = stats["d"], stats["n"] or 0
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols]))
+    hashes = hashed.select("_h").checkpoint()
+    n = hashes.count()
     plan = sizes(n)
-    bits = max(0, math.ceil(math.log2(max(1, n_distinct) / rows_per_bucket))) if n_distinct else 0
-    bucket = F.shiftrightunsigned("_h", 64 - bits) if bits > 0 else F.lit(0).cast("long")
-    distinct = distinct.withColumn("_b", bucket)
-    per_bucket = sorted(
-        (r["_b"], r["m"]) for r in distinct.groupBy("_b").agg(F.sum("_m").alias("m")).collect()
-    )
-    offsets, running = [], 0
-    for b, m in per_bucket:
-        offsets.append((b, running))
-        running += m
-    offset_df = spark.createDataFrame(offsets, "_b long, _off long") if offsets else spark.createDataFrame([], "_b long, _off long")
-    # At most 2^bits rows, about n / rows_per_bucket: safe to broadcast.
-    ranked = distinct.join(F.broadcast(offset_df), "_b")
-    # Rows are ordered by the hash read as unsigned, which is also the bucket
-    # order, so the ranking is the same for any number of buckets.
-    unsigned = F.col("_h").bitwiseXOR(F.lit(-(1 << 63)))
-    w = Window.partitionBy("_b").orderBy(unsigned, *cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("_start", F.col("_off") + F.sum("_m").over(w) - F.col("_m"))
-
+    # The position after each part but the last.
+    ends = [sum(rows for _, rows in plan[: i + 1]) for i in range(len(plan) - 1)]
+    ranks = {str(i): max(1, end) for i, end in enumerate(ends)}
+    if not n or not ranks:
+        return df.select(F.lit(plan[-1][0]).alias(name), *cols).select(*cols, name)
+    found = exact_rank_values(hashes, [], "_h", ranks, buckets=buckets).first()
+    cuts = [found[c] for c in ranks]
+    below = hashes.agg(*[F.count_if(F.col("_h") < cut) for cut in cuts]).first()
+
+    part = F.lit(plan[-1][0])
+    for (label, _), cut in reversed(list(zip(plan, cuts))):
+        part = F.when(F.col("_h") < cut, label).otherwise(part)
+    on_end = F.col("_h").isin(cuts)
+    plain = hashed.filter(~on_end).select(*cols, part.alias(name))
+
+    copies = hashed.filter(on_end).groupBy("_h", *cols).agg(F.count("*").alias("_m"))
+    # Few distinct rows share a hash.
+    order = Window.partitionBy("_h").orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = lookup("_h", dict(zip(cuts, below))) + F.sum("_m").over(order) - F.col("_m")
+    copies = copies.withColumn("_start", first)
     # Overlap of [start, start + m) with each part's interval of positions.
-    pieces, lo = [], 0
-    for i, (part, rows) in enumerate(plan):
-        hi = n if i == len(plan) - 1 else lo + rows
-        a = F.greatest(F.col("_start"), F.lit(lo))
-        b = F.least(F.col("_start") + F.col("_m"), F.lit(hi))
-        pieces.append(F.struct(F.lit(part).alias("_p"), F.greatest(b - a, F.lit(0)).alias("_c")))
-        lo = hi
-    tasks = max(1, spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_bucket))
-    return _expanded(ranked.select(*cols, F.inline(F.array(*pieces))), cols, name, tasks)
+    pieces = []
+    for (label, _), low, high in zip(plan, [0, *ends], [*ends, n]):
+        a, b = F.greatest("_start", F.lit(low)), F.least(F.col("_start") + F.col("_m"), F.lit(high))
+        pieces.append(F.struct(F.lit(label).alias("_p"), F.greatest(b - a, F.lit(0)).cast("bigint").alias("_c")))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return plain.union(_expanded(copies.select(*cols, F.inline(F.array(*pieces))), cols, name, tasks).select(*cols, name))
 
 
 def mlp_split_sizes(test: float = 0.2, validation: float = 0.1):

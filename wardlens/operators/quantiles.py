@@ -9,7 +9,7 @@ are actual values and always fall into different buckets, so every pass
 shrinks the interval; a table of bills finishes in two or three passes.
 
 The intervals are a table themselves, one row per group and rank. The driver
-only counts those that are still open.
+never holds more than a fixed number of them.
 """
 
 from __future__ import annotations
@@ -25,22 +25,30 @@ from pyspark.sql import types as T
 from ..session import shared_dir
 
 BUCKETS = 4096
-# Interval tables up to this many rows are broadcast to the scan.
-BROADCAST_ROWS = 100_000
+# Interval tables up to this many rows are kept as local rows and broadcast to
+# the scan; larger ones are stored in the checkpoint folder and may shuffle.
+LOCAL_ROWS = 20_000
+
+
+def _settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once, as local rows if it is small."""
+    rows = df.limit(LOCAL_ROWS + 1).toArrow()
+    return df.sparkSession.createDataFrame(rows, df.schema) if rows.num_rows <= LOCAL_ROWS else df.checkpoint()
 
 
 def exact_rank_values(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    fractions: Mapping[str, float],
+    fractions: Mapping[str, float | int],
     also: Mapping[str, Column] | None = None,
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Per group of ``keys`` and entry ``name: fraction``: the smallest non-NULL
     ``value`` v such that at least ``fraction`` of the group's values are <= v.
 
-    0.5 gives the lower median (for 1, 2, 3, 10 it is 2). Whole numbers stay
+    0.5 gives the lower median (for 1, 2, 3, 10 it is 2). An int instead of a
+    fraction is the wanted rank itself, from 1 to the number of values. Whole numbers stay
     exact; other values are read as doubles, where NaN is the largest. Groups
     without a value are absent, unless ``also`` is given: then every group is
     returned, together with the aggregates in ``also``, which may use any column
@@ -54,7 +62,7 @@ def exact_rank_values(
     # NaN and the infinities have no place in a histogram. They sort after and
     # before all other values, so counting them settles their ranks.
     finite = x if whole else F.when(~F.isnan(x) & (F.abs(x) < math.inf), x)
-    groups = (
+    groups = _settled(
         rows.groupBy(*keys)
         .agg(
             F.count("_x").alias("_n"),
@@ -65,10 +73,11 @@ def exact_rank_values(
             F.max(finite).alias("_hi"),
             F.struct(F.lit(0), *[aggregate.alias(name) for name, aggregate in also.items()]).alias("_also"),
         )
-        .checkpoint()
     )
 
-    def rank(fraction: float) -> Column:
+    def rank(fraction: float | int) -> Column:
+        if isinstance(fraction, int):
+            return F.lit(fraction).cast("bigint")
         return F.greatest(F.ceil(F.col("_n") * F.lit(Decimal(str(fraction)))).cast("bigint"), F.lit(1))
 
     wanted = [F.struct(F.lit(name).alias("_name"), (rank(f) - F.col("_lowest")).alias("_rank")) for name, f in fractions.items()]
@@ -90,7 +99,7 @@ def exact_rank_values(
         inside = (x >= lo) & (x <= hi)
         for k in keys:
             inside = inside & data[k].eqNullSafe(F.col(f"_s_{k}"))
-        joined = data.join(F.broadcast(renamed) if open_rows <= BROADCAST_ROWS else renamed, inside)
+        joined = data.join(F.broadcast(renamed) if open_rows <= LOCAL_ROWS else renamed, inside)
         # Halves keep the width finite even for the widest range.
         width = hi * 0.5 - lo * 0.5
         spread = F.least(F.floor((x * 0.5 - lo * 0.5) / width * buckets).cast("int"), F.lit(buckets - 1))
@@ -107,7 +116,7 @@ def exact_rank_values(
             .filter("_rank > _before AND _rank <= _before + _count")
             .withColumn("_rank", F.col("_rank") - F.col("_before"))
         )
-        found = found.filter(~(lo < hi)).union(narrowed.select(*columns)).checkpoint()
+        found = _settled(found.filter(~(lo < hi)).union(narrowed.select(*columns)))
 
     values = [F.max(F.when(F.col("_name") == name, lo)).alias(name) for name in fractions]
     if not also:
