@@ -1,15 +1,16 @@
 """Prepares a corpus of documents for training, from raw texts to packed sequences.
 
-Each stage takes the session, the documents its predecessor kept and the data
-folder. All but the last return documents with their original columns.
+Each stage takes the session, the documents its predecessor kept, as read from
+Parquet files, and the data folder. All but the last return documents with their original columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.llm import exact_dedup, jobs, mixing, quality_rules, simhash
-from wardlens.llm.common import read, stored, without_ids
+from wardlens.llm.common import one_of_each, read, with_row_keys
 from wardlens.session import scratch_path
 
 
@@ -19,14 +20,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    return without_ids(docs, stored(exact_dedup.find_duplicates(docs).filter("not kept").select("doc_id")))
+    """The row with the largest id of each group with equal texts."""
+    keyed = with_row_keys(docs)
+    found = exact_dedup.find_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).filter("group_size > 1")
+    groups = found.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group"))
+    return one_of_each(keyed, groups, F.max_by("row_key", F.struct("doc_id", "row_key")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each component of near duplicates."""
-    found = simhash.near_duplicates(docs, shingle_words=3, distance=2)
-    return without_ids(docs, stored(found.filter("doc_id <> component_id").select("doc_id")))
+    """The row with the smallest id of each component of near duplicates."""
+    keyed = with_row_keys(docs)
+    found = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, distance=2)
+    groups = found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group"))
+    return one_of_each(keyed, groups, F.min_by("row_key", F.struct(F.isnull("doc_id"), "doc_id", "row_key")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
