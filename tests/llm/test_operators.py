@@ -258,6 +258,12 @@ def test_main_text():
     assert [html_text.main_text(p) for p in (None, "", "<p", "<!-- open", "<nav>a</nav>")][:2] == ["", ""]
 
 
+@pytest.mark.parametrize("hidden", ["<svg class=icon />", "<button>Share", "<select><option>One", "<object data=x>", "<svg><path/></svg>"])
+def test_hidden_elements_end_with_their_container(hidden):
+    page = f"<article><h1>The title</h1><div>{hidden}</div><p>First part of it.</p><p>Second part of it.</p></article>"
+    assert html_text.main_text(page) == "The title\nFirst part of it.\nSecond part of it."
+
+
 def test_minimum_cut_is_minimal():
     r = random.Random(4)
     for _ in range(200):

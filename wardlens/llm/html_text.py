@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z!?][^>]*>", re.DOTALL
 )
-HIDDEN = {"script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "object", "title", "button"}
+# Elements that hold nothing but text up to their end tag, and others without visible text.
+RAW = {"script", "style", "textarea", "title"}
+HIDDEN = {"noscript", "template", "select", "svg", "iframe", "object", "button"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -56,6 +58,7 @@ class _Place:
     number: int
     outside: int
     inside: int
+    hidden: bool = False
 
 
 @dataclass
@@ -86,9 +89,15 @@ class _Reader:
         self.containers += 1
         self.places.append(_Place(name, self.containers, outside, inside))
 
+    def hide(self, name: str) -> None:
+        above = self.places[-1]
+        self.places.append(_Place(name, above.number, above.outside, above.inside, True))
+
     def close(self, name: str) -> None:
         for i in range(len(self.places) - 1, 0, -1):
             if self.places[i].name == name:
+                if not self.places[i].hidden:
+                    self.close_block()
                 del self.places[i:]
                 return
 
@@ -98,16 +107,25 @@ def text_blocks(page: str) -> list[Block]:
     missing end tags end with their container, stray ones are ignored."""
     reader, at, in_link = _Reader(), 0, False
     while m := MARKUP.search(page, at):
-        if m.start() > at:
+        hidden = reader.places[-1].hidden
+        if m.start() > at and not hidden:
             reader.pieces.append(page[at : m.start()])
             reader.linked += in_link * (m.start() - at)
         at = m.end()
         name = (m[2] or "").lower()
         if not name:
             continue
-        if name in HIDDEN and not m[1]:
+        if name in RAW and not m[1]:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
+        elif name in HIDDEN:
+            if m[1]:
+                reader.close(name)
+            elif name != "svg" or not m[3].endswith("/"):
+                reader.hide(name)
+        elif hidden:
+            if name in CONTAINERS:
+                reader.close(name) if m[1] else reader.hide(name)
         elif name == "a":
             in_link = not m[1]
         elif name == "br":
@@ -118,7 +136,8 @@ def text_blocks(page: str) -> list[Block]:
             reader.heading = not m[1] and name in ("h1", "h2", "h3", "h4", "h5", "h6")
             if name in CONTAINERS:
                 reader.close(name) if m[1] else reader.open(name, m[3])
-    reader.pieces.append(page[at:])
+    if not reader.places[-1].hidden:
+        reader.pieces.append(page[at:])
     reader.close_block()
     return reader.blocks
 
