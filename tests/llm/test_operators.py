@@ -264,6 +264,21 @@ def test_hidden_elements_end_with_their_container(hidden):
     assert html_text.main_text(page) == "The title\nFirst part of it.\nSecond part of it."
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<body class='single-post right-sidebar'>",
+        "<div class='content has-sidebar'>",
+        "<div class='has-sidebar'>",
+        "<div class='with-sidebar'><article class='post share'>",
+    ],
+)
+def test_names_of_wrappers_do_not_hide_the_article(start):
+    said = [f"This is paragraph {i} of the article, and it tells a little more than the one before." for i in range(4)]
+    page = f"{start}<h1>The title</h1><p>{'<p>'.join(said)}<div class='ad'>Buy two of these today.</div>"
+    assert html_text.main_text(page) == "\n".join(["The title", *said])
+
+
 def test_minimum_cut_is_minimal():
     r = random.Random(4)
     for _ in range(200):

@@ -27,7 +27,7 @@ CONTAINERS = {
     "article", "aside", "blockquote", "body", "dd", "details", "div", "dl", "fieldset", "figure", "footer", "form", "header",
     "html", "li", "main", "menu", "nav", "ol", "section", "table", "tbody", "td", "th", "thead", "tr", "ul", "dialog",
 }
-# Elements whose text is never the article's, and names that say the same.
+# Elements whose text is never the article's, and names that make it less likely.
 OUTSIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 OUTSIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
@@ -38,6 +38,8 @@ INSIDE = {"article", "main"}
 INSIDE_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# What such a name costs, alone and beside another name that speaks for the article.
+NAMED, DISPUTED = 10.0, 5.0
 
 
 @dataclass
@@ -50,6 +52,18 @@ class Block:
     outside: int
     inside: int
     heading: bool
+    named: float = 0.0
+
+
+@dataclass
+class _Element:
+    """A container, the number of the one around it, and what its names cost."""
+
+    above: int
+    named: float
+    article: bool
+    title: bool = False
+    length: int = 0
 
 
 @dataclass
@@ -68,7 +82,8 @@ class _Reader:
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     heading: bool = False
-    containers: int = 0
+    elements: list[_Element] = field(default_factory=lambda: [_Element(0, 0.0, False)])
+    article: bool = False
 
     def close_block(self) -> None:
         if self.pieces:
@@ -81,13 +96,40 @@ class _Reader:
     def open(self, name: str, attributes: str) -> None:
         above = self.places[-1]
         outside, inside = above.outside, above.inside
-        words = {w.lower() for m in NAMES.finditer(attributes) for w in WORDS.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
-        if name in OUTSIDE or words & OUTSIDE_WORDS or name == "header" and not inside:
+        named = 0.0
+        names = [x for m in NAMES.finditer(attributes) for x in (m[1] or m[2] or m[3] or "").split()] if attributes else []
+        words = [{w.lower() for w in WORDS.findall(x)} for x in names] if name not in ("html", "body") else []
+        against = any(w & OUTSIDE_WORDS for w in words)
+        favour = any(w & INSIDE_WORDS and not w & OUTSIDE_WORDS for w in words)
+        if against:
+            named = DISPUTED if favour else NAMED
+        if name in OUTSIDE or name == "header" and not inside:
             outside += 1
-        elif name in INSIDE or name != "body" and words & INSIDE_WORDS:
+        elif name in INSIDE or favour:
             inside += 1
-        self.containers += 1
-        self.places.append(_Place(name, self.containers, outside, inside))
+        # Later articles may be comments or teasers.
+        article = name == "main" or name == "article" and not self.article
+        self.article |= name == "article"
+        self.elements.append(_Element(above.number, named, article))
+        self.places.append(_Place(name, len(self.elements) - 1, outside, inside))
+
+    def weigh_names(self) -> None:
+        """Adds up what the names around each block cost. Names do not count on
+        elements with the article, or with the title and most of the text."""
+        elements = self.elements
+        for b in self.blocks:
+            elements[b.parent].length += len(b.text)
+        for e in reversed(elements[1:]):
+            above = elements[e.above]
+            above.length += e.length
+            above.article |= e.article
+            above.title |= e.title
+        for e in elements[1:]:
+            if e.article or e.title and 2 * e.length > elements[0].length:
+                e.named = 0.0
+            e.named += elements[e.above].named
+        for b in self.blocks:
+            b.named = elements[b.parent].named
 
     def hide(self, name: str) -> None:
         above = self.places[-1]
@@ -133,12 +175,14 @@ def text_blocks(page: str) -> list[Block]:
         elif name not in INLINE:
             reader.close_block()
             in_link = False
+            reader.elements[reader.places[-1].number].title |= name == "h1"
             reader.heading = not m[1] and name in ("h1", "h2", "h3", "h4", "h5", "h6")
             if name in CONTAINERS:
                 reader.close(name) if m[1] else reader.open(name, m[3])
     if not reader.places[-1].hidden:
         reader.pieces.append(page[at:])
     reader.close_block()
+    reader.weigh_names()
     return reader.blocks
 
 
@@ -148,7 +192,7 @@ def content_score(b: Block) -> float:
         return -12.0
     links = b.linked / max(len(b.text), 1)
     sentence = b.text[-1] in ".!?:;\"'»”"
-    return 6.0 * (b.inside > 0) + 0.8 * math.log(len(b.text) / 40) + sentence + 1.5 * b.heading - 5.0 * links
+    return 6.0 * (b.inside > 0) + 0.8 * math.log(len(b.text) / 40) + sentence + 1.5 * b.heading - 5.0 * links - b.named
 
 
 def neighbours(blocks: list[Block]) -> list[tuple[int, int, float]]:
