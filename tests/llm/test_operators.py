@@ -331,6 +331,15 @@ def test_held_out_accuracy(spark, service, module, target, threshold):
         assert [r.score > 0.5 for r in sorted(scores)] == [True, True, True, False]
 
 
+@pytest.fixture(scope="module")
+def character_costs(service):
+    return toxicity.character_costs(toxicity.count_characters(service[0]))
+
+
+def test_masked_letters_are_searched_exactly(character_costs):
+    assert "stupid" in toxicity.Reader(character_costs).forms("s**pid")
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -88,39 +88,55 @@ def character_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log((triples + 5 * pairs) / (triples.sum(axis=2, keepdims=True) + 5))
 
 
-def readings(word: str, costs: list) -> str:
+def readings(word: str, costs: np.ndarray, table: list) -> str:
     """The likeliest clean spelling of a disguised word.
 
     Every character offers letters at a price: itself, its look-alikes, or
     nothing if it repeats the letter before it or separates. The states of the
-    search are the last two letters.
+    search are the last two letters, at most 27^2, and all of them are kept.
+    ``table`` is ``costs`` as lists.
     """
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # The letters read so far are links to the letters before them.
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for c in word:
+        reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         letter = LETTERS.find(c) + 1
         masked = len(LOOK_ALIKES.get(c, "")) > 2
-        options = [(letter, 0.0)] if letter else [(LETTERS.find(x) + 1, MASK if masked else SWAP) for x in LOOK_ALIKES.get(c, "")]
+        options = [(letter, 0.0)] if letter else [(LETTERS.find(x) + 1, SWAP) for x in LOOK_ALIKES.get(c, "")]
         dropped = SEPARATE if not options else DROP_DIGIT if c.isdigit() else DROP_MARK
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (cost, text) in best.items():
-            steps = [((b, o), cost + price + costs[a][b][o], text + LETTERS[o - 1]) for o, price in options]
+        if masked:
+            options = []
+            before = np.full((BASE, BASE), np.inf)
+            for state, (cost, _) in best.items():
+                before[state] = cost
+            after = before[:, :, None] + costs
+            origin, least = after.argmin(axis=0).tolist(), after.min(axis=0).tolist()
+            for b in {b for _, b in best}:
+                for o in range(1, BASE):
+                    reached[b, o] = (least[b][o] + MASK, (best[origin[b][o], b][1], o))
+        for (a, b), (cost, read) in best.items():
+            steps = [((b, o), cost + price + table[a][b][o], (read, o)) for o, price in options]
             if not letter:
-                steps.append(((a, b), cost + dropped, text))
+                steps.append(((a, b), cost + dropped, read))
             elif letter == b:
-                steps.append(((a, b), cost + REPEAT, text))
+                steps.append(((a, b), cost + REPEAT, read))
             for state, price, said in steps:
                 if state not in reached or price < reached[state][0]:
                     reached[state] = (price, said)
-        best = dict(sorted(reached.items(), key=lambda x: x[1][0])[:40])
-    ends = [(cost + costs[a][b][0], text) for (a, b), (cost, text) in best.items()]
-    return min(ends)[1]
+        best = reached
+    _, read = min(((cost + table[a][b][0], read) for (a, b), (cost, read) in best.items()), key=lambda x: x[0])
+    letters = []
+    while read:
+        read, o = read
+        letters.append(LETTERS[o - 1])
+    return "".join(reversed(letters))
 
 
 class Reader:
     """Words of texts as they were meant."""
 
     def __init__(self, costs: np.ndarray):
-        self.costs = costs.tolist()
+        self.costs, self.table = costs, costs.tolist()
 
     def forms(self, token: str) -> tuple[str, ...]:
         """A token without marks at its ends and, if its spelling looks
@@ -133,7 +149,7 @@ class Reader:
             return (plain,)
         if len(bare) > 40 or not HALF.search(bare) or "@" in plain and "." in plain:
             return (plain,)
-        return (plain, *{readings(x, self.costs) for x in (bare if lettered else plain, plain)})
+        return (plain, *{readings(x, self.costs, self.table) for x in (bare if lettered else plain, plain)})
 
     def tokens(self, text: str | None) -> set[str]:
         """Distinct tokens, with spelled-out words put together."""
