@@ -340,6 +340,11 @@ def test_masked_letters_are_searched_exactly(character_costs):
     assert "stupid" in toxicity.Reader(character_costs).forms("s**pid")
 
 
+@pytest.mark.parametrize("token, word", [("s" * 60 + "tupid", "stupid"), ("l" + "o" * 80 + "ser", "loser")])
+def test_long_stretched_words_are_read(character_costs, token, word):
+    assert word in toxicity.Reader(character_costs).forms(token)
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -147,7 +147,7 @@ class Reader:
         lettered = bare != plain and len(bare) - len(plain) < 3 and ("$" in bare or "@" in bare)
         if plain.isalpha() and not lettered and not REPEATED.search(plain):
             return (plain,)
-        if len(bare) > 40 or not HALF.search(bare) or "@" in plain and "." in plain:
+        if not HALF.search(bare) or "@" in plain and "." in plain:
             return (plain,)
         return (plain, *{readings(x, self.costs, self.table) for x in (bare if lettered else plain, plain)})
 
