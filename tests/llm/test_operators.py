@@ -327,8 +327,9 @@ def test_held_out_accuracy(spark, service, module, target, threshold):
     assert all(0 <= r.score <= 1 for r in module.score(odd, model).collect())
     if module is toxicity:
         hidden = [(1, "You are an 1d10t, really"), (2, "such a m.o.r.o.n here"), (3, "s t u p i d thing"), (4, "a fine day")]
+        hidden += [(5, "you are a s t u p i d man"), (6, "such an i d i o t a man"), (7, "s  t  u  p  i  d thing"), (8, "a f i n e d a y")]
         scores = module.score(spark.createDataFrame(hidden, "doc_id bigint, text string"), model).collect()
-        assert [r.score > 0.5 for r in sorted(scores)] == [True, True, True, False]
+        assert [r.score > 0.5 for r in sorted(scores)] == [True, True, True, False, True, True, True, False]
 
 
 @pytest.fixture(scope="module")

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import stored
 from .labelled import SAMPLE_DOCUMENTS, labelled_sample
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -31,7 +32,8 @@ SWAP, MASK, REPEAT, SEPARATE, DROP_MARK, DROP_DIGIT = 0.5, 2.0, 0.7, 0.5, 4.0, 2
 
 EDGES = " \t\n\r\x0b\x0c.,;:!?\"'()[]{}<>|-_*#$%&+=/\\~`"
 SENTENCE = " \t\n\r\x0b\x0c.,;:?\"'"
-SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?![^\s.,!?])")
+SPACED = re.compile(r"(?<!\S)[^\W_](?:[\s.\-_*]+[^\W_]){3,}(?![^\s.,!?])")
+BETWEEN = re.compile(r"[\s.\-_*]+")
 REPEATED = re.compile(r"(.)\1\1")
 HALF = re.compile(r"[^\W\d_]")
 
@@ -44,6 +46,8 @@ DEVIATIONS = 2.6
 MAX_TERMS = 50_000
 # Counts the texts themselves among the terms.
 ANY = ("", 0)
+# Kind of the words that are too short to be terms.
+SHORT = 2
 # Score of a document without any sign of toxicity.
 FLOOR = 0.02
 
@@ -88,13 +92,13 @@ def character_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log((triples + 5 * pairs) / (triples.sum(axis=2, keepdims=True) + 5))
 
 
-def readings(word: str, costs: np.ndarray, table: list) -> str:
+def readings(word: str, costs: np.ndarray, table: list, repeats: bool = True) -> str:
     """The likeliest clean spelling of a disguised word.
 
     Every character offers letters at a price: itself, its look-alikes, or
     nothing if it repeats the letter before it or separates. The states of the
     search are the last two letters, at most 27^2, and all of them are kept.
-    ``table`` is ``costs`` as lists.
+    ``table`` is ``costs`` as lists. Without ``repeats`` no letter is a repetition.
     """
     # The letters read so far are links to the letters before them.
     best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
@@ -118,7 +122,7 @@ def readings(word: str, costs: np.ndarray, table: list) -> str:
             steps = [((b, o), cost + price + table[a][b][o], (read, o)) for o, price in options]
             if not letter:
                 steps.append(((a, b), cost + dropped, read))
-            elif letter == b:
+            elif letter == b and repeats:
                 steps.append(((a, b), cost + REPEAT, read))
             for state, price, said in steps:
                 if state not in reached or price < reached[state][0]:
@@ -133,10 +137,39 @@ def readings(word: str, costs: np.ndarray, table: list) -> str:
 
 
 class Reader:
-    """Words of texts as they were meant."""
+    """Words of texts as they were meant. ``words`` counts the known ones."""
 
-    def __init__(self, costs: np.ndarray):
+    def __init__(self, costs: np.ndarray, words: dict[str, int] | None = None):
         self.costs, self.table = costs, costs.tolist()
+        self.new_word = math.log(sum((words or {}).values()) + 1)
+        self.words = {w: self.new_word - math.log(n) for w, n in (words or {}).items()}
+        self.longest = max(map(len, self.words), default=0)
+
+    def split(self, run: str) -> list[str]:
+        """The likeliest words of a run of single characters.
+
+        Each gap is either nothing or a word's edge. A known word costs what its
+        count says; a new one costs more than any known word, and its letters.
+        """
+        if not run.isalpha():
+            run = readings(run, self.costs, self.table, repeats=False)
+        # Up to each letter: the least cost if a word ends there, and if a new
+        # word goes on there, each with the place where its last word starts.
+        ends, a, b = [(0.0, 0)], 0, 0
+        new = (math.inf, 0)
+        for i, c in enumerate(run):
+            o = LETTERS.find(c) + 1
+            new = min(new, (ends[i][0] + self.new_word, i))
+            new = (new[0] + self.table[a][b][o], new[1])
+            a, b = b, o
+            known = [(ends[j][0] + self.words[w], j) for j in range(max(0, i + 1 - self.longest), i + 1) if (w := run[j : i + 1]) in self.words]
+            ends.append(min([new, *known]))
+        found, end = [], len(run)
+        while end:
+            start = ends[end][1]
+            found.append(run[start:end])
+            end = start
+        return found[::-1]
 
     def forms(self, token: str) -> tuple[str, ...]:
         """A token without marks at its ends and, if its spelling looks
@@ -152,10 +185,11 @@ class Reader:
         return (plain, *{readings(x, self.costs, self.table) for x in (bare if lettered else plain, plain)})
 
     def tokens(self, text: str | None) -> set[str]:
-        """Distinct tokens, with spelled-out words put together."""
+        """Distinct tokens, with the words of spelled-out runs put together."""
         text = (text or "").lower()
         found = set(text.split())
-        found.update(re.sub(r"[ .\-_*]", "", m) for m in SPACED.findall(text))
+        for run in SPACED.findall(text):
+            found.update(self.split(BETWEEN.sub("", run)))
         return found
 
 
@@ -170,10 +204,12 @@ def terms(form: str) -> Iterator[tuple[str, int]]:
 
 @dataclass
 class ToxicityModel:
-    """Character costs and the probability that a document with a term is toxic."""
+    """Character costs, the probability that a document with a term is toxic, and
+    the number of sample texts with each word."""
 
     costs: np.ndarray
     lexicon: dict[tuple[str, int], float]
+    words: dict[str, int]
 
 
 def train(documents: DataFrame, labels: DataFrame, target: str, training: Column, rows: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
@@ -197,7 +233,8 @@ def train(documents: DataFrame, labels: DataFrame, target: str, training: Column
 
         for batch in batches:
             for text, label in zip(batch["text"], batch[target]):
-                found = {t for token in reader.tokens(text) for form in reader.forms(token) for t in terms(form)} | {ANY}
+                forms = {form for token in reader.tokens(text) for form in reader.forms(token)}
+                found = {t for form in forms for t in terms(form)} | {(form, SHORT) for form in forms if 0 < len(form) < 3} | {ANY}
                 seen.update((t, int(label > 0)) for t in found)
                 if len(seen) > 500_000:
                     yield flush()
@@ -208,16 +245,19 @@ def train(documents: DataFrame, labels: DataFrame, target: str, training: Column
     sample = labelled_sample(plain, labels, target, training, rows).dropDuplicates(["text", target])
     counted = sample.select("text", target).mapInPandas(count, "term string, prefix int, label int, n bigint")
     bad, all_ = F.sum(F.col("n") * F.col("label")), F.sum("n")
-    counted = counted.groupBy("term", "prefix").agg(bad.alias("bad"), all_.alias("n"))
+    counted = stored(counted.groupBy("term", "prefix").agg(bad.alias("bad"), all_.alias("n")))
+    common = counted.filter("prefix <> 1 and term rlike '^[a-z]+$'").orderBy(F.desc("n"), "term").limit(MAX_TERMS)
+    words = {r["term"]: r["n"] for r in common.collect()}
     share, z = F.col("bad") / F.col("n"), DEVIATIONS**2
     spread = DEVIATIONS * F.sqrt(share * (1 - share) / F.col("n") + z / (4 * F.col("n") ** 2))
     bound = (share + z / (2 * F.col("n")) - spread) / (1 + z / F.col("n"))
     marks = (F.col("n") - F.col("bad") <= CLEAN_TEXTS + CLEAN_SHARE * F.col("n")) & (bound > MIN_CONFIDENCE)
-    kept = counted.filter(marks | (F.col("term") == "")).orderBy(F.desc("bad"), "term", "prefix").limit(MAX_TERMS)
+    kept = counted.filter(F.col("prefix") != SHORT).filter(marks | (F.col("term") == "")).orderBy(F.desc("bad"), "term", "prefix").limit(MAX_TERMS)
     rows = kept.collect()
     least = TOXIC_SHARE * max((r["bad"] for r in rows if not r["term"]), default=0)
     strong = [r for r in rows if r["term"] and r["bad"] >= least]
-    return ToxicityModel(costs, {(r["term"], r["prefix"]): (r["bad"] + 0.1) / (r["n"] + 1) for r in strong})
+    words |= {r["term"]: r["n"] for r in strong if not r["prefix"] and r["term"].isalpha()}
+    return ToxicityModel(costs, {(r["term"], r["prefix"]): (r["bad"] + 0.1) / (r["n"] + 1) for r in strong}, words)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -226,13 +266,13 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     The terms found count as independent signs of toxicity. Documents without
     any, empty and NULL texts among them, get a low constant score.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.costs, model.lexicon))
+    shared = documents.sparkSession.sparkContext.broadcast((model.costs, model.lexicon, model.words))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        costs, lexicon = shared.value
+        costs, lexicon, words = shared.value
         whole = {t: p for (t, prefix), p in lexicon.items() if not prefix}
         starts = {t: p for (t, prefix), p in lexicon.items() if prefix}
-        reader, known = Reader(costs), {}
+        reader, known = Reader(costs, words), {}
 
         def evidence(token: str) -> float:
             best = 0.0
