@@ -148,7 +148,9 @@ def test_token_ids_equal_the_tokenizers(texts, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain, encoder = Tokenizer.from_file(path), tokens.TextEncoder(tokens.read_tokenizer(path))
     extra = ["don't 've ' s", "ΑΣ Σ ΣΑΣ", "éa ́b", "12a3 b4,5.", "a b　 c", "İstanbul ﬁn", "a \n b\n\nc  \n"]
-    for t in [t or "" for t in texts] + extra:
+    r = random.Random(4)
+    signs = ["GELDİ, GİTTİ.", *["".join(map(chr, r.choices(range(0x20, 0x3100), k=3))) + r.choice(".,!?;") for _ in range(20000)]]
+    for t in [t or "" for t in texts] + extra + signs:
         assert encoder.encode(t) == array("I", plain.encode(t, add_special_tokens=False).ids).tobytes(), t
 
 

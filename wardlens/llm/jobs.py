@@ -13,7 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import exact_dedup, html_text, mixing, packing, quality_model, quality_rules, simhash, token_files, toxicity
+from . import (
+    alignment,
+    exact_dedup,
+    html_text,
+    mixing,
+    packing,
+    quality_model,
+    quality_rules,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+    whitening,
+)
 from .common import read
 from .labelled import fold
 from .tokens import read_tokenizer
@@ -85,3 +98,21 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents")
     manifest = token_files.write_token_files(documents, folder, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return token_files.read_token_files(manifest)
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
+    return token_counts.count_tokens(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=1024)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in its eight widest principal components, whitened."""
+    whitened = whitening.whiten(read(spark, data_dir, "embeddings"), components=8)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    return alignment.align_tokens(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), pieces)

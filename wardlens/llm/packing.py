@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored
-from .tokens import TextEncoder
+from .tokens import text_encoder
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -29,7 +29,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), end_id.to_bytes(4, "little")
+        encoder, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):

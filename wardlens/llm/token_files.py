@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored
-from .tokens import TextEncoder
+from .tokens import text_encoder
 
 MAGIC = b"WLTOKENS"
 MANIFEST = "part int, shard int, file string, n_documents bigint, n_tokens bigint"
@@ -143,7 +143,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), end_id.to_bytes(4, "little")
+        encoder, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
         id_type = "<u2" if encoder.tokenizer.get_vocab_size() <= 2**16 and end_id < 2**16 else "<u4"
         system, root = fs.FileSystem.from_uri(folder)
         system.create_dir(root, recursive=True)

@@ -6,6 +6,8 @@ import json
 import re
 import struct
 import unicodedata
+from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
@@ -22,7 +24,7 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-def _byte_characters() -> dict[int, int]:
+def byte_characters() -> dict[int, int]:
     """Byte-level vocabularies write a byte as one character: printable ones as
     themselves, the others as the code points from 256 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -45,7 +47,7 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.controls = [t["content"] for t in spec["added_tokens"]]
         self.normalizes = spec["normalizer"] is not None
-        self.characters = _byte_characters()
+        self.characters = byte_characters()
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
@@ -72,7 +74,8 @@ class TextEncoder:
         if ids is None:
             tail = TAIL.search(chunk)
             cut = tail.start() if tail else 0
-            if cut and chunk[cut - 1].isalnum():
+            # Normalising can end a letter such as İ in a mark, which joins the signs after it.
+            if cut and chunk[cut - 1].isalnum() and unicodedata.normalize("NFC", chunk[cut - 1]).lower()[-1].isalnum():
                 ids = self._chunk(chunk[:cut]) + self._chunk(chunk[cut:])
             else:
                 ids = self._letters(chunk) or self._whole(chunk)
@@ -84,8 +87,9 @@ class TextEncoder:
         text = text or ""
         if any(c in text for c in self.controls):
             return self._whole(text)
-        if len(self.known) > self.remembered:
-            self.known.clear()
+        if len(self.known) > self.remembered:  # the older half goes
+            for chunk in list(islice(self.known, self.remembered // 2)):
+                del self.known[chunk]
         chunks = text.replace("\n", " ").split(" ") if self.normalizes else CHUNKS.findall(text)
         known = self.known
         try:
@@ -94,3 +98,9 @@ class TextEncoder:
             for c in set(chunks).difference(known):
                 self._chunk(c)
             return b"".join(map(known.__getitem__, chunks))
+
+
+@lru_cache(maxsize=2)
+def text_encoder(tokenizer: str) -> TextEncoder:
+    """One encoder per worker process, so tasks share the chunks it remembers."""
+    return TextEncoder(tokenizer)
