@@ -2,14 +2,17 @@
 
 import glob
 import shutil
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from wardlens.follow import main as follow_topic
 from wardlens.plans import sql as reference
 from wardlens.plans import streams
 from wardlens.sources import publish
-from wardlens.streaming import archive, snapshots
+from wardlens.streaming import archive, jobs, snapshots
 
 from .compare import assert_same_rows
 from .conftest import data_dir, duck_for
@@ -72,6 +75,39 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path, known_only):
     assert sorted(batches) == [0, 1]
 
 
+def test_follow_publishes_while_records_arrive_and_resumes(spark, tmp_path):
+    base = data_dir("odd")
+    root, checkpoint, topic = (str(tmp_path / name) for name in ("snapshots", "checkpoint", "topic"))
+    chunks = _split_topic(spark, base, 3)
+    chunks[0].write.parquet(topic)
+    arguments = ["--format", "parquet", "--path", topic, "--snapshots", root, "--checkpoint", checkpoint, "--every", "1 second"]
+
+    def follow(arriving):
+        """Runs the job while the chunks arrive one by one; the snapshots' counts after each."""
+        job = threading.Thread(target=follow_topic, args=(arguments,))
+        job.start()
+        while not spark.streams.active:
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        totals = []
+        for chunk in arriving:
+            if chunk is not None:
+                chunk.write.mode("append").parquet(topic)
+            query.processAllAvailable()
+            totals.append(snapshots.newest_snapshot(spark, root).agg(F.sum("count")).first()[0])
+        time.sleep(1.5)
+        assert query.isActive  # also while nothing arrives
+        query.stop()
+        job.join()
+        return totals
+
+    first, second = follow([None, chunks[1]])
+    assert 0 < first < second
+    assert follow([chunks[2]])[0] > second
+    final = snapshots.newest_snapshot(spark, root).select(*snapshots.SNAPSHOT_COLUMNS).collect()
+    assert_same_rows(final, duck_for(base).execute(reference.load("stream_condition_stats")).fetchall())
+
+
 def test_estimate_stream_restart_once_per_request(spark, tmp_path):
     base = data_dir("sf0.01")
     topic = tmp_path / "requests"

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import events, pricing
 from ..sources.publish import publish_partition
+from ..sources.tables import EVENT_MESSAGES_SCHEMA
 
 SnapshotSource = Callable[[SparkSession], "DataFrame | None"]
 
@@ -23,10 +24,10 @@ def read_event_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
 
     For Kafka pass ``subscribe`` and ``kafka.bootstrap.servers`` in
     ``options`` (the value is cast to text downstream); file formats read
-    ``path``.
+    records with the topic's columns from ``path``.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
-    return reader.load(path) if path else reader.load()
+    return reader.schema(EVENT_MESSAGES_SCHEMA).load(path) if path else reader.load()
 
 
 def condition_stats_stream(raw: DataFrame) -> DataFrame:
