@@ -35,6 +35,27 @@ def test_code_rules_on_small_rows(spark):
     assert [r.x_code for r in feat.encode(unseen, codes, ["x"]).orderBy("x_code").collect()] == [1, 3, 3]
 
 
+@pytest.mark.parametrize("order", ["frequency", "alphabet"])
+def test_many_labels_are_coded_as_few(spark, order):
+    # Made-up labels: one holds a third of the rows, the others occur once to five times.
+    rare = F.concat(F.lit("label "), F.pmod(F.xxhash64("id"), F.lit(700)))
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, rare).otherwise("hot").alias("x"))
+    rows = rows.withColumn("y", F.when(F.col("id") % 10 > 0, F.col("id") % 4)).withColumn("_label", F.lit("kept"))
+    whole = feat.category_codes(rows, ["x", "y"], order)
+    ranged = feat.category_codes(rows, ["x", "y"], order, labels_per_task=50)
+    assert sorted(map(repr, ranged.collect())) == sorted(map(repr, whole.collect()))
+    unseen = spark.createDataFrame([(-1, None, None, "kept"), (-2, "new", 9, "kept"), (-3, "", 1, "kept")], rows.schema)
+    rows = rows.union(unseen)
+    few, many = (feat.encode(rows, codes, ["x", "y"], map_labels=n) for codes, n in ((whole, 20_000), (ranged, 10)))
+    assert few.columns == many.columns
+    assert sorted(map(repr, many.collect())) == sorted(map(repr, few.collect()))
+    codes = {(r["column_name"], r["label"]): r["code"] for r in whole.collect()}
+    for r in few.filter("id < 50").collect():
+        y = None if r["y"] is None else str(r["y"])
+        assert r["x_code"] == codes.get(("x", r["x"]), codes["x", None])
+        assert r["y_code"] == codes.get(("y", y), codes["y", None])
+
+
 @pytest.mark.parametrize("ddof,expected", [(1, [-1.0, 0.0, 1.0]), (0, [-1.2247, 0.0, 1.2247])])
 def test_standardize_small(spark, ddof, expected):
     df = spark.createDataFrame([([1.0, 5.0],), ([2.0, 5.0],), ([3.0, 5.0],)], "f array<double>")
@@ -79,8 +100,8 @@ def test_exact_split_sizes_and_stability(spark, sf001):
     assert counts == {"test": t, "validation": r - math.floor(0.9 * r), "train": math.floor(0.9 * r)}
     # Every input row appears exactly once.
     assert split.drop("part").exceptAll(clean).count() == 0 and clean.exceptAll(split.drop("part")).count() == 0
-    # Tags do not depend on partitioning, and small buckets rank the same way.
-    again = feat.split_exact(clean.repartition(5), feat.mlp_split_sizes(0.2, 0.1), 42, rows_per_bucket=500)
+    # Tags do not depend on partitioning, and other buckets rank the same way.
+    again = feat.split_exact(clean.repartition(5), feat.mlp_split_sizes(0.2, 0.1), 42, coarse_bits=3, fine_bits=2)
     assert split.exceptAll(again).count() == 0
 
 
@@ -93,3 +114,14 @@ def test_exact_split_spreads_a_hot_copy_group(spark):
     n = len(rows)
     assert sum(counts.values()) == n and counts["test"] == math.ceil(0.2 * n)
     assert split.filter(F.col("v") == "hot").count() == 5000
+
+
+@pytest.mark.parametrize("bits", [1, 12])
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 100])
+def test_exact_split_of_few_rows_follows_the_hash_order(spark, n, bits):
+    df = spark.range(n).select((F.col("id") % 60).alias("v"))
+    sizes = feat.mlp_split_sizes(0.2, 0.1)
+    split = feat.split_exact(df, sizes, 42, coarse_bits=bits)
+    ordered = sorted((r[0] % 2**64, r[1]) for r in df.select(F.xxhash64(F.lit(42), "v"), "v").collect())
+    parts = [part for part, rows in sizes(n) for _ in range(rows)]
+    assert sorted(map(tuple, split.select("part", "v").collect())) == sorted((p, v) for p, (_, v) in zip(parts, ordered))

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import lookup
+from ..session import shared_dir
 
 WIDE_CATEGORIES = ("gender", "blood_type", "medical_condition", "insurance_provider", "admission_type")
 WIDE_NUMERIC = ("age", "room_number", "length_of_stay")
@@ -30,67 +32,89 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stacked.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def category_codes(df: DataFrame, cols: Sequence[str], order: str = "frequency") -> DataFrame:
+# Labels that one task ranks at most; more are ranked in ranges, side by side.
+LABELS_PER_TASK = 1_000_000
+
+
+def category_codes(df: DataFrame, cols: Sequence[str], order: str = "frequency", labels_per_task: int = LABELS_PER_TASK) -> DataFrame:
     """Code table ``column_name, label, code, rows`` for categorical columns.
 
     ``frequency``: codes from 0 by descending row count, ties by label in
     code-point order. ``alphabet``: codes from 0 in code-point order. Each
     column also gets a NULL label whose code is its number of distinct values,
-    used for NULL and unseen values. The table has one row per distinct value,
-    so it is small for categorical columns.
+    used for NULL and unseen values.
+
+    The labels are counted once and kept in the shared folder. Up to
+    ``labels_per_task`` of them are numbered column by column; more are sorted into
+    ranges of about that size, which are numbered side by side and moved up by the
+    number of labels in the ranges before them.
     """
-    counts = category_counts(df, cols).filter(F.col("label").isNotNull())
-    if order == "frequency":
-        rank = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("label").asc())
-    elif order == "alphabet":
-        rank = Window.partitionBy("column_name").orderBy(F.col("label").asc())
-    else:
+    keys = {"frequency": [F.col("rows").desc(), F.col("label")], "alphabet": [F.col("label")]}
+    if order not in keys:
         raise ValueError(f"unknown order {order!r}")
-    coded = counts.withColumn("code", (F.row_number().over(rank) - 1).cast("int"))
     spark = df.sparkSession
-    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    extra = names.join(
-        coded.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("code")), "column_name", "left"
-    ).select(
-        "column_name",
-        F.lit(None).cast("string").alias("label"),
-        F.coalesce("code", F.lit(0)).alias("code"),
-        F.lit(0).cast("bigint").alias("rows"),
-    )
-    return coded.select("column_name", "label", "code", "rows").unionByName(extra)
+    shared_dir(spark)
+    counts = category_counts(df, cols).filter(F.col("label").isNotNull()).checkpoint()
+    sizes = {r["column_name"]: r["count"] for r in counts.groupBy("column_name").count().collect()}
+    ranges = math.ceil(sum(sizes.values()) / labels_per_task)
+    if ranges > 1:
+        sort = ["column_name", *keys[order]]
+        counts = counts.repartitionByRange(ranges, *sort).withColumn("_range", F.spark_partition_id()).checkpoint()
+        held = counts.groupBy("column_name", "_range").count()  # one row per range, or two where columns meet
+        before = F.sum("count").over(Window.partitionBy("column_name").orderBy("_range")) - F.col("count")
+        counts = counts.join(F.broadcast(held.select("column_name", "_range", before.alias("_before"))), ["column_name", "_range"])
+    else:
+        counts = counts.withColumns({"_range": F.lit(0), "_before": F.lit(0)})
+    rank = Window.partitionBy("column_name", "_range").orderBy(*keys[order])
+    code = (F.col("_before") + F.row_number().over(rank) - 1).cast("int").alias("code")
+    extra = spark.createDataFrame([(c, None, sizes.get(c, 0), 0) for c in cols], "column_name string, label string, code int, rows bigint")
+    return counts.select("column_name", "label", code, "rows").unionByName(extra)
 
 
-# Vocabularies up to this size are encoded with a literal map lookup; larger
-# ones with a broadcast join against a local copy of the code table.
+# The most frequent labels of a column are looked up in a literal map; those beyond
+# this number are found by a join.
 MAP_LOOKUP_LABELS = 20_000
 
 
-def encode(df: DataFrame, codes: DataFrame, cols: Sequence[str], suffix: str = "_code") -> DataFrame:
+def encode(df: DataFrame, codes: DataFrame, cols: Sequence[str], suffix: str = "_code", map_labels: int = MAP_LOOKUP_LABELS) -> DataFrame:
     """Add ``<col><suffix>`` codes from a code table; NULL and unseen values get
     the column's extra code.
 
-    The code table is fitted model state with one row per distinct category
-    value, so it is read once to the driver. Each column then becomes a
-    literal map lookup inside the projection (no join, no shuffle); an
-    unusually large vocabulary is joined as a broadcast local table instead.
+    At most ``map_labels`` labels per column reach the driver: the most frequent
+    ones, which become a map lookup inside the projection. A column with more
+    labels is joined with the others, by broadcast or shuffle as Spark finds their
+    size. Rows whose label is in the map are spread evenly over that join, so
+    no task gets all rows of a frequent label.
     """
-    table = codes.select("column_name", "label", "code").collect()
+    named = codes.filter(F.col("column_name").isin(list(cols))).select("column_name", "label", "code")
+    most = len(cols) * (map_labels + 1)
+    table, wide = named.limit(most + 1).collect(), []
+    if len(table) > most:
+        table = named.filter(F.col("label").isNull()).collect()
+        wide = [r["column_name"] for r in table if r["code"] > map_labels]
+        table += named.filter(F.col("label").isNotNull() & ~F.col("column_name").isin(wide)).collect()
+        for c in wide:
+            labels = codes.filter((F.col("column_name") == c) & F.col("label").isNotNull())
+            table += labels.orderBy(F.col("rows").desc(), "label").limit(map_labels).select(*named.columns).collect()
+    sizes = {r["column_name"]: r["code"] for r in table if r["label"] is None}
+    known: dict[str, dict[str, int]] = {c: {} for c in cols}
+    for r in table:
+        if r["label"] is not None:
+            known[r["column_name"]][r["label"]] = r["code"]
     out = df
     for c in cols:
-        entries = [(r["label"], r["code"]) for r in table if r["column_name"] == c]
-        extra = next((code for label, code in entries if label is None), 0)
-        known = {label: code for label, code in entries if label is not None}
-        value = F.col(c).cast("string")
-        if len(known) <= MAP_LOOKUP_LABELS:
-            code = F.coalesce(lookup(value, known), F.lit(extra)) if known else F.lit(extra)
-            out = out.withColumn(f"{c}{suffix}", code.cast("int"))
+        value, extra = F.col(c).cast("string"), F.lit(sizes.get(c, 0))
+        code = lookup(value, known[c]) if known[c] else F.lit(None).cast("int")
+        if c not in wide:
+            out = out.withColumn(f"{c}{suffix}", F.coalesce(code, extra).cast("int"))
             continue
-        spark = df.sparkSession
-        local = F.broadcast(spark.createDataFrame(list(known.items()), f"_l_{c} string, _k_{c} int"))
-        out = out.join(local, value == local[f"_l_{c}"], "left")
-        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_k_{c}"), F.lit(extra)).cast("int")).drop(
-            f"_l_{c}", f"_k_{c}"
-        )
+        mapped = code.isNotNull() | value.isNull()
+        spread = F.when(mapped, 1 + F.pmod(F.xxhash64(*out.columns), F.lit(1 << 20))).otherwise(0)
+        keyed = out.select(F.struct("*").alias("row"), F.coalesce(value, F.lit("")).alias("label"), spread.alias("spread"), code.alias("known"))
+        rare = codes.filter((F.col("column_name") == c) & F.col("label").isNotNull())
+        rare = rare.select("label", F.lit(0).cast("bigint").alias("spread"), F.col("code").alias("rare"))
+        coded = F.coalesce("known", "rare", extra).cast("int")
+        out = keyed.join(rare, ["label", "spread"], "left").select("row.*", coded.alias(f"{c}{suffix}"))
     return out
 
 
@@ -125,25 +149,47 @@ def seeded_unit(seed: int, cols: Sequence[str]) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
 
 
-def split_random(df: DataFrame, test: float = 0.2, seed: int = 42, name: str = "part") -> DataFrame:
+# Leading bits of a row's hash that are counted over the whole table, and further
+# bits that are counted only around the ends of the parts.
+COARSE_BITS, FINE_BITS = 12, 16
+
+# Equal rows that make up at least this share of a table are split by their number.
+FREQUENT_ROWS = 0.001
+
+
+def split_random(df: DataFrame, test: float = 0.2, seed: int = 42, name: str = "part", frequent: float = FREQUENT_ROWS) -> DataFrame:
     """Tag rows ``train`` or ``test`` by a seeded hash of their values.
 
-    Equal rows are counted together: of m copies, ``test`` m go to the test
-    part, rounded up or down by the hash. So a group of copies keeps its share
-    however large it is, and the tags depend only on the rows and the seed, not on
-    partitioning or row order.
+    Rows are tagged where they are, without a shuffle; equal rows get equal tags.
+    Only rows whose copies make up at least the share ``frequent`` of the table are
+    counted first: of m such copies, ``test`` m go to the test part, rounded up or
+    down by the hash. So the parts keep their shares whatever the copies, and the
+    tags depend only on the rows and the seed, not on partitioning or row order.
     """
     cols = df.columns
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).withColumn("_u", seeded_unit(seed, cols))
-    tested = F.least(F.floor(F.col("_m") * test + F.col("_u")), F.col("_m"))
+    unit, key = seeded_unit(seed, cols), F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
+    # A frequent row makes the bucket of its hash large, so only large buckets are counted row by row.
+    bucket = F.shiftrightunsigned(key, 64 - COARSE_BITS)
+    buckets = df.groupBy(bucket).count().collect()
+    least = frequent * sum(rows for _, rows in buckets)
+    large = [b for b, rows in buckets if rows > least]
+    hot = []
+    if large:
+        counts = df.filter(bucket.isin(large)).groupBy(key.alias("h")).count()
+        hot = sorted(r["h"] for r in counts.filter(F.col("count") > least).collect())  # under 1 / frequent
+    tag = F.when(unit < test, "test").otherwise("train")
+    if not hot:
+        return df.select("*", tag.alias(name))
+    tagged = df.filter(~key.isin(hot)).select("*", tag.alias(name))
+    tested = F.least(F.floor(F.col("_m") * test + unit), F.col("_m"))
     parts = [("test", tested), ("train", F.col("_m") - tested)]
     pieces = F.array(*[F.struct(F.lit(part).alias("_p"), count.alias("_c")) for part, count in parts])
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _expanded(copies.select(*cols, F.inline(pieces)), cols, name, tasks).select(*cols, name)
+    hot_rows = df.filter(key.isin(hot)).groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).select(*cols, F.inline(pieces))
+    return tagged.unionByName(_expanded(hot_rows, cols, name, tasks))
 
 
-# Distinct rows per ranking bucket, and rows per expansion chunk.
-ROWS_PER_BUCKET = 1_000_000
+# Rows per expansion chunk.
 ROWS_PER_CHUNK = 10_000
 
 
@@ -161,68 +207,58 @@ def _expanded(pieces: DataFrame, cols: Sequence[str], name: str, tasks: int) ->
     return rows.drop("_i")
 
 
-def split_exact(
-    df: DataFrame,
-    sizes,
-    seed: int = 42,
-    name: str = "part",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
+def split_exact(df: DataFrame, sizes, seed: int = 42, name: str = "part", coarse_bits: int = COARSE_BITS, fine_bits: int = FINE_BITS) -> DataFrame:
     """Tag rows with parts of exact sizes, in a seeded shuffled order.
 
     ``sizes(n)`` returns ``[(part, rows), ...]`` summing to at most n; rows
-    beyond the listed parts take the last part's name. Equal rows are first
-    counted together, so a hot group of copies is one row while ranking;
-    distinct rows are ranked by a seeded hash in hash-prefix buckets of about
-    ``rows_per_bucket`` rows, each ranked in its own task, with bucket offsets
-    from a small aggregate. Pieces are then expanded back to rows in chunks
-    spread over tasks. The tags of distinct rows do not depend on partitioning.
+    beyond the listed parts take the last part's name. The order is that of a
+    seeded hash of the row's values, so the tags of distinct rows do not depend on
+    partitioning.
+
+    A histogram of the hashes' first bits shows in which buckets the parts end. Only
+    the rows of those buckets are looked at more closely: they are counted by
+    further bits, and the few distinct rows in the bucket of an end are ranked. All
+    other rows are tagged by their hash where they are, without a shuffle. Equal rows
+    are counted, not ranked one by one, so a part may end inside a large group of copies.
     """
-    from ..session import shared_dir
-
-    spark = df.sparkSession
+    shared_dir(df.sparkSession)
     cols = df.columns
-    shared_dir(spark)
-    # Read three times below; a reliable checkpoint in the shared folder keeps
-    # the input from being recomputed and survives a lost executor.
-    distinct = (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("_m"))
-        .withColumn("_h", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols]))
-        .checkpoint()
-    )
-    stats = distinct.agg(F.count(F.lit(1)).alias("d"), F.sum("_m").alias("n")).first()
-    n_distinct, n = stats["d"], stats["n"] or 0
+    hashed = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols])
+    coarse = F.shiftrightunsigned(hashed, 64 - coarse_bits)
+    fine = F.shiftrightunsigned(hashed, 64 - coarse_bits - fine_bits)
+
+    buckets = sorted(df.groupBy(coarse).count().collect())  # at most 2 ** coarse_bits
+    n = sum(rows for _, rows in buckets)
     plan = sizes(n)
-    bits = max(0, math.ceil(math.log2(max(1, n_distinct) / rows_per_bucket))) if n_distinct else 0
-    bucket = F.shiftrightunsigned("_h", 64 - bits) if bits > 0 else F.lit(0).cast("long")
-    distinct = distinct.withColumn("_b", bucket)
-    per_bucket = sorted(
-        (r["_b"], r["m"]) for r in distinct.groupBy("_b").agg(F.sum("_m").alias("m")).collect()
-    )
-    offsets, running = [], 0
-    for b, m in per_bucket:
-        offsets.append((b, running))
-        running += m
-    offset_df = spark.createDataFrame(offsets, "_b long, _off long") if offsets else spark.createDataFrame([], "_b long, _off long")
-    # At most 2^bits rows, about n / rows_per_bucket: safe to broadcast.
-    ranked = distinct.join(F.broadcast(offset_df), "_b")
-    # Rows are ordered by the hash read as unsigned, which is also the bucket
-    # order, so the ranking is the same for any number of buckets.
+    ends = list(accumulate(rows for _, rows in plan[:-1]))
+    starts = dict(zip([b for b, _ in buckets], accumulate([rows for _, rows in buckets], initial=0)))
+    cut = {b: starts[b] for b, rows in buckets if any(starts[b] < end < starts[b] + rows for end in ends)}
+
+    # A row outside the cut buckets lies behind an end if its bucket starts there or later.
+    behind = [min((b for b, start in starts.items() if start >= end), default=1 << coarse_bits) for end in ends]
+    part = F.lit(plan[0][0])
+    for bucket, (following, _) in zip(behind, plan[1:]):
+        part = F.when(coarse >= bucket, following).otherwise(part)
+    if not cut:
+        return df.select(part.alias(name), *cols)
+    whole = df.filter(~coarse.isin(list(cut))).select(part.alias(name), *cols)
+
+    near = df.filter(coarse.isin(list(cut))).groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    near = near.select("*", coarse.alias("_coarse"), fine.alias("_fine"), hashed.alias("_h")).checkpoint()
+    held = near.groupBy("_coarse", "_fine").agg(F.sum("_m").alias("_rows"))  # at most 2 ** fine_bits per end
+    before = lookup("_coarse", cut) + F.sum("_rows").over(Window.partitionBy("_coarse").orderBy("_fine")) - F.col("_rows")
+    ranked = near.join(F.broadcast(held.select("_fine", before.alias("_before"))), "_fine")
     unsigned = F.col("_h").bitwiseXOR(F.lit(-(1 << 63)))
-    w = Window.partitionBy("_b").orderBy(unsigned, *cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("_start", F.col("_off") + F.sum("_m").over(w) - F.col("_m"))
-
-    # Overlap of [start, start + m) with each part's interval of positions.
-    pieces, lo = [], 0
-    for i, (part, rows) in enumerate(plan):
-        hi = n if i == len(plan) - 1 else lo + rows
-        a = F.greatest(F.col("_start"), F.lit(lo))
-        b = F.least(F.col("_start") + F.col("_m"), F.lit(hi))
-        pieces.append(F.struct(F.lit(part).alias("_p"), F.greatest(b - a, F.lit(0)).alias("_c")))
-        lo = hi
-    tasks = max(1, spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_bucket))
-    return _expanded(ranked.select(*cols, F.inline(F.array(*pieces))), cols, name, tasks)
+    order = Window.partitionBy("_fine").orderBy(unsigned, *cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("_start", F.col("_before") + F.sum("_m").over(order) - F.col("_m"))
+
+    # Overlap of [start, start + m) with each part's positions.
+    pieces = []
+    for (tag, _), low, high in zip(plan, [0, *ends], [*ends, n]):
+        overlap = F.least(F.col("_start") + F.col("_m"), F.lit(high)) - F.greatest(F.col("_start"), F.lit(low))
+        pieces.append(F.struct(F.lit(tag).alias("_p"), F.greatest(overlap, F.lit(0)).alias("_c")))
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    return whole.unionByName(_expanded(ranked.select(*cols, F.inline(F.array(*pieces))), cols, name, tasks))
 
 
 def mlp_split_sizes(test: float = 0.2, validation: float = 0.1):
