@@ -1,9 +1,10 @@
 """Every report of the daily run from one pass over the admissions table.
 
 The reports group the same rows by age band, condition, admission type and
-insurer, and one summarises the whole table. A single grouping-sets aggregate
-computes all of their groups in one scan and one shuffle (partial aggregation
-first, so a hot key costs one row per task); the result has one row per group,
+insurer, and one summarises the whole table. Each row counts once for each of
+these five sets, with only the amount that the set's report is about, and one
+aggregate computes all groups in one scan and one shuffle (partial aggregation
+first, so a hot key costs one row per task). The result has one row per group,
 a few dozen in all, and is materialised once in the shared checkpoint folder.
 Each report is then a projection of those rows, so publishing all of them
 reads the table once instead of once per report.
@@ -18,66 +19,52 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import age_band, age_band_order, share, stay_length
 from ..functions.labels import AGE_BAND_EDGES, CONDITION_BILL_FACTORS
+from ..session import shared_dir
 from .prepare import adjusted_by_condition
 from .reports import MEDIAN_ACCURACY, top_n
 
-KEYS = ("age_group", "_band", "medical_condition", "admission_type", "insurance_provider")
-SETS = {
-    "age": ("age_group", "_band"),
-    "condition": ("medical_condition",),
-    "admission": ("admission_type",),
-    "insurance": ("insurance_provider",),
-    "all": (),
-}
-
-
-def _grouping_id(kept: Sequence[str]) -> int:
-    """``grouping_id()`` of a set: a bit per key, set when the key is rolled up."""
-    n = len(KEYS)
-    return sum(1 << (n - 1 - i) for i, k in enumerate(KEYS) if k not in kept)
-
 
 def report_sections(df: DataFrame, edges: Sequence[int] = AGE_BAND_EDGES, factors=CONDITION_BILL_FACTORS) -> DataFrame:
     """One row per group of every report, from one scan of ``df``.
 
-    Columns: ``set`` (age, condition, admission, insurance or all), the keys,
-    ``rows``, statistics of the bill, the mean stay length and statistics of
-    the condition-adjusted bill.
+    Columns: ``set`` (age, condition, admission, insurance or all), the group's
+    ``label`` and ``band`` (the order of age bands), its number of ``rows`` and the
+    ``total`` of all rows. ``avg``, ``min``, ``max`` and ``median`` are those of the bill, or
+    for the whole table of the condition-adjusted bill; ``stay`` is the mean stay
+    length. A set lacks the figures that its report does not show.
     """
-    from ..session import shared_dir
-
     shared_dir(df.sparkSession)
-    data = df.select(
-        age_band("age", edges).alias("age_group"),
-        age_band_order("age", edges).alias("_band"),
-        "medical_condition",
-        "admission_type",
-        "insurance_provider",
-        "billing_amount",
-        stay_length("date_of_admission", "discharge_date").alias("_stay"),
-        adjusted_by_condition(factors=factors).alias("_adjusted"),
-    )
-    bill, adjusted = F.col("billing_amount"), F.col("_adjusted")
-    grouped = data.groupingSets([list(v) for v in SETS.values()], *KEYS).agg(
+    bill, stay = F.col("billing_amount"), stay_length("date_of_admission", "discharge_date")
+
+    def counted(name: str, label, band=None, amount=None, ranked=True, stay=None):
+        """What a row adds to its group of one set."""
+        return F.struct(
+            F.lit(name).alias("set"),
+            F.lit(label).cast("string").alias("label"),
+            F.lit(band).cast("int").alias("band"),
+            F.lit(amount).cast("double").alias("amount"),
+            F.lit(amount if ranked else None).cast("double").alias("ranked"),
+            F.lit(stay).cast("double").alias("stay"),
+        )
+
+    sets = [
+        counted("age", age_band("age", edges), age_band_order("age", edges)),
+        counted("condition", F.col("medical_condition"), amount=bill, ranked=False),
+        counted("admission", F.col("admission_type"), amount=bill, stay=stay),
+        counted("insurance", F.col("insurance_provider"), amount=bill),
+        counted("all", None, amount=adjusted_by_condition(factors=factors)),
+    ]
+    grouped = df.select(F.inline(F.array(*sets))).groupBy("set", "label", "band").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg(bill).alias("bill_avg"),
-        F.min(bill).alias("bill_min"),
-        F.max(bill).alias("bill_max"),
-        F.percentile_approx(bill, 0.5, MEDIAN_ACCURACY).alias("bill_median"),
-        F.avg("_stay").alias("stay_avg"),
-        F.avg(adjusted).alias("adjusted_avg"),
-        F.min(adjusted).alias("adjusted_min"),
-        F.max(adjusted).alias("adjusted_max"),
-        F.percentile_approx(adjusted, 0.5, MEDIAN_ACCURACY).alias("adjusted_median"),
-        F.grouping_id().alias("_gid"),
+        F.avg("amount").alias("avg"),
+        F.min("amount").alias("min"),
+        F.max("amount").alias("max"),
+        F.percentile_approx("ranked", 0.5, MEDIAN_ACCURACY).alias("median"),
+        F.avg("stay").alias("stay"),
     )
-    tag = None
-    for name, kept in SETS.items():
-        hit = F.col("_gid") == _grouping_id(kept)
-        tag = F.when(hit, F.lit(name)) if tag is None else tag.when(hit, F.lit(name))
-    total = F.max(F.when(F.col("_gid") == _grouping_id(()), F.col("rows"))).over(Window.partitionBy())
+    total = F.max(F.when(F.col("set") == "all", F.col("rows"))).over(Window.partitionBy())
     # A few dozen rows, read by every report below: materialise them once.
-    return grouped.withColumn("set", tag).withColumn("total", total).drop("_gid").checkpoint()
+    return grouped.withColumn("total", total).checkpoint()
 
 
 def _of(sections: DataFrame, name: str) -> DataFrame:
@@ -85,15 +72,15 @@ def _of(sections: DataFrame, name: str) -> DataFrame:
 
 
 def age_distribution(sections: DataFrame) -> DataFrame:
-    rows = _of(sections, "age").orderBy("_band")
-    return rows.select("age_group", F.col("rows").alias("patient_count"), share("rows", "total").alias("percentage"))
+    rows = _of(sections, "age").orderBy("band")
+    return rows.select(F.col("label").alias("age_group"), F.col("rows").alias("patient_count"), share("rows", "total").alias("percentage"))
 
 
 def top_conditions(sections: DataFrame, n: int = 10) -> DataFrame:
     rows = _of(sections, "condition").select(
-        F.col("medical_condition").alias("disease_name"),
+        F.col("label").alias("disease_name"),
         F.col("rows").alias("patient_count"),
-        F.round("bill_avg", 2).alias("avg_billing"),
+        F.round("avg", 2).alias("avg_billing"),
         share("rows", "total").alias("percentage"),
     )
     return top_n(rows, "patient_count", "disease_name", n)
@@ -101,33 +88,35 @@ def top_conditions(sections: DataFrame, n: int = 10) -> DataFrame:
 
 def admission_stats(sections: DataFrame) -> DataFrame:
     return _of(sections, "admission").select(
-        "admission_type",
+        F.col("label").alias("admission_type"),
         F.col("rows").alias("count"),
-        F.round("stay_avg", 1).alias("avg_length_of_stay"),
+        F.round("stay", 1).alias("avg_length_of_stay"),
         share("rows", "total").alias("percentage"),
     )
 
 
 def admission_mix(sections: DataFrame) -> DataFrame:
     return _of(sections, "admission").select(
-        "admission_type", F.col("rows").alias("counts"), share("rows", "total", 1, multiply_first=False).alias("percentages")
+        F.col("label").alias("admission_type"),
+        F.col("rows").alias("counts"),
+        share("rows", "total", 1, multiply_first=False).alias("percentages"),
     )
 
 
-def _breakdown_rows(sections: DataFrame, name: str, tag: str, key: str) -> DataFrame:
+def _breakdown_rows(sections: DataFrame, name: str, tag: str) -> DataFrame:
     return _of(sections, name).select(
         F.lit(tag).alias("section"),
-        F.col(key).alias("category"),
-        F.col("bill_min").alias("min"),
-        F.col("bill_max").alias("max"),
-        F.round("bill_avg", 2).alias("avg"),
-        F.col("bill_median").alias("median"),
+        F.col("label").alias("category"),
+        "min",
+        "max",
+        F.round("avg", 2).alias("avg"),
+        "median",
     )
 
 
 def billing_breakdown(sections: DataFrame) -> DataFrame:
-    return _breakdown_rows(sections, "admission", "BY_ADMISSION", "admission_type").unionByName(
-        _breakdown_rows(sections, "insurance", "BY_INSURANCE", "insurance_provider")
+    return _breakdown_rows(sections, "admission", "BY_ADMISSION").unionByName(
+        _breakdown_rows(sections, "insurance", "BY_INSURANCE")
     )
 
 
@@ -140,10 +129,10 @@ def billing_summary(sections: DataFrame) -> DataFrame:
     rows = _of(sections, "all")
     return rows.agg(
         F.coalesce(F.max("rows"), F.lit(0)).cast("bigint").alias("total_patients"),
-        F.max("adjusted_avg").alias("avg"),
-        F.max("adjusted_min").alias("min"),
-        F.max("adjusted_max").alias("max"),
-        F.max("adjusted_median").alias("median"),
+        F.max("avg").alias("avg"),
+        F.max("min").alias("min"),
+        F.max("max").alias("max"),
+        F.max("median").alias("median"),
     )
 
 
