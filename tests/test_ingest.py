@@ -119,3 +119,13 @@ def test_csv_files_read_like_parsed_lines(spark, scale):
     from_lines = uploads.typed_admissions(lines)
     assert from_files.count() == from_lines.count()
     assert from_files.exceptAll(from_lines).count() == 0
+
+
+def test_long_upload_files_are_written_in_parts(spark, tmp_path):
+    lines = spark.read.parquet(f"{data_dir('odd')}/upload_lines.parquet")
+    whole = uploads.write_upload_files(lines, str(tmp_path / "whole"))
+    parts = uploads.write_upload_files(lines, str(tmp_path / "parts"), lines_per_part=90)
+    files = [len(list(f.glob("*.txt"))) for f in (tmp_path / "parts").glob("file_name=*")]
+    assert max(files) > 3
+    read = [sorted(map(repr, uploads.read_admissions_csv(spark, folder).collect())) for folder in (whole, parts)]
+    assert read[0] == read[1] and len(read[0]) > 100

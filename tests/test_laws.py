@@ -209,3 +209,10 @@ def test_report_bundle_sections(spark, sf001):
     con = duck_for(sf001)
     want = con.execute(reference.load("age_series")).fetchall()
     assert_same_rows([tuple(run.age_distribution)], want)
+
+
+def test_returned_events_equal_those_of_a_json_sink(spark, tmp_path):
+    sink = str(tmp_path / "topic")
+    events = live.publish_admission_events(spark, data_dir("sf0.001"), sink, fmt="json")
+    sent = sorted(r["value"] for r in spark.read.json(sink).collect())
+    assert sorted(r["value"] for r in events.collect()) == sent and sent

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,12 +138,13 @@ def publish_admission_events(
     """Publish every admission as a masked JSON event and return what was sent.
 
     Without a ``sink`` the events go to a fresh text folder below the shared
-    folder. For a file sink the result is read back from it, so it holds
-    exactly the records sent, publish time included.
+    folder. All events carry the time at which publishing began, so the result has
+    exactly the records sent, whatever the sink. A text folder is read back.
     """
     from ..session import scratch_path
 
-    out = admission_events(read_table(spark, base_dir, "admissions"))
+    began = F.lit(datetime.now(timezone.utc))
+    out = admission_events(read_table(spark, base_dir, "admissions"), began)
     if sink is None:
         sink, fmt = scratch_path(spark, "admission-events"), "text"
     send_events(out, sink, fmt, options)

@@ -160,13 +160,26 @@ def faulty_lines(upload_lines: DataFrame) -> DataFrame:
     return judged.select("file_name", "line_no", "line", found.alias("faults")).filter(F.size("faults") > 0)
 
 
-def write_upload_files(upload_lines: DataFrame, folder: str) -> str:
+def write_upload_files(upload_lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> str:
     """Write upload lines back out as CSV files, one folder per upload file.
 
-    Lines of a file go to one task in line order; files spread over tasks.
+    A file of more than ``lines_per_part`` lines is written by several tasks as
+    several parts, each a range of its lines below a copy of its header. So whoever
+    reads the folder and skips the header of every part sees one file.
     """
+    tasks = int(upload_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    longest = upload_lines.agg(F.max("line_no")).first()[0] or 0
+    size = max(lines_per_part, -(-longest // tasks))  # so that no task gets two parts of a file
+    part = F.greatest(F.floor((F.col("line_no") - 2) / size), F.lit(0)).cast("int").alias("part")
+    lines = upload_lines.select("file_name", "line_no", "line", part)
+    if longest > size + 1:
+        long_files = lines.groupBy("file_name").agg(F.max("part").alias("last")).filter("last > 0")
+        headers = lines.filter("line_no = 1").drop("part").join(long_files, "file_name")
+        further = F.explode(F.sequence(F.lit(1), "last")).alias("part")
+        lines = lines.unionByName(headers.select("file_name", "line_no", "line", further))
+    task = F.pmod(F.xxhash64("file_name") + F.col("part"), F.lit(tasks)).cast("int")
     (
-        upload_lines.repartition("file_name")
+        lines.repartitionById(tasks, task)
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
         .write.mode("overwrite")
