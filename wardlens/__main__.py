@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from .plans import ingest, live, nightly, publishing, reports, streams, training
+from .plans import history, ingest, live, nightly, publishing, reports, streams, training
 
-MODULES = (reports, live, ingest, publishing, streams, training, nightly)
+MODULES = (reports, history, live, ingest, publishing, streams, training, nightly)
 
 
 def jobs() -> dict:

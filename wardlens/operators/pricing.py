@@ -148,15 +148,20 @@ def _blended(prices: Mapping[str, float], base_share: float, live_share: float)
     return F.when(live.isNotNull(), F.lit(base_share) * base + F.lit(live_share) * live).otherwise(base)
 
 
-def service_value() -> Column:
-    """The service's estimate from ``medical_condition``, ``_live``, ``age`` and ``gender``."""
-    age, value = F.col("age"), _blended(ESTIMATE_BASE_PRICES, 0.95, 0.05)
+def for_patient(value: Column) -> Column:
+    """A price as the service charges it for the patient's ``age`` and ``gender``."""
+    age = F.col("age")
     value = F.when(age < 12, value * F.lit(0.55)).when(
         age > 65, value * (F.lit(1.0) + F.lit(0.015) * (age - F.lit(65)))
     ).otherwise(value)
     return F.when(F.col("gender") == F.lit("Female"), value * F.lit(0.96)).otherwise(value)
 
 
+def service_value() -> Column:
+    """The service's estimate from ``medical_condition``, ``_live``, ``age`` and ``gender``."""
+    return for_patient(_blended(ESTIMATE_BASE_PRICES, 0.95, 0.05))
+
+
 def offline_value() -> Column:
     """The dashboard's offline estimate from ``medical_condition``, ``_live`` and
     ``age``; a NULL age has no effect."""
