@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 from collections import defaultdict
@@ -281,6 +282,36 @@ def test_names_of_wrappers_do_not_hide_the_article(start):
     assert html_text.main_text(page) == "\n".join(["The title", *said])
 
 
+STORY = [f"This is paragraph {i} of the story, and it tells a little more than the one before." for i in range(4)]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div>This site uses cookies. Accept all</div><div><h1>The title</h1>{}</div>",
+        "<article><h1>The title</h1>{}</article><article><p>I was there too, and I saw it all quite differently.</article>",
+        "<form action='/'><div><a href='/'>Home</a></div><div><h1>The title</h1>{}</div></form>",
+        "<main><h1>The title</h1>{}<article><p>A reader says that this is all wrong.</article></main>",
+    ],
+)
+def test_notices_comments_and_forms_around_a_story(page):
+    assert html_text.main_text(page.format("".join(f"<p>{p}</p>" for p in STORY))) == "\n".join(["The title", *STORY])
+
+
+def test_neighbours_decide_where_a_block_alone_misleads():
+    page = f"<div><a href='/'>Home</a></div><div><h1>The title</h1><p>{STORY[0]}<p><a href='/x'>See here</a><p>{STORY[1]}</div>"
+    blocks = html_text.text_blocks(page)
+    assert html_text.content_score(blocks[3]) < 0
+    assert html_text.main_text(page) == "\n".join(["The title", STORY[0], "See here", STORY[1]])
+
+
+def test_pages_of_many_blocks_take_linear_time():
+    page = "".join(f"<p>{STORY[0] if i % 3 else '<a>x</a>'}</p>" for i in range(10_000))
+    start = time.perf_counter()
+    html_text.main_text(page)
+    assert time.perf_counter() - start < 3
+
+
 def test_minimum_cut_is_minimal():
     r = random.Random(4)
     for _ in range(200):

@@ -5,14 +5,17 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .page_examples import PAGES
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z!?][^>]*>", re.DOTALL
 )
@@ -34,12 +37,23 @@ OUTSIDE_WORDS = {
     "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "reply", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
-INSIDE = {"article", "main"}
 INSIDE_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# What such a name costs, alone and beside another name that speaks for the article.
-NAMED, DISPUTED = 10.0, 5.0
+# How much such a name says, alone and beside another name that speaks for the article.
+NAMED, DISPUTED = 1.0, 0.5
+# Words of notices and page furniture in English, German, French and Spanish.
+NOTICE = re.compile(
+    r"\b(?:cookies?|newsletter|subscribe|copyright|privacy|advertisement|consent|accept|abonnieren|datenschutz|impressum|anzeige"
+    r"|akzeptieren|abonnez|confidentialité|publicité|accepter|suscríbete|privacidad|publicidad|aceptar)\b|©",
+    re.IGNORECASE,
+)
+# How firmly the costs keep to zero where the labelled blocks say little.
+SHRINKAGE = 0.3
+# Cost of different labels for neighbours in one container or article, and for others.
+TOGETHER, APART = 2.0, 0.2
+# Flows below this are rounding errors.
+TINY = 1e-9
 
 
 @dataclass
@@ -49,19 +63,21 @@ class Block:
     text: str
     linked: int
     parent: int
-    outside: int
-    inside: int
     heading: bool
-    named: float = 0.0
+    place: _Element | None = None
 
 
 @dataclass
 class _Element:
-    """A container, the number of the one around it, and what its names cost."""
+    """A container and the number of the one around it. ``inside`` and the marks
+    after it hold for all text below."""
 
     above: int
+    name: str
     named: float
-    article: bool
+    inside: bool = False
+    outside: bool = False
+    other: bool = False
     title: bool = False
     length: int = 0
 
@@ -70,70 +86,74 @@ class _Element:
 class _Place:
     name: str
     number: int
-    outside: int
-    inside: int
     hidden: bool = False
 
 
 @dataclass
 class _Reader:
     blocks: list[Block] = field(default_factory=list)
-    places: list[_Place] = field(default_factory=lambda: [_Place("", 0, 0, 0)])
+    places: list[_Place] = field(default_factory=lambda: [_Place("", 0)])
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     heading: bool = False
-    elements: list[_Element] = field(default_factory=lambda: [_Element(0, 0.0, False)])
-    article: bool = False
+    elements: list[_Element] = field(default_factory=lambda: [_Element(0, "", 0.0)])
 
     def close_block(self) -> None:
         if self.pieces:
             text = " ".join(html.unescape("".join(self.pieces)).split())
             if text:
-                p = self.places[-1]
-                self.blocks.append(Block(text, self.linked, p.number, p.outside, p.inside, self.heading))
+                self.blocks.append(Block(text, self.linked, self.places[-1].number, self.heading))
         self.pieces, self.linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
-        above = self.places[-1]
-        outside, inside = above.outside, above.inside
         named = 0.0
         names = [x for m in NAMES.finditer(attributes) for x in (m[1] or m[2] or m[3] or "").split()] if attributes else []
         words = [{w.lower() for w in WORDS.findall(x)} for x in names] if name not in ("html", "body") else []
-        against = any(w & OUTSIDE_WORDS for w in words)
         favour = any(w & INSIDE_WORDS and not w & OUTSIDE_WORDS for w in words)
-        if against:
+        if any(w & OUTSIDE_WORDS for w in words):
             named = DISPUTED if favour else NAMED
-        if name in OUTSIDE or name == "header" and not inside:
-            outside += 1
-        elif name in INSIDE or favour:
-            inside += 1
-        # Later articles may be comments or teasers.
-        article = name == "main" or name == "article" and not self.article
-        self.article |= name == "article"
-        self.elements.append(_Element(above.number, named, article))
-        self.places.append(_Place(name, len(self.elements) - 1, outside, inside))
-
-    def weigh_names(self) -> None:
-        """Adds up what the names around each block cost. Names do not count on
-        elements with the article, or with the title and most of the text."""
+        self.elements.append(_Element(self.places[-1].number, name, named, inside=favour or name == "main"))
+        self.places.append(_Place(name, len(self.elements) - 1))
+
+    def settle(self) -> None:
+        """Works out what the elements around each block say about it.
+
+        The article is the outermost ``article`` element with a title or, next,
+        the most text; others are comments or teasers. A small one without the
+        page's title is a comment too. Names and tags that speak
+        against the article do not count on elements that hold it, or that hold
+        the title and most of the text.
+        """
         elements = self.elements
         for b in self.blocks:
             elements[b.parent].length += len(b.text)
         for e in reversed(elements[1:]):
+            elements[e.above].length += e.length
+            elements[e.above].title |= e.title
+        nested, articles = [False] * len(elements), []
+        for i, e in enumerate(elements[1:], 1):
+            nested[i] = nested[e.above] or elements[e.above].name == "article"
+            if e.name == "article" and not nested[i]:
+                articles.append(i)
+        article = max(articles, key=lambda i: (elements[i].title, elements[i].length), default=0)
+        if elements[0].title and not elements[article].title and 2 * elements[article].length < elements[0].length:
+            article = 0
+        holders, i = set(), article
+        while i:
+            holders.add(i)
+            i = elements[i].above
+        for i, e in enumerate(elements[1:], 1):
             above = elements[e.above]
-            above.length += e.length
-            above.article |= e.article
-            above.title |= e.title
-        for e in elements[1:]:
-            if e.article or e.title and 2 * e.length > elements[0].length:
-                e.named = 0.0
-            e.named += elements[e.above].named
+            holds = i in holders or e.title and 2 * e.length > elements[0].length
+            e.inside |= above.inside or i == article
+            e.other = above.other or e.name == "article" and i != article
+            e.outside = above.outside or not holds and (e.name in OUTSIDE or e.name == "header" and not e.inside)
+            e.named = above.named + (0.0 if holds else e.named)
         for b in self.blocks:
-            b.named = elements[b.parent].named
+            b.place = elements[b.parent]
 
     def hide(self, name: str) -> None:
-        above = self.places[-1]
-        self.places.append(_Place(name, above.number, above.outside, above.inside, True))
+        self.places.append(_Place(name, self.places[-1].number, True))
 
     def close(self, name: str) -> None:
         for i in range(len(self.places) - 1, 0, -1):
@@ -182,28 +202,62 @@ def text_blocks(page: str) -> list[Block]:
     if not reader.places[-1].hidden:
         reader.pieces.append(page[at:])
     reader.close_block()
-    reader.weigh_names()
+    reader.settle()
     return reader.blocks
 
 
+def features(b: Block) -> list[float]:
+    """What the classifier sees of a block: its text, and the elements around it."""
+    size, place = len(b.text), b.place
+    return [
+        1.0,
+        max(-2.0, min(2.0, math.log(size / 40))),
+        float(b.text[-1] in ".!?:;\"'»”"),
+        b.linked / size,
+        float(b.heading),
+        len(NOTICE.findall(b.text)) / math.sqrt(b.text.count(" ") + 1),
+        float(place.outside),
+        float(place.other),
+        min(place.named, 2.0),
+    ]
+
+
+@lru_cache(maxsize=1)
+def block_weights() -> tuple[float, ...]:
+    """Logistic regression over the labelled blocks of the example pages."""
+    rows, labels = [], []
+    for page in PAGES:
+        for b in text_blocks(page):
+            labels.append(b.text.startswith("+"))
+            b.text = b.text.removeprefix("+")
+            rows.append(features(b))
+    x, y = np.array(rows), np.array(labels, float)
+    weights = np.zeros(x.shape[1])
+    for _ in range(25):  # Newton's method
+        p = 1 / (1 + np.exp(-x @ weights))
+        slope = x.T @ (y - p) - SHRINKAGE * weights
+        weights += np.linalg.solve((x.T * (p * (1 - p))) @ x + SHRINKAGE * np.eye(len(weights)), slope)
+    return tuple(weights.tolist())
+
+
 def content_score(b: Block) -> float:
-    """Log-odds that a block belongs to the article, from its own features."""
-    if b.outside:
-        return -12.0
-    links = b.linked / max(len(b.text), 1)
-    sentence = b.text[-1] in ".!?:;\"'»”"
-    return 6.0 * (b.inside > 0) + 0.8 * math.log(len(b.text) / 40) + sentence + 1.5 * b.heading - 5.0 * links - b.named
+    """Log-odds that a block belongs to the article, on its own: the difference
+    between the costs of its two labels."""
+    return sum(w * x for w, x in zip(block_weights(), features(b)))
 
 
 def neighbours(blocks: list[Block]) -> list[tuple[int, int, float]]:
-    """Smoothness edges: blocks that follow each other, and blocks that are
-    next to each other within one container of the page."""
-    edges = [(i - 1, i, 1.0 if blocks[i - 1].parent == blocks[i].parent else 0.3) for i in range(1, len(blocks))]
+    """Smoothness edges: blocks that follow each other, the more so in one
+    container, and blocks that are next to each other within one container or
+    within the article."""
+    edges = [(i - 1, i, TOGETHER if blocks[i - 1].parent == blocks[i].parent else APART) for i in range(1, len(blocks))]
     last: dict[int, int] = {}
     for i, b in enumerate(blocks):
-        if b.parent in last and last[b.parent] < i - 1:
-            edges.append((last[b.parent], i, 0.5))
-        last[b.parent] = i
+        article = b.place.inside and not (b.place.outside or b.place.other or b.place.named)
+        for group in (b.parent, -1) if article else (b.parent,):
+            if group in last and (group < 0 or last[group] < i - 1):
+                edges.append((last[group], i, TOGETHER))
+            last[group] = i
     return edges
 
 
@@ -236,31 +290,34 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
 
 def _max_flow(nodes: list[int], scores: list[float], near: list[dict[int, float]]) -> list[bool]:
-    """Whether each node stays on the source's side of a minimum cut."""
-    source, sink = -1, -2
-    room: dict[int, dict[int, float]] = {source: {}, sink: {}} | {i: dict(near[i]) for i in nodes}
-    for i in nodes:
-        a, b, w = (source, i, scores[i]) if scores[i] > 0 else (i, sink, -scores[i])
-        room[a][b] = w
-        room[b][a] = 0.0
+    """Whether each node stays on the source's side of a minimum cut.
+
+    Positive scores are flow to send and negative ones are flow to take. Each
+    wave moves what a node holds one step closer to the nearest taker, from the
+    farthest nodes on. Nodes that no longer reach a taker are the source's side.
+    """
+    held = {i: scores[i] for i in nodes}
+    room = {i: dict(near[i]) for i in nodes}
     while True:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
-            a = queue.popleft()
-            for b, w in room[a].items():
-                if w > 1e-9 and b not in came:
-                    came[b] = a
-                    queue.append(b)
-        if sink not in came:
-            return [i in came for i in nodes]
-        path, b = [], sink
-        while b != source:
-            path.append((came[b], b))
-            b = came[b]
-        flow = min(room[a][b] for a, b in path)
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+        order = [i for i in nodes if held[i] < -TINY]
+        steps = dict.fromkeys(order, 0)
+        for b in order:  # grows on the way
+            for a in room[b]:
+                if a not in steps and room[a][b] > TINY:
+                    steps[a] = steps[b] + 1
+                    order.append(a)
+        if all(held[i] <= TINY for i in order):
+            return [i not in steps for i in nodes]
+        for a in reversed(order):
+            for b, free in room[a].items():
+                if held[a] <= TINY:
+                    break
+                if free > TINY and steps.get(b) == steps[a] - 1:
+                    flow = min(held[a], free)
+                    held[a] -= flow
+                    held[b] += flow
+                    room[a][b] -= flow
+                    room[b][a] += flow
 
 
 def main_text(page: str | None) -> str:
