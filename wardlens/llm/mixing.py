@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import sized, stored
 
+log = logging.getLogger(__name__)
+
 OTHER = "other"
 
 # Topics by what a text contains; the first pattern that occurs decides.
@@ -51,7 +55,8 @@ def fit_weights(
     they stay in Spark, one row each with the tokens of its pairs. A round rakes
     the sources to their targets, adds up the pairs and then rakes these few sums
     to the language and topic shares. Values without any tokens are left out of
-    the targets.
+    the targets. Shares that contradict each other, such as a source whose only
+    language has a share of zero, can't all be met; a warning then tells how far off they are.
     """
     pairs = [(a, b) for a in languages for b in topics]
     index = F.create_map(*[F.lit(x) for i, (a, b) in enumerate(pairs) for x in (f"{a}\n{b}", i)])
@@ -64,7 +69,8 @@ def fit_weights(
     def scaled() -> DataFrame:
         factor = F.array(*[F.lit(float(f)) for f in factors.ravel()])
         mass = F.aggregate("pairs", F.lit(0.0), lambda s, c: s + c["tokens"] * F.get(factor, c["pair"]))
-        return by_source.withColumn("scale", F.col("target") / F.lit(total) / mass)
+        # A source whose pairs all have a share of zero is left out.
+        return by_source.withColumn("mass", mass).withColumn("scale", F.when(F.col("mass") > 0, F.col("target") / total / F.col("mass")).otherwise(0.0))
 
     for _ in range(rounds):
         each = scaled().select("scale", F.explode("pairs").alias("c"))
@@ -83,6 +89,8 @@ def fit_weights(
             mass, factors = mass * ratio, factors * ratio
         if error < tolerance:
             break
+    else:
+        log.warning("weights miss a language or topic share by %.4f after %d rounds", error, rounds)
     return stored(scaled().select("_source", "scale")), factors
 
 
@@ -93,8 +101,8 @@ def calibrate(cells: DataFrame, weight: Column, share: float) -> float:
     Each pass tries a grid of multipliers at once over the cells.
     """
     cells = stored(cells.select("tokens", weight.alias("w")))
-    top, total = cells.agg(F.max(F.lit(1.0) / F.col("w")), F.sum("tokens")).collect()[0]
-    if not total:
+    top, total = cells.agg(F.max(F.when(F.col("w") > 0, 1.0 / F.col("w"))), F.sum("tokens")).collect()[0]
+    if not total or not top:
         return 1.0
     low, high = 0.0, top
     for _ in range(6):
@@ -124,9 +132,10 @@ def mix(
     ``other`` for all further values and NULL. Each document is then kept with
     probability min(1, c * weight), with c set so that ``share`` of all tokens
     remains; a group whose probability reaches 1 stays whole and may fall short
-    of its target. The draw is a seeded hash of ``doc_id``, so equal ids
-    share their fate and a repeated run agrees. Documents without words have
-    weight 1. Input columns with the names of new ones are replaced.
+    of its target; :func:`shares` tells by how much. A share of 0 drops all that
+    it names. The draw is a seeded hash of ``doc_id``, so equal ids share their
+    fate and a repeated run agrees. Rows without an id are drawn one by one, by
+    their place in the input. Documents without words have weight 1. Input columns with the names of new ones are replaced.
     """
     languages, topic_shares = languages or LANGUAGE_SHARES, topic_shares or TOPIC_SHARES
     topics = TOPICS if topics is None else topics
@@ -139,11 +148,27 @@ def mix(
     weight = F.coalesce(F.col("scale") * factor[F.concat_ws("\n", "_lang", "_topic")] * F.lit(float(total)), F.lit(1.0))
     sources = sized(sources)
     c = calibrate(cells.filter("tokens > 0").join(sources, "_source", "left"), weight, share)
-    draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id"), F.lit(0)), F.lit(seed)), F.lit(2**53)) / F.lit(float(2**53))
+    hashed = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**53)) / F.lit(float(2**53))
+    rows = rows.withColumn("_draw", F.when(F.col("doc_id").isNull(), F.rand(seed)).otherwise(hashed))
     new = ["topic", "n_tokens", "weight", "probability", "kept"]
     plain = [x for x in documents.columns if x not in new]
     weighted = rows.join(sources, "_source", "left").select(
-        *plain, F.col("_topic").alias("topic"), F.col("_tokens").alias("n_tokens"), weight.alias("weight")
+        *plain, F.col("_topic").alias("topic"), F.col("_tokens").alias("n_tokens"), weight.alias("weight"), "_draw"
     )
     weighted = weighted.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * c))
-    return weighted.withColumn("kept", draw < F.col("probability"))
+    return weighted.withColumn("kept", F.col("_draw") < F.col("probability")).drop("_draw")
+
+
+def shares(mixed: DataFrame) -> DataFrame:
+    """How the result of :func:`mix` is made up: for each ``value`` of each
+    ``marginal`` (source, lang, topic) its share of all tokens, of the weighted
+    ones, which is its target unless the targets contradict each other, and of
+    those expected in the sample and found there."""
+    tokens, weighted = F.col("n_tokens").cast("double"), F.col("n_tokens") * F.col("weight")
+    sums = {"before": tokens, "target": weighted, "expected": tokens * F.col("probability"), "sampled": F.when(F.col("kept"), tokens).otherwise(0.0)}
+    names = ["source", "lang", "topic"]
+    counted = stored(mixed.groupBy(*names).agg(*[F.sum(x).alias(n) for n, x in sums.items()]))
+    total = counted.agg(*[F.sum(n).alias(n) for n in sums]).first()
+    value = F.explode(F.array(*[F.struct(F.lit(n).alias("marginal"), F.col(n).alias("value")) for n in names])).alias("m")
+    by_value = counted.select(value, *sums).groupBy("m.marginal", "m.value").agg(*[F.sum(n).alias(n) for n in sums])
+    return by_value.select("marginal", "value", *[F.try_divide(n, F.lit(total[n])).alias(n) for n in sums])
