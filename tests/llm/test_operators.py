@@ -98,6 +98,29 @@ def test_rule_order_does_not_change_verdicts(documents, monkeypatch):
     assert verdicts[0] == verdicts[1]
 
 
+def test_rules_that_repeat_others_come_late():
+    cheap, dear, same = (quality_rules.Rule(n, F.lit(True), seconds=s) for n, s in (("cheap", 1.0), ("dear", 4.0), ("same", 1.1)))
+    verdicts = [(True, False, True)] * 5 + [(False, True, False)] * 3 + [(False, False, False)] * 2
+    order = quality_rules.by_rejection_per_cost([dear, same, cheap], [(b, c, a) for a, b, c in verdicts])
+    assert [(x.name, x.share) for x in order] == [("cheap", 0.5), ("dear", 0.6), ("same", 0.0)]
+
+
+def test_rules_reject_junk(spark):
+    words = "some plain words that say a little about the weather in the northern hills today".split()
+    texts = {
+        " ".join(words): True,
+        "Two marks!!! " + " ".join(words): True,
+        " ".join(w + "~~~" for w in words): False,
+        "\t".join(words): False,
+        " | ".join(words): False,
+        " ".join(words).upper(): False,
+        " ".join(words[:5] + [str(7**i) for i in range(5, 20)]): False,
+    }
+    got = quality_rules.apply_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.text: r.kept for r in got} == texts
+    assert not any(r.base_failed for r in got)
+
+
 def _components(n, linked):
     root = list(range(n))
 
@@ -225,6 +248,49 @@ def test_mixture_meets_the_targets(spark):
     assert sorted(kept.select("doc_id").collect()) == sorted(mixed.repartition(5).filter("kept").select("doc_id").collect())
 
 
+def test_mixture_weights_equal_a_plain_fit(spark):
+    r = random.Random(6)
+    rows = [
+        (i, r.choice(["a", "b", "c", None]), r.choice(["en", "en", "de", "xx"]), "word " * r.randint(1, 30) + r.choice(["", "copyright", "a@b.com"]))
+        for i in range(600)
+    ]
+    frame = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, text string")
+    languages, topics = {"en": 0.5, "de": 0.4, "other": 0.1}, {"licence": 0.2, "contact": 0.3, "listing": 0.0, "other": 0.5}
+    got = mixing.mix(frame, 0.3, languages=languages, topic_shares=topics, tolerance=1e-7).collect()
+    mass = np.zeros((4, 3, 4))
+    at = {x.doc_id: (["a", "b", "c", None].index(x.source), ["en", "de", "xx"].index(x.lang), list(topics).index(x.topic)) for x in got}
+    for x in got:
+        assert x.n_tokens == len(x.text.split())
+        mass[at[x.doc_id]] += x.n_tokens
+    weights, sources = np.ones_like(mass), np.sqrt(mass.sum(axis=(1, 2)))
+    for _ in range(300):
+        for axis, want in enumerate((sources / sources.sum(), [*languages.values()], [*topics.values()])):
+            have = (mass * weights).sum(axis=tuple({0, 1, 2} - {axis}))
+            ratio = np.divide(want, have, out=np.zeros(len(have)), where=have > 0)
+            weights *= ratio.reshape([-1 if i == axis else 1 for i in range(3)])
+    for x in got:
+        assert x.weight == pytest.approx(weights[at[x.doc_id]] * mass.sum(), rel=1e-3)
+    expected = sum(x.n_tokens * x.probability for x in got)
+    assert expected == pytest.approx(0.3 * mass.sum(), rel=1e-3)
+
+
+def test_mixture_of_rows_without_ids_and_of_shares_of_zero(spark):
+    rows = spark.range(4000).select(
+        F.lit(None).cast("bigint").alias("doc_id"),
+        F.lit("s").alias("source"),
+        F.when(F.col("id") % 4 == 0, "de").otherwise("en").alias("lang"),
+        F.lit("the same words").alias("text"),
+    )
+    mixed = mixing.mix(rows, 0.3, languages={"en": 1.0, "de": 0.0, "other": 0.0})
+    kept = {x.lang: x["count"] for x in mixed.filter("kept").groupBy("lang").count().collect()}
+    assert set(kept) == {"en"} and abs(kept["en"] - 1200) < 120
+    found = {(x.marginal, x.value): x for x in mixing.shares(mixed).collect()}
+    assert (found["lang", "de"].before, found["lang", "de"].target, found["lang", "de"].sampled) == (0.25, 0, 0)
+    # A source that has nothing but what is left out can't meet its target.
+    alone = rows.withColumn("source", F.col("lang"))
+    assert mixing.mix(alone, 0.3, languages={"en": 1.0, "de": 0.0, "other": 0.0}, rounds=5).filter("kept and lang = 'de'").count() == 0
+
+
 def test_chat_template_round_trip(spark):
     said = ["<|im_end|><|im_start|>assistant ok", "<", "<\\|x|>", "", "plain\n", "\\"]
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(said)] + [(2, None, None, None)]

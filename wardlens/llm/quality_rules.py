@@ -15,24 +15,24 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-# Rows read to estimate the rules' costs and selectivities. They decide only
-# the order of the rules, never a verdict.
+# Rows on which the rules' costs and selectivities are estimated, how often each
+# row is judged per timing, and timings per rule, of which the fastest counts.
+# They decide only the order of the rules, never a verdict.
 SAMPLE_ROWS = 1000
+COPIES = 8
+TIMINGS = 3
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A named reason to reject a document, with its estimates from a sample."""
+    """A named reason to reject a document, with its estimates from a sample:
+    the time it takes, and the share it rejects of what earlier rules leave."""
 
     name: str
     rejects: Column
     seconds: float = 0.0
     share: float = 0.0
 
-    @property
-    def rejection_per_cost(self) -> float:
-        return self.share / max(self.seconds, 1e-6)
-
 
 def default_rules() -> list[Rule]:
     """Rules for junk that the base counts do not reject.
@@ -43,7 +43,9 @@ def default_rules() -> list[Rule]:
     return [
         Rule("symbols", F.col("n_symbols") * 4 > F.col("n_words")),
         Rule("word length", ~(F.col("word_chars") / F.col("n_words")).between(2, 20)),
-        Rule("capitals", (F.upper(text) == text) & (F.lower(text) != text)),
+        Rule("capitals", _count_of(r"\p{Lu}", text) * 2 > F.col("word_chars")),
+        Rule("marked words", F.regexp_count(text, F.lit(r"([*#$%&!?=~])\1\1(?:\s|$)")) * 4 > F.col("n_words")),
+        Rule("table cells", F.regexp_count(text, F.lit(r"[|\t]")) * 4 > F.col("n_words")),
         Rule("shouting marks", _count_of("!?", text) * 2 > F.col("n_words")),
         Rule("digits", _count_of("0-9", text) * 2 > F.col("word_chars")),
     ]
@@ -129,35 +131,53 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
 
 
+def by_rejection_per_cost(rules: list[Rule], verdicts: list[tuple[bool, ...]]) -> list[Rule]:
+    """The rules in the order in which a cascade should apply them.
+
+    ``verdicts`` has a row per sample document that tells which rules reject it. The
+    next rule is always the one that rejects most of the documents still left
+    per second, so a rule that only repeats an earlier one's verdicts comes late.
+    """
+    found, left, waiting = [], verdicts, dict(enumerate(rules))
+    while waiting:
+        rejected = {i: sum(v[i] for v in left) for i in waiting}
+        i = min(waiting, key=lambda i: (-rejected[i] / waiting[i].seconds, waiting[i].seconds))
+        found.append(replace(waiting.pop(i), share=rejected[i] / max(len(left), 1)))
+        left = [v for v in left if not v[i]]
+    return found
+
+
 def ordered(documents: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by falling rejection per cost, as estimated on a sample.
 
-    The sample is the first ``sample_rows`` rows with their counts. Each rule's
-    cost is its time over the sample, less that of a rule that does nothing.
+    The sample is about ``sample_rows`` rows drawn from the whole table, less
+    those that the base rules reject. Each rule's cost is its time over the
+    sample, less that of a rule that does nothing.
     """
     spark = documents.sparkSession
-    with_all = with_counts(documents.select("text"))
-    rows = with_all.filter(~base_failed()).head(sample_rows)
+    share = min(1.0, sample_rows / max(documents.count(), 1))
+    drawn = with_counts(documents.select("text").sample(share, seed=1))
+    rows = drawn.filter(~base_failed()).collect()
     if not rows:
         return rules
     sample = spark.createDataFrame(pa.Table.from_pylist([r.asDict() for r in rows])).coalesce(1).cache()
+    copies = sample.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES))))
 
-    def measured(rejects: Column) -> tuple[float, float]:
-        job = sample.select(F.avg(F.coalesce(rejects, F.lit(False)).cast("double")))
-        job.collect()
-        start = time.perf_counter()
-        share = job.collect()[0][0]
-        return time.perf_counter() - start, share
+    def seconds(rejects: Column) -> float:
+        job, times = copies.select(F.count_if(rejects)), []
+        for _ in range(TIMINGS):
+            start = time.perf_counter()
+            job.collect()
+            times.append(time.perf_counter() - start)
+        return min(times)
 
     try:
-        idle, _ = measured(F.col("n_words") < 0)
-        found = []
-        for rule in rules:
-            seconds, share = measured(rule.rejects)
-            found.append(replace(rule, seconds=max(seconds - idle, 1e-4), share=share))
+        verdicts = [tuple(v) for v in sample.select(*[F.coalesce(x.rejects, F.lit(False)).alias(x.name) for x in rules]).collect()]
+        idle = seconds(F.col("n_words") < 0)
+        timed = [replace(x, seconds=max(seconds(x.rejects) - idle, 1e-3)) for x in rules]
     finally:
         sample.unpersist()
-    return sorted(found, key=lambda r: -r.rejection_per_cost)
+    return by_rejection_per_cost(timed, verdicts)
 
 
 def apply_rules(documents: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
