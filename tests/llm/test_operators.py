@@ -427,8 +427,9 @@ def test_held_out_accuracy(spark, service, module, target, threshold):
     if module is toxicity:
         hidden = [(1, "You are an 1d10t, really"), (2, "such a m.o.r.o.n here"), (3, "s t u p i d thing"), (4, "a fine day")]
         hidden += [(5, "you are a s t u p i d man"), (6, "such an i d i o t a man"), (7, "s  t  u  p  i  d thing"), (8, "a f i n e d a y")]
+        hidden += [(9, "a $ t u p i d thing"), (10, "that s t u p ! d thing"), (11, "an !d!ot here"), (12, "costs $ 5 | 6 | 7 | 8 !")]
         scores = module.score(spark.createDataFrame(hidden, "doc_id bigint, text string"), model).collect()
-        assert [r.score > 0.5 for r in sorted(scores)] == [True, True, True, False, True, True, True, False]
+        assert [r.score > 0.5 for r in sorted(scores)] == [True, True, True, False, True, True, True, False, True, True, True, False]
 
 
 @pytest.fixture(scope="module")
@@ -445,6 +446,41 @@ def test_long_stretched_words_are_read(character_costs, token, word):
     assert word in toxicity.Reader(character_costs).forms(token)
 
 
+def test_spelling_search_equals_trying_everything():
+    costs = np.random.default_rng(2).uniform(0.1, 8, (27, 27, 27))
+    number = {c: i + 1 for i, c in enumerate(toxicity.LETTERS)}
+
+    def cheapest(word, a, b):
+        if not word:
+            return costs[a][b][0], ""
+        c, rest, found = word[0], word[1:], []
+        alike = toxicity.LOOK_ALIKES.get(c, "")
+        for x in c if c in number else alike:
+            price = 0.0 if c in number else toxicity.MASK if len(alike) > 2 else toxicity.SWAP
+            cost, read = cheapest(rest, b, number[x])
+            found.append((cost + price + costs[a][b][number[x]], x + read))
+        if c not in number:
+            cost, read = cheapest(rest, a, b)
+            dropped = toxicity.DROP_DIGIT if c.isdigit() else toxicity.DROP_MARK
+            found.append((cost + (dropped if alike else toxicity.SEPARATE), read))
+        elif number[c] == b:
+            cost, read = cheapest(rest, a, b)
+            found.append((cost + toxicity.REPEAT, read))
+        return min(found)
+
+    r = random.Random(9)
+    for _ in range(150):
+        word = "".join(r.choices("aab1!$-", k=r.randint(1, 6)))
+        word = word.replace("-", "*", 1) if r.random() < 0.3 else word
+        assert toxicity.readings(word, costs, costs.tolist()) == cheapest(word, 0, 0)[1], word
+
+
+def test_least_evidence_bounds_chance_finds():
+    assert toxicity.least_evidence({0.0: 1000, 20.0: 5}) == 20.0
+    assert toxicity.least_evidence({0.0: 1000, 5.0: 3}) == float("inf")
+    assert toxicity.least_evidence({}) == float("inf")
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from .common import stored
 from .labelled import SAMPLE_DOCUMENTS, labelled_sample
+from .simhash import near_duplicates
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 BASE = len(LETTERS) + 1  # 0 stands for a word's edge
@@ -32,18 +33,19 @@ SWAP, MASK, REPEAT, SEPARATE, DROP_MARK, DROP_DIGIT = 0.5, 2.0, 0.7, 0.5, 4.0, 2
 
 EDGES = " \t\n\r\x0b\x0c.,;:!?\"'()[]{}<>|-_*#$%&+=/\\~`"
 SENTENCE = " \t\n\r\x0b\x0c.,;:?\"'"
-SPACED = re.compile(r"(?<!\S)[^\W_](?:[\s.\-_*]+[^\W_]){3,}(?![^\s.,!?])")
+# Four or more single letters or look-alikes with separators between them.
+SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+(€£])(?:[\s.\-_*]+(?:[^\W_]|[@$!|+(€£])){3,}(?![^\s.,!?])")
 BETWEEN = re.compile(r"[\s.\-_*]+")
 REPEATED = re.compile(r"(.)\1\1")
 HALF = re.compile(r"[^\W\d_]")
 
 PREFIXES = (4, 5, 6)
-MIN_CONFIDENCE = 0.5
 CLEAN_TEXTS = 1
 CLEAN_SHARE = 0.02
-TOXIC_SHARE = 0.01
-DEVIATIONS = 2.6
-MAX_TERMS = 50_000
+# Texts that a term or a known word must occur in, and the share of chance finds
+# that may be among the terms.
+LEAST_TEXTS = 3
+CHANCE = 0.01
 # Counts the texts themselves among the terms.
 ANY = ("", 0)
 # Kind of the words that are too short to be terms.
@@ -92,13 +94,14 @@ def character_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log((triples + 5 * pairs) / (triples.sum(axis=2, keepdims=True) + 5))
 
 
-def readings(word: str, costs: np.ndarray, table: list, repeats: bool = True) -> str:
+def readings(word: str, costs: np.ndarray, table: list, repeats: bool = True, drops: bool = True) -> str:
     """The likeliest clean spelling of a disguised word.
 
     Every character offers letters at a price: itself, its look-alikes, or
     nothing if it repeats the letter before it or separates. The states of the
     search are the last two letters, at most 27^2, and all of them are kept.
-    ``table`` is ``costs`` as lists. Without ``repeats`` no letter is a repetition.
+    ``table`` is ``costs`` as lists. Without ``repeats`` no letter is a repetition;
+    without ``drops`` every look-alike stands for a letter.
     """
     # The letters read so far are links to the letters before them.
     best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
@@ -107,7 +110,7 @@ def readings(word: str, costs: np.ndarray, table: list, repeats: bool = True) ->
         letter = LETTERS.find(c) + 1
         masked = len(LOOK_ALIKES.get(c, "")) > 2
         options = [(letter, 0.0)] if letter else [(LETTERS.find(x) + 1, SWAP) for x in LOOK_ALIKES.get(c, "")]
-        dropped = SEPARATE if not options else DROP_DIGIT if c.isdigit() else DROP_MARK
+        dropped = SEPARATE if not options else math.inf if not drops else DROP_DIGIT if c.isdigit() else DROP_MARK
         if masked:
             options = []
             before = np.full((BASE, BASE), np.inf)
@@ -173,16 +176,17 @@ class Reader:
 
     def forms(self, token: str) -> tuple[str, ...]:
         """A token without marks at its ends and, if its spelling looks
-        disguised, its likeliest reading."""
+        disguised, its likeliest readings with and without idle marks."""
         plain = token.strip(EDGES)
         bare = token.strip(SENTENCE)
         # One or two marks at an end may be letters; longer runs are decoration.
-        lettered = bare != plain and len(bare) - len(plain) < 3 and ("$" in bare or "@" in bare)
+        lettered = bare != plain and len(bare) - len(plain) < 3 and ("$" in bare or "@" in bare or bare[0] in "!|")
         if plain.isalpha() and not lettered and not REPEATED.search(plain):
             return (plain,)
         if not HALF.search(bare) or "@" in plain and "." in plain:
             return (plain,)
-        return (plain, *{readings(x, self.costs, self.table) for x in (bare if lettered else plain, plain)})
+        spelled = {bare if lettered else plain, plain}
+        return (plain, *{readings(x, self.costs, self.table, drops=d) for x in spelled for d in (True, False)})
 
     def tokens(self, text: str | None) -> set[str]:
         """Distinct tokens, with the words of spelled-out runs put together."""
@@ -212,14 +216,29 @@ class ToxicityModel:
     words: dict[str, int]
 
 
+def least_evidence(counts: dict[float, int]) -> float:
+    """The evidence from which on at most a share of ``CHANCE`` of all terms are
+    expected to be there by chance.
+
+    ``counts`` has the number of terms tried by their evidence e, which a
+    term without any meaning reaches with a probability of at most exp(-e).
+    """
+    tried, found, least = sum(counts.values()), 0, math.inf
+    for e in sorted(counts, reverse=True):
+        found += counts[e]
+        if tried * math.exp(-e) <= CHANCE * found:
+            least = e
+    return least
+
+
 def train(documents: DataFrame, labels: DataFrame, target: str, training: Column, rows: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Character counts from all ``documents``, and terms that mark toxic ones
     from at most ``rows`` labelled documents.
 
-    A term counts once per different text. It is kept if at most one of these,
-    and one more in fifty, is clean and even the lower confidence bound of the
-    toxic share is above one half. Words that occur in under a hundredth of the
-    toxic texts say more about these texts' copies than about toxicity.
+    A term counts once per group of near copies. It is kept if at most one of its
+    texts, and one more in fifty, is clean, and if so many toxic ones are
+    unlikely by chance, given the number of terms tried. Neither test depends on how
+    common other toxic terms are, so small languages keep theirs.
     """
     costs = character_costs(count_characters(documents))
 
@@ -242,21 +261,26 @@ def train(documents: DataFrame, labels: DataFrame, target: str, training: Column
             yield flush()
 
     plain = documents.select(F.col("doc_id").cast("bigint"), "text")
-    sample = labelled_sample(plain, labels, target, training, rows).dropDuplicates(["text", target])
+    sample = labelled_sample(plain, labels, target, training, rows).select("text", target).dropDuplicates()
+    sample = stored(sample.withColumn("doc_id", F.monotonically_increasing_id()))
+    groups = near_duplicates(sample, shingle_words=1, distance=4).select("doc_id", "component_id")
+    sample = sample.join(groups, "doc_id").groupBy("component_id", target).agg(F.min("text").alias("text"))
     counted = sample.select("text", target).mapInPandas(count, "term string, prefix int, label int, n bigint")
     bad, all_ = F.sum(F.col("n") * F.col("label")), F.sum("n")
     counted = stored(counted.groupBy("term", "prefix").agg(bad.alias("bad"), all_.alias("n")))
-    common = counted.filter("prefix <> 1 and term rlike '^[a-z]+$'").orderBy(F.desc("n"), "term").limit(MAX_TERMS)
-    words = {r["term"]: r["n"] for r in common.collect()}
-    share, z = F.col("bad") / F.col("n"), DEVIATIONS**2
-    spread = DEVIATIONS * F.sqrt(share * (1 - share) / F.col("n") + z / (4 * F.col("n") ** 2))
-    bound = (share + z / (2 * F.col("n")) - spread) / (1 + z / F.col("n"))
-    marks = (F.col("n") - F.col("bad") <= CLEAN_TEXTS + CLEAN_SHARE * F.col("n")) & (bound > MIN_CONFIDENCE)
-    kept = counted.filter(F.col("prefix") != SHORT).filter(marks | (F.col("term") == "")).orderBy(F.desc("bad"), "term", "prefix").limit(MAX_TERMS)
-    rows = kept.collect()
-    least = TOXIC_SHARE * max((r["bad"] for r in rows if not r["term"]), default=0)
-    strong = [r for r in rows if r["term"] and r["bad"] >= least]
-    words |= {r["term"]: r["n"] for r in strong if not r["prefix"] and r["term"].isalpha()}
+    known = counted.filter("prefix <> 1 and term rlike '^[a-z]+$'").filter(F.col("n") >= LEAST_TEXTS)
+    words = {r["term"]: r["n"] for r in known.collect()}
+    total = counted.filter("term = ''").first()
+    if not total or not 0 < total["bad"] < total["n"]:
+        return ToxicityModel(costs, {}, words)
+    usual, share = total["bad"] / total["n"], F.col("bad") / F.col("n")
+    clean = F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - usual))).otherwise(0.0)
+    evidence = F.when(share > usual, F.col("n") * (share * F.ln(share / usual) + clean)).otherwise(0.0)
+    tried = counted.filter((F.col("prefix") != SHORT) & (F.col("term") != "") & (F.col("n") >= LEAST_TEXTS))
+    tried = tried.withColumn("evidence", F.floor(evidence * 10) / 10)
+    least = least_evidence({float(e): n for e, n in tried.groupBy("evidence").count().collect()})
+    marks = (F.col("n") - F.col("bad") <= CLEAN_TEXTS + CLEAN_SHARE * F.col("n")) & (F.col("evidence") >= F.lit(least))
+    strong = tried.filter(marks).collect()
     return ToxicityModel(costs, {(r["term"], r["prefix"]): (r["bad"] + 0.1) / (r["n"] + 1) for r in strong}, words)
 
 
