@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from .common import stored
 from .labelled import SAMPLE_DOCUMENTS, labelled_sample
-from .simhash import near_duplicates
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 BASE = len(LETTERS) + 1  # 0 stands for a word's edge
@@ -216,6 +215,17 @@ class ToxicityModel:
     words: dict[str, int]
 
 
+def least_shingle(text: Column) -> Column:
+    """The smallest hash of a text's three-word shingles. Two texts agree in it
+    with a probability equal to the share of shingles they have in common, so
+    most near copies do, and different texts hardly ever."""
+
+    def least(words: Column) -> Column:
+        return F.array_min(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))))
+
+    return F.transform(F.array(F.split(text, r"\s+")), least)[0]
+
+
 def least_evidence(counts: dict[float, int]) -> float:
     """The evidence from which on at most a share of ``CHANCE`` of all terms are
     expected to be there by chance.
@@ -235,7 +245,7 @@ def train(documents: DataFrame, labels: DataFrame, target: str, training: Column
     """Character counts from all ``documents``, and terms that mark toxic ones
     from at most ``rows`` labelled documents.
 
-    A term counts once per group of near copies. It is kept if at most one of its
+    A term counts once for near copies that :func:`least_shingle` groups. It is kept if at most one of its
     texts, and one more in fifty, is clean, and if so many toxic ones are
     unlikely by chance, given the number of terms tried. Neither test depends on how
     common other toxic terms are, so small languages keep theirs.
@@ -262,9 +272,7 @@ def train(documents: DataFrame, labels: DataFrame, target: str, training: Column
 
     plain = documents.select(F.col("doc_id").cast("bigint"), "text")
     sample = labelled_sample(plain, labels, target, training, rows).select("text", target).dropDuplicates()
-    sample = stored(sample.withColumn("doc_id", F.monotonically_increasing_id()))
-    groups = near_duplicates(sample, shingle_words=1, distance=4).select("doc_id", "component_id")
-    sample = sample.join(groups, "doc_id").groupBy("component_id", target).agg(F.min("text").alias("text"))
+    sample = sample.groupBy(least_shingle(F.coalesce("text", F.lit(""))).alias("_group"), target).agg(F.min("text").alias("text"))
     counted = sample.select("text", target).mapInPandas(count, "term string, prefix int, label int, n bigint")
     bad, all_ = F.sum(F.col("n") * F.col("label")), F.sum("n")
     counted = stored(counted.groupBy("term", "prefix").agg(bad.alias("bad"), all_.alias("n")))
