@@ -38,3 +38,18 @@ def test_reports_of_an_empty_history(spark):
     rows = empty.withColumn("patient_hash", F.col("name"))
     risk = operators.reidentification_risk(rows, history.OUTSIDE_KNOWLEDGE).collect()
     assert len(risk) == 15 and all(tuple(r)[1:] == (0, 0, 0, None) for r in risk)
+
+
+def test_risk_groups_are_merged_as_numbers(spark):
+    rows = spark.createDataFrame([("p", 1, "a"), ("p", 1, "a"), ("q", 1, None), ("r", 2, ""), (None, 3, "b")], "who string, x int, y string")
+    risk = operators.reidentification_risk(rows, ["x", "y"], "who")
+    # The smallest and largest of texts can't be kept without sorting all rows.
+    assert "SortAggregate" not in risk._jdf.queryExecution().toString()
+    assert {tuple(r)[:4] for r in risk.collect()} == {("x", 2, 3, 1), ("y", 3, 3, 3), ("x,y", 3, 3, 3)}
+
+
+def test_packed_codes_of_very_large_columns_stay_apart(spark):
+    size = 1 << 40
+    rows = spark.createDataFrame([(a, b) for a in (0, 1, size - 1) for b in (0, 1, size - 1)], "a bigint, b bigint")
+    keys = operators.packed(["a", "b"], [size, size], [True, True])
+    assert len(keys) == 2 and rows.select(*keys).distinct().count() == 9

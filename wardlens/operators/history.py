@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import age_band, iso_date, lookup
 from ..functions.labels import ADMISSION_COLUMNS, ADMISSION_LABELS, CONDITION_LABELS, ESTIMATE_BASE_PRICES
+from .features import category_codes
 from .pricing import for_patient
 from .quantiles import exact_rank_values
 
@@ -123,26 +124,65 @@ def unusual_bills(cleaned: DataFrame) -> DataFrame:
     return found.select(*names, "lower_limit", "upper_limit")
 
 
+# Columns with up to this many values send them to every executor to number their rows.
+BROADCAST_LABELS = 1_000_000
+
+
+def numbered_patients(rows: DataFrame, patient: str) -> tuple[DataFrame, int]:
+    """``rows`` with the patient as a number, and how many patients there are.
+
+    The number is a hash; it is taken with another seed if two patients share one.
+    """
+    patients = rows.select(patient).distinct()
+    for seed in count():
+        number = F.xxhash64(F.lit(seed), F.col(patient))
+        same = patients.groupBy(number).count().agg(F.sum("count").alias("patients"), F.max("count").alias("most")).first()
+        if (same["most"] or 0) <= 1:
+            return rows.withColumn(patient, number), same["patients"] or 0
+
+
+def packed(codes: Sequence[str], sizes: Sequence[int], chosen: Sequence[bool]) -> list[Column]:
+    """The chosen codes, from 0 to below their sizes, as digits of as few whole numbers as hold them."""
+    numbers, room = [F.lit(0).cast("bigint")], 1 << 62
+    for code, size, taken in zip(codes, sizes, chosen):
+        if size > room:
+            numbers, room = [*numbers, F.lit(0).cast("bigint")], 1 << 62
+        room //= size
+        numbers[-1] = numbers[-1] * F.lit(size).cast("bigint") + (F.col(code) if taken else F.lit(0))
+    return numbers
+
+
 def reidentification_risk(pseudonymized: DataFrame, known: Sequence[str], patient: str = "patient_hash") -> DataFrame:
     """How many patients stand alone for someone who knows any of the ``known`` columns.
 
     Groups of equal values are formed once for all columns and merged for every choice
     of fewer. Each keeps only its smallest and largest patient: if they are the
-    same, that patient is alone in the group, however many rows it has.
+    same, that patient is alone in the group, however many rows it has. Patients and
+    values are numbered first, so that a group is a few numbers and not its texts.
     """
-    rows = pseudonymized.filter(F.col(patient).isNotNull())
-    low, high = F.min("low").alias("low"), F.max("high").alias("high")
-    finest = rows.groupBy(*known).agg(F.min(patient).alias("low"), F.max(patient).alias("high"))
+    spark = pseudonymized.sparkSession
+    rows, patients = numbered_patients(pseudonymized.filter(F.col(patient).isNotNull()).select(patient, *known), patient)
+    table = category_codes(rows, known)
+    # The code of NULL is the number of a column's other values.
+    sizes = {r["column_name"]: r["code"] + 1 for r in table.filter(F.col("label").isNull()).collect()}
+    codes = [f"{k}_code" for k in known]
+    for name, code in zip(known, codes):
+        labels = table.filter(F.col("column_name") == name).select(F.col("label").alias("_label"), F.col("code").alias(code))
+        labels = F.broadcast(labels) if sizes[name] <= BROADCAST_LABELS else labels
+        rows = rows.join(labels, F.col(name).cast("string").eqNullSafe(F.col("_label"))).drop("_label")
+    finest = rows.groupBy(*codes).agg(F.min(patient).alias("low"), F.max(patient).alias("high"))
+
     choices = [c for n in range(1, len(known) + 1) for c in combinations(known, n)]
-    bits = {c: sum(1 << (len(known) - 1 - known.index(k)) for k in known if k not in c) for c in choices}
-    groups = finest.groupingSets([list(c) for c in choices], *known).agg(low, high, F.grouping_id().alias("choice"))
+    keys = [packed(codes, [sizes[k] for k in known], [k in c for k in known]) for c in choices]
+    names = [f"key{i}" for i in range(len(keys[0]))]
+    merged = F.array(*[F.struct(F.lit(i).alias("choice"), *[k.alias(n) for k, n in zip(key, names)]) for i, key in enumerate(keys)])
+    groups = finest.select("low", "high", F.inline(merged)).groupBy("choice", *names)
+    groups = groups.agg(F.min("low").alias("low"), F.max("high").alias("high"))
     # One row per choice and lone patient, and one per choice for all other groups.
     lone = F.when(F.col("low") == F.col("high"), F.col("low")).alias("lone")
     counted = groups.groupBy("choice", lone).count().groupBy("choice")
     counted = counted.agg(F.sum("count").alias("groups"), F.count("lone").alias("singled_out"))
-    names = [(",".join(c), bits[c]) for c in choices]
-    named = pseudonymized.sparkSession.createDataFrame(names, "known string, choice bigint")
-    patients = rows.select(patient).distinct().agg(F.count("*")).scalar()
-    risk = named.join(counted, "choice", "left").fillna(0).withColumn("patients", patients)
+    named = spark.createDataFrame([(",".join(c), i) for i, c in enumerate(choices)], "known string, choice int")
+    risk = named.join(counted, "choice", "left").fillna(0).withColumn("patients", F.lit(patients).cast("bigint"))
     share = F.try_divide(F.col("singled_out"), F.col("patients")).alias("share")
     return risk.select("known", "groups", "patients", "singled_out", share)
