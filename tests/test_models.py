@@ -100,3 +100,22 @@ def test_network_gradients_match_finite_differences():
         up[i] += eps
         down[i] -= eps
         assert abs((loss(up) - loss(down)) / (2 * eps) - grad[i]) < 1e-5
+
+
+def test_narrow_trees_pass_over_means_of_equal_rows(spark, monkeypatch):
+    fitted = []
+
+    def fit(pipeline, rows):
+        fitted.append(rows.count())
+        return pipeline.fit(rows)
+
+    monkeypatch.setattr(models, "fit_persisted", fit)
+    rows = spark.range(900).selectExpr(
+        "cast(20 + id % 3 as int) AS age", "'Male' AS gender", "'Asthma' AS medical_condition",
+        "if(id % 2 = 0, 'Urgent', NULL) AS admission_type", "cast(1000 * (id % 3) + id % 7 AS double) AS billing_amount",
+    )
+    model = models.train_narrow_gbt(rows, trees=1)
+    assert fitted == [6]
+    # One tree with a leaf per combination predicts the mean bill of its rows.
+    means = models.score(model, rows).groupBy("age", "admission_type").agg(F.avg("billing_amount").alias("m"), F.max("prediction").alias("p"))
+    assert all(abs(r.m - r.p) < 1e-6 for r in means.collect())
