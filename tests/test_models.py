@@ -119,3 +119,15 @@ def test_narrow_trees_pass_over_means_of_equal_rows(spark, monkeypatch):
     # One tree with a leaf per combination predicts the mean bill of its rows.
     means = models.score(model, rows).groupBy("age", "admission_type").agg(F.avg("billing_amount").alias("m"), F.max("prediction").alias("p"))
     assert all(abs(r.m - r.p) < 1e-6 for r in means.collect())
+
+
+def test_predictions_are_compared_without_a_shuffle_of_rows(spark, monkeypatch):
+    def model(wrong):
+        return lambda d: d.select("*", F.when(~F.col("id").isin(wrong), F.col("id") * 1.5).alias("prediction"))
+
+    monkeypatch.setattr(type(spark.range(1)), "join", None)
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", None)
+    rows = spark.range(10)
+    assert training.differing(model([1]), model([1]), rows) == (10, 0)
+    assert training.differing(model([1]), model([1, 2, 3]), rows) == (10, 2)
+    assert training.differing(model([]), model([]), rows.limit(0)) == (0, 0)
