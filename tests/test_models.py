@@ -131,3 +131,23 @@ def test_predictions_are_compared_without_a_shuffle_of_rows(spark, monkeypatch):
     assert training.differing(model([1]), model([1]), rows) == (10, 0)
     assert training.differing(model([1]), model([1, 2, 3]), rows) == (10, 2)
     assert training.differing(model([]), model([]), rows.limit(0)) == (0, 0)
+
+
+def test_wide_trees_keep_only_their_columns_for_the_passes(spark, sf001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(models, "fit_persisted", lambda pipeline, rows: kept.extend(rows.columns))
+    models.train_wide_gbt(training._clean(spark, sf001))
+    assert sorted(kept) == sorted([*models.WIDE_CATEGORIES, *models.WIDE_NUMERIC, "billing_amount"])
+
+
+def test_adam_steps_change_the_weights_in_place():
+    rng = np.random.default_rng(3)
+    params, m, v = rng.normal(size=5), np.zeros(5), np.zeros(5)
+    view, expected, em, ev = params[:2], params.copy(), 0.0, 0.0
+    for t in (1, 2, 3):
+        g = rng.normal(size=5)
+        em, ev = 0.9 * em + 0.1 * g, 0.999 * ev + 0.001 * g * g
+        expected = expected - 0.01 * (em / (1 - 0.9**t)) / (np.sqrt(ev / (1 - 0.999**t)) + 1e-7)
+        mlp.adam_step(params, m, v, g, t, 0.01)
+    assert np.allclose(params, expected, rtol=1e-12)
+    assert np.array_equal(view, params[:2])
