@@ -42,3 +42,21 @@ def assert_same_rows(spark_rows, sql_rows, ordered: bool = False, digits: int =
                 assert math.isclose(u, v, rel_tol=1e-9, abs_tol=10 ** -digits), f"row {i} col {j}: {x} vs {y}"
             else:
                 assert u == v, f"row {i} col {j}: {x} vs {y}"
+
+
+def shuffled(df, metric: str) -> int:
+    """Sum of a metric over the shuffles of a DataFrame that was collected; one that is used again counts once."""
+    total, found = 0, [df._jdf.queryExecution().executedPlan()]
+    while found:
+        node = found.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            found.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            found.append(node.plan())
+        elif kind != "ReusedExchangeExec":
+            children = node.children()
+            found += [children.apply(i) for i in range(children.size())]
+            if kind == "ShuffleExchangeExec":
+                total += node.metrics().apply(metric).value()
+    return total

@@ -1,5 +1,7 @@
 """Reports on the admissions history against reference SQL, and their laws."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from wardlens.operators import history as operators
 from wardlens.plans import history, training
 from wardlens.plans import sql as reference
 
-from .compare import assert_same_rows
+from .compare import assert_same_rows, shuffled
 from .conftest import data_dir, duck_for
 
 JOBS = ["clean_admissions", "monthly_cost_trend", "refit_price_list", "unusual_bills", "reidentification_risk"]
@@ -48,6 +50,34 @@ def test_risk_groups_are_merged_as_numbers(spark):
     assert {tuple(r)[:4] for r in risk.collect()} == {("x", 2, 3, 1), ("y", 3, 3, 3), ("x,y", 3, 3, 3)}
 
 
+def risk_by_hand(rows, known):
+    people = {r[0] for r in rows if r[0] is not None}
+    for n in range(1, len(known) + 1):
+        for choice in combinations(range(len(known)), n):
+            groups = {}
+            for who, *facts in rows:
+                if who is not None:
+                    groups.setdefault(tuple(facts[i] for i in choice), set()).add(who)
+            lone = {who for g in groups.values() if len(g) == 1 for who in g}
+            yield ",".join(known[i] for i in choice), len(groups), len(people), len(lone), len(lone) / len(people)
+
+
+@pytest.mark.parametrize("at_once", [63, 4])
+def test_risk_with_missing_values_and_repeated_rows(spark, monkeypatch, at_once):
+    monkeypatch.setattr(operators, "CHOICES_AT_ONCE", at_once)
+    rows = [(None if i % 11 == 0 else f"p{i % 40}", i % 2 or None, i % 7 or None, str(i * i % 13) if i % 5 else None) for i in range(90)]
+    rows += rows[:20]
+    risk = operators.reidentification_risk(spark.createDataFrame(rows, "who string, a int, b int, c string"), ["a", "b", "c"], "who")
+    assert_same_rows(risk.collect(), list(risk_by_hand(rows, ["a", "b", "c"])))
+
+
+def test_risk_shuffles_each_row_a_few_times_only(spark):
+    rows = spark.range(10_000).selectExpr("cast(id as string) who", "id % 2 a", "id % 3 b", "id % 100 c", "id div 100 d")
+    risk = operators.reidentification_risk(rows, ["a", "b", "c", "d"], "who")
+    assert len(risk.collect()) == 15
+    assert shuffled(risk, "shuffleRecordsWritten") < 60_000  # not once for each of the 15 choices
+
+
 def test_packed_codes_of_very_large_columns_stay_apart(spark):
     size = 1 << 40
     rows = spark.createDataFrame([(a, b) for a in (0, 1, size - 1) for b in (0, 1, size - 1)], "a bigint, b bigint")

reidentification_risk: judge most groups where their rows already are

Symptom: the report shuffled 457 MB for 1.6 million admissions, nine times what it reads.
Evidence: forming the groups of all 15 choices of columns shuffled 9.8 million rows (221 MB), and counting lone patients another 5.5 million (75 MB).
Fix: groups are partitioned by the two columns with the most values; choices with both are judged there without a shuffle, and a patient is sent on once with a mark for each choice instead of once per choice.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 690 -> 633 s, shuffle 3.64 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 805 -> 1074 MB; at 6 GB of input CPU 3576 -> 2078 s, shuffle 17.40 -> 9.18 GB, spill 6.90 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 70 -> 16 s, peak JVM execution memory of a task 1342 -> 940 MB; with hot keys, at 1 GB of input CPU 694 -> 549 s, shuffle 3.36 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 738 -> 1040 MB.

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import age_band, iso_date, lookup
@@ -160,6 +161,54 @@ def packed(codes: Sequence[str], sizes: Sequence[int], chosen: Sequence[bool]) -
     return numbers
 
 
+# Choices of columns that the bits of one whole number can stand for.
+CHOICES_AT_ONCE = 63
+
+
+def lone_patients(finest: DataFrame, sizes: dict[str, int], choices: Sequence[Sequence[str]], together: Sequence[str]) -> DataFrame:
+    """``known, groups, singled_out`` of up to 63 choices of the columns in ``sizes``.
+
+    ``finest`` has the smallest and largest patient of each combination of codes. Its
+    rows are partitioned by the columns ``together``, so the groups of every choice with
+    all of these lie whole in a partition and need no shuffle. There each row gets two
+    sets of choices as bits: ``begun``, where it is the first row of its group, and
+    ``alone``, where its patient is the only one in the group. The groups of the other
+    choices have fewer values and are merged by a shuffle into one such row each.
+    """
+    codes = {k: f"{k}_code" for k in sizes}
+    begun, alone, merged = F.lit(0).cast("bigint"), F.lit(0).cast("bigint"), []
+    for i, choice in enumerate(choices):
+        bit, rest = F.lit(1 << i).cast("bigint"), [codes[k] for k in sizes if k not in choice]
+        if not set(together).issubset(choice):
+            key = packed(list(codes.values()), list(sizes.values()), [k in choice for k in sizes])
+            merged.append(F.struct(bit.alias("begun"), *[k.alias(f"key{n}") for n, k in enumerate(key)]))
+            continue
+        first, low, high = F.lit(True), F.col("low"), F.col("high")
+        if rest:
+            group = Window.partitionBy(*[codes[k] for k in choice]).orderBy(*rest)
+            whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            first, low, high = F.row_number().over(group) == 1, F.min("low").over(whole), F.max("high").over(whole)
+        begun += F.when(first, bit).otherwise(0)
+        alone += F.when(low == high, bit).otherwise(0)
+    marked = finest.select("low", begun.alias("begun"), alone.alias("alone"))
+    if merged:
+        rows = finest.select("low", "high", F.inline(F.array(*merged)))
+        groups = rows.groupBy(*[c for c in rows.columns if c not in ("low", "high")]).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        marked = marked.union(groups.select("low", "begun", F.when(F.col("low") == F.col("high"), F.col("begun")).otherwise(0)))
+    # One row per lone patient, and one for each set of groups that rows begin.
+    marked = marked.select("begun", "alone", F.when(F.col("alone") > 0, F.col("low")).alias("lone"))
+    counted = marked.groupingSets([["begun"], ["lone"]], "begun", "lone").agg(F.count("*").alias("rows"), F.bit_or("alone").alias("alone"))
+    totals = [
+        F.struct(
+            F.lit(",".join(choice)).alias("known"),
+            F.coalesce(F.sum(F.when(F.getbit("begun", F.lit(i)) == 1, F.col("rows"))), F.lit(0)).alias("groups"),
+            F.count_if(F.col("lone").isNotNull() & (F.getbit("alone", F.lit(i)) == 1)).alias("singled_out"),
+        )
+        for i, choice in enumerate(choices)
+    ]
+    return counted.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
 def reidentification_risk(pseudonymized: DataFrame, known: Sequence[str], patient: str = "patient_hash") -> DataFrame:
     """How many patients stand alone for someone who knows any of the ``known`` columns.
 
@@ -167,6 +216,9 @@ def reidentification_risk(pseudonymized: DataFrame, known: Sequence[str], patien
     of fewer. Each keeps only its smallest and largest patient: if they are the
     same, that patient is alone in the group, however many rows it has. Patients and
     values are numbered first, so that a group is a few numbers and not its texts.
+
+    The groups are then partitioned by the two columns with the most values. As equal
+    groups are merged before, frequent values of these two don't fill one partition.
     """
     spark = pseudonymized.sparkSession
     rows, patients = numbered_patients(pseudonymized.filter(F.col(patient).isNotNull()).select(patient, *known), patient)
@@ -180,17 +232,10 @@ def reidentification_risk(pseudonymized: DataFrame, known: Sequence[str], patien
         rows = rows.join(labels, F.col(name).cast("string").eqNullSafe(F.col("_label"))).drop("_label")
     finest = rows.groupBy(*codes).agg(F.min(patient).alias("low"), F.max(patient).alias("high"))
 
+    widest = sorted(known, key=lambda k: sizes[k])[-2:]
+    finest = finest.repartition(*[f"{k}_code" for k in widest])
     choices = [c for n in range(1, len(known) + 1) for c in combinations(known, n)]
-    keys = [packed(codes, [sizes[k] for k in known], [k in c for k in known]) for c in choices]
-    names = [f"key{i}" for i in range(len(keys[0]))]
-    merged = F.array(*[F.struct(F.lit(i).alias("choice"), *[k.alias(n) for k, n in zip(key, names)]) for i, key in enumerate(keys)])
-    groups = finest.select("low", "high", F.inline(merged)).groupBy("choice", *names)
-    groups = groups.agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    # One row per choice and lone patient, and one per choice for all other groups.
-    lone = F.when(F.col("low") == F.col("high"), F.col("low")).alias("lone")
-    counted = groups.groupBy("choice", lone).count().groupBy("choice")
-    counted = counted.agg(F.sum("count").alias("groups"), F.count("lone").alias("singled_out"))
-    named = spark.createDataFrame([(",".join(c), i) for i, c in enumerate(choices)], "known string, choice int")
-    risk = named.join(counted, "choice", "left").fillna(0).withColumn("patients", F.lit(patients).cast("bigint"))
+    parts = [choices[i : i + CHOICES_AT_ONCE] for i in range(0, len(choices), CHOICES_AT_ONCE)]
+    counted = reduce(DataFrame.union, [lone_patients(finest, {k: sizes[k] for k in known}, part, widest) for part in parts])
     share = F.try_divide(F.col("singled_out"), F.col("patients")).alias("share")
-    return risk.select("known", "groups", "patients", "singled_out", share)
+    return counted.withColumn("patients", F.lit(patients).cast("bigint")).select("known", "groups", "patients", "singled_out", share)
