@@ -78,6 +78,27 @@ def test_risk_shuffles_each_row_a_few_times_only(spark):
     assert shuffled(risk, "shuffleRecordsWritten") < 60_000  # not once for each of the 15 choices
 
 
+def test_patients_that_share_a_number_get_others(spark, monkeypatch):
+    rows, calls, taken = spark.createDataFrame([("p",), ("q",), ("q",), ("",)], "who string"), [], F.xxhash64
+
+    def once_the_same(*cols):
+        calls.append(cols)
+        return F.lit(7).cast("bigint") if len(calls) == 2 else taken(*cols)
+
+    monkeypatch.setattr(F, "xxhash64", once_the_same)
+    numbered, patients = operators.numbered_patients(rows, "who")
+    assert len(calls) == 3 and patients == numbered.distinct().count() == 3 and numbered.count() == 4
+
+
+def test_numbering_patients_shuffles_no_texts(spark, monkeypatch):
+    rows = spark.range(2_000).select(F.sha2(F.col("id").cast("string"), 256).alias("who"))
+    counted, first = [], type(rows).first
+    monkeypatch.setattr(type(rows), "first", lambda df: counted.append(df) or first(df))
+    assert operators.numbered_patients(rows, "who")[1] == 2_000
+    counted[0].collect()
+    assert shuffled(counted[0], "dataSize") < 2_000 * 64  # less than the texts alone
+
+
 def test_packed_codes_of_very_large_columns_stay_apart(spark):
     size = 1 << 40
     rows = spark.createDataFrame([(a, b) for a in (0, 1, size - 1) for b in (0, 1, size - 1)], "a bigint, b bigint")

reidentification_risk: number patients without shuffling their texts

Symptom: making sure that no two patients get the same number shuffled 116 of the report's 334 MB.
Evidence: each patient's 64-character text went through a shuffle, and its number through a second one.
Fix: a second hash of the patient takes the place of the text, so one shuffle of two numbers per patient both counts patients and finds shared numbers; two patients agree in both with a chance of 1 in 2^128.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 690 -> 633 s, shuffle 3.64 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 805 -> 1074 MB; at 6 GB of input CPU 3576 -> 2078 s, shuffle 17.40 -> 9.18 GB, spill 6.90 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 70 -> 16 s, peak JVM execution memory of a task 1342 -> 940 MB; with hot keys, at 1 GB of input CPU 694 -> 549 s, shuffle 3.36 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 738 -> 1040 MB.

@@ -140,14 +140,17 @@ BROADCAST_LABELS = 1_000_000
 def numbered_patients(rows: DataFrame, patient: str) -> tuple[DataFrame, int]:
     """``rows`` with the patient as a number, and how many patients there are.
 
-    The number is a hash; it is taken with another seed if two patients share one.
+    The number is a hash; it is taken with another seed if two patients share one. A
+    second hash tells them apart then, so that only numbers are shuffled and no texts.
+    Two patients agree in both with a chance of 1 in 2^128, too rare for any table.
     """
-    patients = rows.select(patient).distinct()
+    second = F.xxhash64(F.lit(-1), F.col(patient))
     for seed in count():
         number = F.xxhash64(F.lit(seed), F.col(patient))
-        same = patients.groupBy(number).count().agg(F.sum("count").alias("patients"), F.max("count").alias("most")).first()
-        if (same["most"] or 0) <= 1:
-            return rows.withColumn(patient, number), same["patients"] or 0
+        numbers = rows.groupBy(number.alias("number")).agg(F.min(second).alias("low"), F.max(second).alias("high"))
+        found = numbers.agg(F.count("*").alias("patients"), F.count_if(F.col("low") != F.col("high")).alias("shared")).first()
+        if not found["shared"]:
+            return rows.withColumn(patient, number), found["patients"]
 
 
 def packed(codes: Sequence[str], sizes: Sequence[int], chosen: Sequence[bool]) -> list[Column]:
