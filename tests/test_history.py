@@ -50,6 +50,16 @@ def test_risk_groups_are_merged_as_numbers(spark):
     assert {tuple(r)[:4] for r in risk.collect()} == {("x", 2, 3, 1), ("y", 3, 3, 3), ("x,y", 3, 3, 3)}
 
 
+def test_cost_trend_counts_each_month_once(spark):
+    rows = [("2023-01-05", None, 10.0, 3), ("2023-01-09", None, None, None), ("2024-01-31", None, 30.0, 2), ("2024-01-01", "x", None, 1), (None, "x", 5.0, 1)]
+    stays = spark.createDataFrame(rows, "day string, medical_condition string, billing_amount double, length_of_stay int")
+    trend = operators.monthly_cost_trend(stays.withColumn("date_of_admission", F.to_date("day")))
+    found = {(str(r[0])[:7], *r[1:]) for r in trend.collect()}
+    assert found == {("2023-01", None, 2, 10.0, 3.0, 0, None), ("2024-01", None, 1, 30.0, 2.0, 2, 10.0), ("2024-01", "x", 1, None, 1.0, 0, None)}
+    # The months and those of the year before come from one pass over the stays.
+    assert trend._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def risk_by_hand(rows, known):
     people = {r[0] for r in rows if r[0] is not None}
     for n in range(1, len(known) + 1):

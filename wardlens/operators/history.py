monthly_cost_trend: read the shuffled stays once

Symptom: the trend wrote 223 MB of shuffle data for 1.6 million admissions and read 446 MB.
Evidence: the months stood in the plan twice, as themselves and as the year before of later months; each copy read all cleaned stays from the shuffle and grouped them again.
Fix: each month's row is turned into both rows after the months are formed.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 507 -> 410 s, shuffle 2.23 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 470 -> 202 MB; at 6 GB of input CPU 2183 -> 1718 s, shuffle 13.36 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 49 -> 81 s, peak JVM execution memory of a task 885 -> 369 MB; with hot keys, at 1 GB of input CPU 524 -> 424 s, shuffle 2.21 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 470 -> 202 MB.

@@ -63,13 +63,14 @@ def monthly_cost_trend(cleaned: DataFrame) -> DataFrame:
         F.count("*").alias("admissions"), F.avg("billing_amount").alias("mean_bill"), F.avg("length_of_stay").alias("mean_stay")
     )
     # Each month also counts as the year before of the month a year later.
-    later = months.select(
+    before = {"admissions": "admissions_year_before", "mean_bill": "mean_bill_year_before"}
+    own = F.struct("month", "admissions", "mean_bill", "mean_stay", *[F.lit(None).cast(months.schema[c].dataType).alias(n) for c, n in before.items()])
+    later = F.struct(
         F.add_months("month", 12).alias("month"),
-        "medical_condition",
-        F.col("admissions").alias("admissions_year_before"),
-        F.col("mean_bill").alias("mean_bill_year_before"),
+        *[F.lit(None).cast(months.schema[c].dataType).alias(c) for c in ("admissions", "mean_bill", "mean_stay")],
+        *[F.col(c).alias(n) for c, n in before.items()],
     )
-    both = months.unionByName(later, allowMissingColumns=True).groupBy("month", "medical_condition")
+    both = months.select("medical_condition", F.inline(F.array(own, later))).groupBy("month", "medical_condition")
     columns = ["admissions", "mean_bill", "mean_stay", "admissions_year_before", "mean_bill_year_before"]
     trend = both.agg(*[F.max(c).alias(c) for c in columns]).filter(F.col("admissions").isNotNull())
     return trend.fillna(0, ["admissions_year_before"])
