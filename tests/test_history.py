@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.operators import history as operators
 from wardlens.plans import history, training
 from wardlens.plans import sql as reference
+from wardlens.sources.tables import ADMISSIONS_SCHEMA, read_table
 
 from .compare import assert_same_rows, shuffled
 from .conftest import data_dir, duck_for
@@ -32,6 +33,24 @@ def test_cleaned_admissions_stay_the_same_and_can_be_trained_on(spark, tmp_path)
     assert training.random_split(spark, str(tmp_path)).count() >= once.dropna(subset=complete).count() > 0
 
 
+def test_few_columns_of_cleaned_admissions_keep_every_record(spark):
+    names = [f.name for f in ADMISSIONS_SCHEMA]
+    # Made-up records that differ in one column only, or in which column is missing.
+    changes = [{}, {}, {"doctor": None}, {"name": None}, {"doctor": "x", "name": None}, {"doctor": None, "name": "x"}, {"age": None}]
+    changes += [{"room_number": 2}, {"billing_amount": -0.0}, {"billing_amount": 0.0}, {"billing_amount": float("nan")}, {"billing_amount": None}]
+    usual = dict.fromkeys(names, "same") | {"age": 1, "room_number": 1, "billing_amount": 1.0, "date_of_admission": "2024-01-01"}
+    rows = spark.createDataFrame([tuple((usual | c)[n] for n in names) for c in changes], ADMISSIONS_SCHEMA)
+    for columns in (["medical_condition"], list(operators.TREND_COLUMNS), ["name", "billing_amount"]):
+        whole, few = operators.clean_admissions(rows).select(columns), operators.clean_admissions(rows, columns)
+        assert few.count() == 10 and whole.exceptAll(few).count() == few.exceptAll(whole).count() == 0
+
+
+def test_cost_trend_shuffles_less_than_the_cleaned_rows(spark):
+    trend, whole = history.monthly_cost_trend(spark, data_dir("sf0.01")), operators.clean_admissions(read_table(spark, data_dir("sf0.01"), "admissions"))
+    assert trend.collect() and whole.collect()
+    assert shuffled(trend, "dataSize") < shuffled(whole, "dataSize") / 2
+
+
 def test_reports_of_an_empty_history(spark):
     empty = spark.read.parquet(f"{data_dir('sf0.001')}/admissions.parquet").limit(0)
     cleaned = operators.clean_admissions(empty)

monthly_cost_trend: shuffle only the columns that the trend needs

Symptom: the trend wrote and read 223 MB of shuffle data for 1.6 million admissions, though it needs four of their sixteen columns.
Evidence: clean_admissions returns each record once, and telling records apart sent all their texts through the shuffle.
Fix: clean_admissions can be told which columns to keep; the others are still cleaned and compared, by two hashes that take their place in the shuffle and agree for different records with a chance of 1 in 2^128. Without that list it works as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 507 -> 410 s, shuffle 2.23 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 470 -> 202 MB; at 6 GB of input CPU 2183 -> 1718 s, shuffle 13.36 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 49 -> 81 s, peak JVM execution memory of a task 885 -> 369 MB; with hot keys, at 1 GB of input CPU 524 -> 424 s, shuffle 2.21 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 470 -> 202 MB.

@@ -32,13 +32,18 @@ def any_date(text: Column) -> Column:
     return iso_date(turned)
 
 
-def clean_admissions(admissions: DataFrame) -> DataFrame:
+def clean_admissions(admissions: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Admissions with uniform labels and real dates, each record once.
 
     Text loses white space around it, and empty text becomes NULL. Genders, admission
     types and conditions get one spelling, translated conditions their English name.
     ``length_of_stay`` is added. Incomplete rows stay. Cleaning the result again
     changes nothing.
+
+    A report that needs few columns names them in ``keep``. It still gets one row for each
+    record, however many agree in these columns: what the others hold is compared by
+    two hashes, so that it isn't shuffled. Both agree for different records with a
+    chance of 1 in 2^128, too rare for any table.
     """
     columns = []
     for name, kind in ADMISSION_COLUMNS:
@@ -51,12 +56,21 @@ def clean_admissions(admissions: DataFrame) -> DataFrame:
                 value = any_date(value)
         columns.append(value.alias(name))
     stay = F.date_diff("discharge_date", "date_of_admission").alias("length_of_stay")
-    return admissions.select(*columns).select("*", stay).distinct()
+    cleaned = admissions.select(*columns).select("*", stay)
+    if keep is None:
+        return cleaned.distinct()
+    others = [c for c in cleaned.columns if c not in keep]
+    facts = [*others, *[F.isnull(c) for c in others]]  # a hash passes over NULL, wherever it stands
+    hashes = [F.xxhash64(F.lit(seed), *facts).alias(f"others{seed}") for seed in (0, 1)]
+    return cleaned.select(*keep, *hashes).distinct().select(*keep)
+
+
+TREND_COLUMNS = ("date_of_admission", "medical_condition", "billing_amount", "length_of_stay")
 
 
 def monthly_cost_trend(cleaned: DataFrame) -> DataFrame:
     """Admissions, mean bill and mean stay per month and condition, beside the number
-    and mean bill of the same month a year earlier."""
+    and mean bill of the same month a year earlier. It needs the ``TREND_COLUMNS``."""
     month = F.trunc("date_of_admission", "month").alias("month")
     months = cleaned.filter(F.col("date_of_admission").isNotNull()).groupBy(month, "medical_condition")
     months = months.agg(

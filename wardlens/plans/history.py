@@ -27,7 +27,7 @@ def clean_admissions(spark: SparkSession, base_dir: str, folder: str | None = No
 
 def monthly_cost_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Admissions and bills per condition and month, beside the year before."""
-    return history.monthly_cost_trend(history.clean_admissions(read_table(spark, base_dir, "admissions")))
+    return history.monthly_cost_trend(history.clean_admissions(read_table(spark, base_dir, "admissions"), history.TREND_COLUMNS))
 
 
 def refit_price_list(spark: SparkSession, base_dir: str) -> DataFrame:
