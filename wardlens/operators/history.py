@@ -238,7 +238,6 @@ def reidentification_risk(pseudonymized: DataFrame, known: Sequence[str], patien
     The groups are then partitioned by the two columns with the most values. As equal
     groups are merged before, frequent values of these two don't fill one partition.
     """
-    spark = pseudonymized.sparkSession
     rows, patients = numbered_patients(pseudonymized.filter(F.col(patient).isNotNull()).select(patient, *known), patient)
     table = category_codes(rows, known)
     # The code of NULL is the number of a column's other values.
